@@ -26,7 +26,7 @@ def iso_date(c: Column | str) -> Column:
     """An ISO yyyy-mm-dd date from text after trimming; NULL when malformed."""
     text = strip_ws(c)
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def in_period(d: Column | str, start: dt.date | None, end: dt.date | None) -> Column:

@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.plans import profit, purchases, sales, tax
-from kirana.sources.tables import load_tables
+from kirana.plans import audit, intake, loyalty, lookup, profit, purchases, sales, stock, tax
+from kirana.sources import feed, requests
+from kirana.sources.tables import load_tables, table_row_counts
 
 # The standing reporting window of the books: both closed years of the
 # stored history, and the day the dashboard and stock reports look from.
@@ -231,3 +232,164 @@ def purchase_payment_ledger(spark: SparkSession, location: str) -> DataFrame:
 def payables(spark: SparkSession, location: str, k: int = 30) -> DataFrame:
     """Distributors still owed money, earliest due first."""
     return purchases.payables(load_tables(spark, location), k)
+
+
+# --- stock -----------------------------------------------------------------
+
+def stock_listing(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Every in-stock batch with item, bill and effective price and tax."""
+    return stock.stock_listing(load_tables(spark, location), as_of)
+
+
+def stock_valuation(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Stock value at cost and MRP, with the expired part."""
+    return stock.stock_valuation(load_tables(spark, location), as_of)
+
+
+def expiring_stock(spark: SparkSession, location: str, as_of: dt.date = AS_OF, days: int = 90,
+                   k: int = 20) -> DataFrame:
+    """The in-stock batches expiring soonest within the next days."""
+    return stock.expiring_stock(load_tables(spark, location), as_of, days, k)
+
+
+def expired_stock(spark: SparkSession, location: str, as_of: dt.date = AS_OF, k: int = 20) -> DataFrame:
+    """The most recently expired batches that still hold stock."""
+    return stock.expired_stock(load_tables(spark, location), as_of, k)
+
+
+def low_stock(spark: SparkSession, location: str, threshold: float = 5, k: int = 30) -> DataFrame:
+    """Items running lowest on stock."""
+    return stock.low_stock(load_tables(spark, location), threshold, k)
+
+
+def item_batches(spark: SparkSession, location: str) -> DataFrame:
+    """Every product with all of its batches."""
+    return stock.item_batches(load_tables(spark, location))
+
+
+def item_purchase_history(spark: SparkSession, location: str, k: int = 100) -> DataFrame:
+    """Each product's latest purchase lines."""
+    return stock.item_purchase_history(load_tables(spark, location), None, k)
+
+
+def item_sales_history(spark: SparkSession, location: str, k: int = 200) -> DataFrame:
+    """Each product's latest sale lines, matched by id, code or name."""
+    return stock.item_sales_history(load_tables(spark, location), None, k)
+
+
+# --- loyalty ---------------------------------------------------------------
+
+def loyalty_card_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every stamp card with its ordered stamps."""
+    return loyalty.loyalty_card_history(load_tables(spark, location))
+
+
+def loyalty_card_profit(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue, cost and profit of each card's stamped bills."""
+    return loyalty.loyalty_card_profit(load_tables(spark, location))
+
+
+def loyalty_customer_value(spark: SparkSession, location: str, reward: float = 100) -> DataFrame:
+    """Each loyalty customer's net value."""
+    return loyalty.loyalty_customer_value(load_tables(spark, location), reward)
+
+
+def loyalty_eligible_invoices(spark: SparkSession, location: str, as_of: dt.date = AS_OF,
+                              minimum: float = 200, k: int = 10) -> DataFrame:
+    """Per phone, the day's bills that could still earn a stamp."""
+    return loyalty.loyalty_eligible_invoices(load_tables(spark, location), as_of, minimum, k)
+
+
+def loyalty_roster(spark: SparkSession, location: str) -> DataFrame:
+    """Loyalty customers with their current card."""
+    return loyalty.loyalty_roster(load_tables(spark, location))
+
+
+# --- catalogue search ------------------------------------------------------
+
+# The standing batches of search terms the catalogue screens are checked with.
+PRODUCT_TERMS = ["rice", "DAL", "8900", "5%", "a_b", ""]
+DISTRIBUTOR_TERMS = ["traders", "27", "98", "_", ""]
+
+
+def search_products(spark: SparkSession, location: str, terms: list[str] | None = None,
+                    k: int = 8) -> DataFrame:
+    """Answer a batch of catalogue search terms."""
+    return lookup.search_items(load_tables(spark, location), terms or PRODUCT_TERMS, k)
+
+
+def product_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """The whole product catalogue by name."""
+    return lookup.item_catalog(load_tables(spark, location))
+
+
+def search_distributors(spark: SparkSession, location: str, terms: list[str] | None = None,
+                        k: int = 8) -> DataFrame:
+    """Answer a batch of distributor search terms."""
+    return lookup.search_distributors(load_tables(spark, location), terms or DISTRIBUTOR_TERMS, k)
+
+
+# --- intake checks and audit -----------------------------------------------
+
+def next_invoice_no(spark: SparkSession, location: str, start: int = 2842) -> DataFrame:
+    """The next plain invoice number to propose."""
+    return intake.next_invoice_no(load_tables(spark, location), start)
+
+
+def bill_total_check(spark: SparkSession, location: str) -> DataFrame:
+    """Sales whose stored totals disagree with their lines."""
+    return intake.bill_total_check(load_tables(spark, location))
+
+
+def load_shop_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Row counts of the eleven stored tables as loaded under their schemas."""
+    return table_row_counts(load_tables(spark, location))
+
+
+def ingest_shop_feed(spark: SparkSession, location: str) -> DataFrame:
+    """One row per distinct request of the feed, with parse status and copies."""
+    return feed.feed_status(feed.read_feed(spark, location))
+
+
+def parse_sale_requests(spark: SparkSession, location: str) -> DataFrame:
+    """Typed headers of the feed's new-sale requests."""
+    docs = requests.parse_sale_requests(feed.read_feed(spark, location))
+    return docs.headers.select("seq", "invoice_no", "invoice_date", "customer_type", "customer_name", "phone",
+                               "subtotal", "received", "balance", "rows_sent", "n_lines", "n_payments")
+
+
+def parse_purchase_requests(spark: SparkSession, location: str) -> DataFrame:
+    """Typed headers of the feed's purchase requests."""
+    docs = requests.parse_purchase_requests(feed.read_feed(spark, location))
+    return docs.headers.select("seq", "distributor_id", "bill_no", "bill_date", "due_date", "bill_type",
+                               "gst_mode", "grand_total", "rounded_grand_total", "n_lines")
+
+
+def validate_sales(spark: SparkSession, location: str) -> DataFrame:
+    """First broken rule of every new-sale request."""
+    docs = requests.parse_sale_requests(feed.read_feed(spark, location))
+    return intake.validate_sales(docs.headers).select("seq", "accepted", "reason")
+
+
+def validate_purchases(spark: SparkSession, location: str) -> DataFrame:
+    """First broken rule of every purchase request."""
+    docs = requests.parse_purchase_requests(feed.read_feed(spark, location))
+    return intake.validate_purchases(load_tables(spark, location), docs.headers, docs.lines) \
+        .select("seq", "accepted", "reason")
+
+
+def build_login_audit(spark: SparkSession, location: str) -> DataFrame:
+    """The sign-in audit log built from the feed."""
+    return audit.build_login_audit(feed.read_feed(spark, location))
+
+
+# The audit screen's standing query: failed sign-ins over the feed's days.
+AUDIT_START = dt.date(2027, 1, 1)
+AUDIT_END = dt.date(2027, 1, 9)
+
+
+def login_audit(spark: SparkSession, location: str, start: dt.date = AUDIT_START, end: dt.date = AUDIT_END,
+                status: str = "failure", limit: int = 500) -> DataFrame:
+    """Failed sign-in events of a date range, newest first."""
+    log = audit.build_login_audit(feed.read_feed(spark, location))
+    return audit.login_audit(log, start, end, None, status, limit)
