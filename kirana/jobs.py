@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.plans import audit, intake, loyalty, lookup, profit, purchases, sales, stock, tax
+from kirana.plans import (audit, intake, loyalty, lookup, profit, purchase_changes, purchases, sale_changes, sales,
+                          stock, tax)
 from kirana.sources import feed, requests
 from kirana.sources.tables import load_tables, table_row_counts
 
@@ -393,3 +394,49 @@ def login_audit(spark: SparkSession, location: str, start: dt.date = AUDIT_START
     """Failed sign-in events of a date range, newest first."""
     log = audit.build_login_audit(feed.read_feed(spark, location))
     return audit.login_audit(log, start, end, None, status, limit)
+
+
+# --- changes from the request feed -----------------------------------------
+# Each returns the job's report; the new table versions and refusals are on
+# the operator's ChangeResult (see kirana.plans.changes) for publishing.
+
+def post_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Post the feed's accepted new sales; one row per posted sale."""
+    return sale_changes.post_sales(load_tables(spark, location), feed.read_feed(spark, location)).summary
+
+
+def amend_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the feed's sale edits; one row per edited invoice."""
+    return sale_changes.amend_sales(load_tables(spark, location), feed.read_feed(spark, location)).summary
+
+
+def apply_sale_payments(spark: SparkSession, location: str) -> DataFrame:
+    """Record the feed's later sale payments; one row per paid invoice."""
+    return sale_changes.apply_sale_payments(load_tables(spark, location),
+                                            feed.read_feed(spark, location)).summary
+
+
+def delete_invoices(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the feed's invoice deletions; one row per request."""
+    return sale_changes.delete_invoices(load_tables(spark, location), feed.read_feed(spark, location)).summary
+
+
+def post_purchases(spark: SparkSession, location: str) -> DataFrame:
+    """Post the feed's accepted purchase bills; one row per posted bill."""
+    return purchase_changes.post_purchases(load_tables(spark, location), feed.read_feed(spark, location)).summary
+
+
+def amend_purchases(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the feed's purchase-bill edits; one row per edited bill."""
+    return purchase_changes.amend_purchases(load_tables(spark, location), feed.read_feed(spark, location)).summary
+
+
+def delete_purchases(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the feed's purchase-bill deletions; one row per request."""
+    return purchase_changes.delete_purchases(load_tables(spark, location), feed.read_feed(spark, location)).summary
+
+
+def post_supplier_payments(spark: SparkSession, location: str) -> DataFrame:
+    """Validate and record the feed's supplier payments; one row per request."""
+    return purchase_changes.post_supplier_payments(load_tables(spark, location),
+                                                   feed.read_feed(spark, location)).summary

@@ -107,3 +107,14 @@ def table_row_counts(t: ShopTables) -> DataFrame:
     names = t.spark.createDataFrame([(n,) for n in STORED_TABLES], "table string")
     return (names.join(counted, "table", "left")
             .select("table", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+
+
+def conform_to(df: DataFrame, table: str) -> DataFrame:
+    """Select ``df`` in the declared column order and types of ``table``; absent columns are NULL."""
+    cols = []
+    for field in TABLE_SCHEMAS[table].fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
