@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.plans import (audit, intake, loyalty, lookup, profit, purchase_changes, purchases, sale_changes, sales,
-                          stock, tax)
+from kirana.plans import (audit, intake, loyalty, loyalty_changes, lookup, master_changes, profit, purchase_changes,
+                          purchases, sale_changes, sales, stock, tax)
 from kirana.sources import feed, requests
 from kirana.sources.tables import load_tables, table_row_counts
 
@@ -440,3 +440,34 @@ def post_supplier_payments(spark: SparkSession, location: str) -> DataFrame:
     """Validate and record the feed's supplier payments; one row per request."""
     return purchase_changes.post_supplier_payments(load_tables(spark, location),
                                                    feed.read_feed(spark, location)).summary
+
+
+def upsert_products(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the feed's product requests; the catalogue afterwards."""
+    return master_changes.upsert_products(load_tables(spark, location), feed.read_feed(spark, location)).summary
+
+
+def add_distributors(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the feed's new-distributor requests; one row per request."""
+    return master_changes.add_distributors(load_tables(spark, location), feed.read_feed(spark, location)).summary
+
+
+def add_manual_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the feed's stock receipts without a bill; one row per changed batch."""
+    return master_changes.add_manual_stock(load_tables(spark, location), feed.read_feed(spark, location)).summary
+
+
+def adjust_batches(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the feed's batch corrections; one row per request."""
+    return master_changes.adjust_batches(load_tables(spark, location), feed.read_feed(spark, location)).summary
+
+
+def apply_loyalty_commands(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the feed's card commands; one row per card afterwards."""
+    return loyalty_changes.apply_loyalty_commands(load_tables(spark, location),
+                                                  feed.read_feed(spark, location)).summary
+
+
+def allocate_first_expiry(spark: SparkSession, location: str) -> DataFrame:
+    """Allocate every sale line to the earliest-expiring batch that covers it."""
+    return stock.allocate_sales_to_batches(load_tables(spark, location))

@@ -15,6 +15,7 @@ import itertools
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,17 @@ from pyspark.sql import types as T
 FoldFn = Callable[[tuple, Iterable[dict]], Iterable[dict]]
 
 
+def ship_with_tasks() -> None:
+    """Send this package's step functions to Python workers by value.
+
+    Workers then need only pandas and pyarrow, not an installed copy of the
+    package; a cluster that installs the package anyway loses nothing.
+    """
+    import kirana
+
+    cloudpickle.register_pickle_by_value(kirana)
+
+
 def keyed_fold(df: DataFrame, keys: list[str], order: list[str], fold: FoldFn,
                schema: T.StructType | str, partitions: int | None = None) -> DataFrame:
     """Apply ``fold(key, rows)`` to each key's rows in ``order``; it yields output dicts.
@@ -29,6 +41,7 @@ def keyed_fold(df: DataFrame, keys: list[str], order: list[str], fold: FoldFn,
     ``rows`` is an iterator of dicts (one per input row, in order) that must
     be consumed before the next key starts.
     """
+    ship_with_tasks()
     parts = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     arranged = df.repartition(int(parts), *keys).sortWithinPartitions(*keys, *order)
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
@@ -37,6 +50,8 @@ def keyed_fold(df: DataFrame, keys: list[str], order: list[str], fold: FoldFn,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows() -> Iterator[dict]:
             for batch in batches:
+                # Object columns keep NULL as None (not NaN) and ints as Python ints.
+                batch = batch.astype(object).where(batch.notna(), None)
                 yield from batch.to_dict("records")
 
         buffered: list[dict] = []

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kirana.operators.allocation import allocate_first_expiry
 from kirana.sources.tables import ShopTables
 
 
@@ -155,3 +156,18 @@ def item_sales_history(t: ShopTables, item_ids: list[int] | None = None, k: int
     return (matches.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("product_id", "rank", "line_id", "tier", "invoice_id", "invoice_date", "qty", "price",
                     "amount"))
+
+
+def allocate_sales_to_batches(t: ShopTables) -> DataFrame:
+    """Allocate every sale line with an item and qty > 0 to a batch, first expiry first.
+
+    Batches open at their initial quantity; lines are taken in the order
+    their sales were entered (invoice created_at, then line id).
+    """
+    batches = t.stock_batches.select(F.col("id").alias("batch_id"), "item_id", "exp_date",
+                                     F.col("initial_qty").alias("qty"))
+    heads = t.invoices.select(F.col("id").alias("invoice_id"), F.col("created_at").alias("entered_at"))
+    lines = (t.invoice_lines.where(F.col("item_id").isNotNull() & (F.col("qty") > 0))
+             .join(heads, "invoice_id", "inner")
+             .select(F.col("id").alias("line_id"), "item_id", "qty", "entered_at"))
+    return allocate_first_expiry(batches, lines)
