@@ -12,10 +12,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.plans import (audit, intake, loyalty, loyalty_changes, lookup, master_changes, profit, purchase_changes,
-                          purchases, sale_changes, sales, stock, tax)
+from kirana.plans import (audit, dashboard, feed_apply, intake, loyalty, loyalty_changes, lookup, master_changes,
+                          profit, purchase_changes, purchases, sale_changes, sales, stock, tax)
+from kirana.session import scratch_location
 from kirana.sources import feed, requests
+from kirana.sources.schemas import FEED_SCHEMA, TABLE_SCHEMAS
 from kirana.sources.tables import load_tables, table_row_counts
+from kirana.streaming import feed_ingest, loyalty_cards, sales_totals, stock_levels
+from kirana.streaming.common import stream_folder, stream_table
 
 # The standing reporting window of the books: both closed years of the
 # stored history, and the day the dashboard and stock reports look from.
@@ -471,3 +475,60 @@ def apply_loyalty_commands(spark: SparkSession, location: str) -> DataFrame:
 def allocate_first_expiry(spark: SparkSession, location: str) -> DataFrame:
     """Allocate every sale line to the earliest-expiring batch that covers it."""
     return stock.allocate_sales_to_batches(load_tables(spark, location))
+
+
+def dashboard_snapshot(spark: SparkSession, location: str, as_of: dt.date = AS_OF,
+                       custom: tuple = DASHBOARD_CUSTOM) -> DataFrame:
+    """Every dashboard panel as of a date, stacked as (panel, position, row JSON)."""
+    return dashboard.dashboard_snapshot(load_tables(spark, location), as_of, custom)
+
+
+def apply_shop_feed(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the whole feed kind by kind; one row per request kind with accepted and refused counts.
+
+    Each step's changed tables are staged under the session's checkpoint
+    folder when one is configured.
+    """
+    stage = None
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        stage = scratch_location(spark, "apply_shop_feed")
+    summary, _ = feed_apply.apply_shop_feed(load_tables(spark, location), feed.read_feed(spark, location), stage)
+    return summary
+
+
+# --- streams ---------------------------------------------------------------
+# Each runs its stream over everything available (checkpointed under the
+# session's checkpoint folder) and returns the final result.
+
+def stream_sales_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Hourly sale counts and totals kept by a stream over the invoices."""
+    work = scratch_location(spark, "stream_sales_totals")
+    stream = stream_table(spark, location, "invoices", TABLE_SCHEMAS["invoices"])
+    sales_totals.run_sales_totals(stream, f"{work}/sink", f"{work}/checkpoint")
+    return sales_totals.read_sales_totals(spark, f"{work}/sink")
+
+
+def stream_stock_levels(spark: SparkSession, location: str) -> DataFrame:
+    """Batch levels kept by a stream of receipts and sales built from the stored rows."""
+    work = scratch_location(spark, "stream_stock_levels")
+    stock_levels.stock_movements(load_tables(spark, location)).write.parquet(f"{work}/movements")
+    stream = stream_folder(spark, f"{work}/movements", stock_levels.MOVEMENT)
+    stock_levels.run_stock_levels(stream, f"{work}/sink", f"{work}/checkpoint")
+    return stock_levels.read_stock_levels(spark, f"{work}/sink")
+
+
+def stream_loyalty_cards(spark: SparkSession, location: str) -> DataFrame:
+    """Card state per phone kept by a stream of the feed's loyalty commands."""
+    work = scratch_location(spark, "stream_loyalty_cards")
+    t = load_tables(spark, location)
+    stream = stream_table(spark, location, "shop_feed", FEED_SCHEMA)
+    loyalty_cards.run_loyalty_stream(t, stream, f"{work}/sink", f"{work}/checkpoint")
+    return loyalty_cards.read_loyalty_cards(spark, t, f"{work}/sink")
+
+
+def stream_feed_ingest(spark: SparkSession, location: str) -> DataFrame:
+    """The feed ingested as a stream: one row per distinct request."""
+    work = scratch_location(spark, "stream_feed_ingest")
+    stream = stream_table(spark, location, "shop_feed", FEED_SCHEMA)
+    feed_ingest.run_feed_ingest(stream, f"{work}/out", f"{work}/checkpoint")
+    return feed_ingest.read_feed_status(spark, f"{work}/out")

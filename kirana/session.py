@@ -47,7 +47,7 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     one configured is refused rather than falling back to a machine-local
     folder that other executors could not see.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -34,8 +34,12 @@ def conform_legacy(df: DataFrame, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read one stored table under its declared schema and conform it."""
+    return read_path(spark, f"{location.rstrip('/')}/{table}.parquet", table)
+
+
+def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a table's files at ``path`` under the table's declared schema."""
     schema = TABLE_SCHEMAS[table]
-    path = f"{location.rstrip('/')}/{table}.parquet"
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException:
