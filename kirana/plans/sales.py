@@ -225,3 +225,124 @@ def receivables(t: ShopTables, k: int = 30) -> DataFrame:
     all_due = owing.agg(money_sum("balance", "all_due"))
     top = (groups.orderBy("oldest_date", F.col("balance").desc(), "customer_name").limit(k))
     return attach_scalar(top, all_due).orderBy("oldest_date", F.col("balance").desc(), "customer_name")
+
+
+# Reference SQL (DuckDB) stating independently what the reports above return
+# for the standing window 2025-01-01..2026-12-31 and as-of day 2026-12-31.
+# Half-up rounding of a division is done in integer paise: (2n + d) // (2d).
+
+_IN_WINDOW = "invoice_date BETWEEN DATE '2025-01-01' AND DATE '2026-12-31'"
+
+SALES_DAILY_SQL = f"""
+SELECT invoice_date, count(*)::BIGINT AS bills, sum(rounded_final_total)::DECIMAL(18,2) AS total
+FROM invoices WHERE {_IN_WINDOW} GROUP BY invoice_date
+"""
+
+SALES_HOURLY_SQL = f"""
+SELECT hour(created_at)::INT AS hour, count(*)::BIGINT AS bills, sum(rounded_final_total)::DECIMAL(18,2) AS total
+FROM invoices WHERE {_IN_WINDOW} GROUP BY 1
+"""
+
+SALES_WEEKLY_SQL = f"""
+WITH d AS (SELECT *, isodow(date_trunc('year', invoice_date)) - 1 AS w FROM invoices WHERE {_IN_WINDOW})
+SELECT year(invoice_date)::INT AS year,
+       ((dayofyear(invoice_date) - 1 + w) // 7 + CASE WHEN w <= 3 THEN 1 ELSE 0 END)::INT AS week,
+       count(*)::BIGINT AS bills, sum(rounded_final_total)::DECIMAL(18,2) AS total,
+       min(invoice_date) AS first_date, max(invoice_date) AS last_date
+FROM d GROUP BY 1, 2
+"""
+
+SALES_MONTHLY_SQL = f"""
+WITH u AS (SELECT invoice_id, sum(qty) AS units FROM invoice_lines GROUP BY invoice_id)
+SELECT strftime(i.invoice_date, '%Y-%m') AS month, count(*)::BIGINT AS bills,
+       sum(i.rounded_final_total)::DECIMAL(18,2) AS total, coalesce(sum(u.units), 0)::DECIMAL(18,3) AS units
+FROM invoices i LEFT JOIN u ON u.invoice_id = i.id WHERE {_IN_WINDOW} GROUP BY 1
+"""
+
+SALES_SUMMARY_SQL = f"""
+WITH h AS (SELECT * FROM invoices WHERE {_IN_WINDOW}),
+l AS (SELECT l.* FROM invoice_lines l WHERE l.invoice_id IN (SELECT id FROM h)),
+hs AS (SELECT count(*) AS bills, coalesce(sum(rounded_final_total), 0) AS revenue,
+              coalesce(sum(greatest(rounded_final_total - balance, 0)), 0) AS received,
+              coalesce(sum(greatest(balance, 0)), 0) AS due,
+              count(DISTINCT rtrim(customer_name)) AS customers FROM h),
+ls AS (SELECT coalesce(sum(qty), 0) AS units, count(DISTINCT item_code) AS items FROM l)
+SELECT bills::BIGINT AS bills, revenue::DECIMAL(18,2) AS revenue,
+       CASE WHEN bills > 0 THEN ((2 * (revenue * 100)::HUGEINT + bills) // (2 * bills)) / 100.0 ELSE 0 END
+         ::DECIMAL(18,2) AS avg_bill,
+       received::DECIMAL(18,2) AS received, due::DECIMAL(18,2) AS due, customers::BIGINT AS customers,
+       units::DECIMAL(18,3) AS units, items::BIGINT AS items
+FROM hs, ls
+"""
+
+_ITEM_GROUPS = f"""
+WITH l AS (SELECT rtrim(l.item_code) AS item_code, rtrim(l.item_name) AS item_name, l.qty, l.amount, l.price,
+                  l.invoice_id
+           FROM invoice_lines l JOIN invoices i ON i.id = l.invoice_id
+           WHERE {_IN_WINDOW.replace('invoice_date', 'i.invoice_date')}
+             AND l.item_name IS NOT NULL AND rtrim(l.item_name) <> ''),
+g AS (SELECT item_code, item_name, sum(qty)::DECIMAL(18,3) AS qty, sum(amount)::DECIMAL(18,2) AS revenue,
+             count(DISTINCT invoice_id)::BIGINT AS invoices,
+             ((2 * sum(price * 100)::HUGEINT + count(*)) // (2 * count(*)) / 100.0)::DECIMAL(18,2) AS avg_price
+      FROM l GROUP BY item_code, item_name)
+"""
+
+SALES_TOP_ITEMS_SQL = _ITEM_GROUPS + """
+SELECT * FROM g ORDER BY qty DESC, revenue DESC, item_code ASC NULLS FIRST, item_name LIMIT 50
+"""
+
+SALES_LEAST_ITEMS_SQL = _ITEM_GROUPS + """
+SELECT item_code, item_name, qty, revenue, invoices FROM g
+ORDER BY qty ASC, revenue ASC, item_code ASC NULLS FIRST, item_name LIMIT 20
+"""
+
+SALES_BY_TAX_SLAB_SQL = f"""
+SELECT l.tax, l.gst_flag, sum(l.qty)::DECIMAL(18,3) AS qty, sum(l.amount)::DECIMAL(18,2) AS revenue,
+       count(DISTINCT l.item_code)::BIGINT AS items
+FROM invoice_lines l JOIN invoices i ON i.id = l.invoice_id
+WHERE {_IN_WINDOW.replace('invoice_date', 'i.invoice_date')} GROUP BY 1, 2
+"""
+
+_PERIODS = """
+periods(period, start_date, end_date) AS (VALUES
+  ('today', DATE '2026-12-31', DATE '2026-12-31'), ('yesterday', DATE '2026-12-30', DATE '2026-12-30'),
+  ('last7', DATE '2026-12-25', DATE '2026-12-31'), ('last30', DATE '2026-12-02', DATE '2026-12-31'),
+  ('custom', DATE '2026-10-01', DATE '2026-12-31'))
+"""
+
+SALES_PERIOD_TOTALS_SQL = f"""
+WITH {_PERIODS}
+SELECT p.period, p.start_date, p.end_date, count(i.id)::BIGINT AS bills,
+       coalesce(sum(i.rounded_final_total), 0)::DECIMAL(18,2) AS total
+FROM periods p LEFT JOIN invoices i ON i.invoice_date BETWEEN p.start_date AND p.end_date
+GROUP BY 1, 2, 3
+"""
+
+SALES_BY_PAYMENT_MODE_SQL = f"""
+WITH {_PERIODS},
+h AS (SELECT p.period, i.id, i.balance FROM periods p JOIN invoices i ON i.invoice_date BETWEEN p.start_date AND p.end_date),
+m AS (SELECT h.period, lower(t.pay_type) AS mode, sum(t.amount)::DECIMAL(18,2) AS amount
+      FROM h JOIN invoice_tenders t ON t.invoice_id = h.id WHERE lower(t.pay_type) <> 'credit' GROUP BY 1, 2),
+c AS (SELECT p.period, 'credit' AS mode, coalesce(sum(greatest(h.balance, 0)), 0)::DECIMAL(18,2) AS amount
+      FROM periods p LEFT JOIN h ON h.period = p.period GROUP BY 1)
+SELECT * FROM m UNION ALL SELECT * FROM c
+"""
+
+SALES_REGISTER_SQL = """
+WITH t AS (SELECT invoice_id, string_agg(DISTINCT pay_type, '+' ORDER BY pay_type) AS tenders
+           FROM invoice_tenders GROUP BY invoice_id)
+SELECT i.id, i.invoice_no, i.invoice_date, i.customer_name, i.phone, i.rounded_final_total AS total, i.received,
+       i.balance,
+       CASE WHEN i.balance <= 0.01 THEN 'Paid' WHEN i.balance < i.rounded_final_total - 0.01 THEN 'Partial'
+            ELSE 'Unpaid' END AS status,
+       coalesce(t.tenders, 'Cash') AS tenders
+FROM invoices i LEFT JOIN t ON t.invoice_id = i.id
+"""
+
+RECEIVABLES_SQL = """
+WITH o AS (SELECT rtrim(customer_name) AS customer_name, balance, invoice_date FROM invoices WHERE balance > 0.01),
+g AS (SELECT customer_name, count(*)::BIGINT AS bills, sum(balance)::DECIMAL(18,2) AS balance,
+             min(invoice_date) AS oldest_date FROM o GROUP BY 1)
+SELECT g.*, (SELECT sum(balance) FROM o)::DECIMAL(18,2) AS all_due FROM g
+ORDER BY oldest_date, balance DESC, customer_name LIMIT 30
+"""
