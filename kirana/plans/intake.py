@@ -109,3 +109,25 @@ def bill_total_check(t: ShopTables) -> DataFrame:
         F.greatest(total - F.col("received"), F.lit(0)).cast("decimal(18,2)").alias("computed_balance"))
     return checked.where((F.col("stored_total") != F.col("computed_total"))
                          | (F.col("stored_balance") != F.col("computed_balance"))).orderBy("invoice_id")
+
+
+# Reference SQL (DuckDB) for the checks above.
+
+NEXT_INVOICE_NO_SQL = """
+SELECT CASE WHEN coalesce(max(invoice_no::HUGEINT), 0) > 0 THEN max(invoice_no::HUGEINT) + 1 ELSE 2842 END::BIGINT
+       AS next_invoice_no
+FROM invoices WHERE regexp_full_match(invoice_no, '[0-9]+')
+"""
+
+BILL_TOTAL_CHECK_SQL = """
+WITH s AS (SELECT invoice_id, sum(amount) AS sub FROM invoice_lines GROUP BY 1),
+c AS (SELECT i.id, i.rounded_final_total, i.balance, i.received, i.round_off_enabled,
+             greatest(coalesce(s.sub, 0) - i.bill_discount_value, 0) AS final
+      FROM invoices i LEFT JOIN s ON s.invoice_id = i.id),
+d AS (SELECT id, rounded_final_total, balance, received,
+             CASE WHEN round_off_enabled = 1 THEN ((final * 100)::HUGEINT + 50) // 100 ELSE final END AS total
+      FROM c)
+SELECT id AS invoice_id, rounded_final_total::DECIMAL(18,2) AS stored_total, total::DECIMAL(18,2) AS computed_total,
+       balance::DECIMAL(18,2) AS stored_balance, greatest(total - received, 0)::DECIMAL(18,2) AS computed_balance
+FROM d WHERE rounded_final_total <> total OR balance <> greatest(total - received, 0)
+"""

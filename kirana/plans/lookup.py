@@ -56,3 +56,32 @@ def item_catalog(t: ShopTables, q: str | None = None, limit: int | None = None)
                        "purchase_price", "tax_pct", "pack_size", "bag_sale_price", "is_primary")
            .orderBy("name", "id"))
     return out.limit(limit) if limit else out
+
+
+# Reference SQL (DuckDB) for the catalogue reads with the standing terms.
+
+PRODUCT_CATALOG_SQL = """
+SELECT id, name, code, coalesce(hsn, '') AS hsn, coalesce(category, '') AS category, mrp, sale_price, purchase_price,
+       tax_pct, pack_size, bag_sale_price, is_primary FROM products
+"""
+
+SEARCH_PRODUCTS_SQL = """
+WITH terms(term) AS (VALUES ('rice'), ('DAL'), ('8900'), ('5%'), ('a_b'), ('')),
+m AS (SELECT t.term, p.id, p.name, p.code FROM terms t JOIN products p
+      ON t.term <> '' AND (p.name ILIKE '%' || t.term || '%' OR p.code ILIKE '%' || t.term || '%'
+                           OR coalesce(p.hsn ILIKE '%' || t.term || '%', false))),
+r AS (SELECT term, row_number() OVER (PARTITION BY term ORDER BY name COLLATE C, id)::INT AS rank, id AS product_id,
+             name, code FROM m)
+SELECT * FROM r WHERE rank <= 8
+"""
+
+SEARCH_DISTRIBUTORS_SQL = """
+WITH terms(term) AS (VALUES ('traders'), ('27'), ('98'), ('_'), ('')),
+m AS (SELECT t.term, d.* FROM terms t JOIN distributors d
+      ON t.term <> '' AND (coalesce(d.name ILIKE '%' || t.term || '%', false)
+                           OR coalesce(d.gstin ILIKE '%' || t.term || '%', false)
+                           OR coalesce(d.phone ILIKE '%' || t.term || '%', false))),
+r AS (SELECT term, row_number() OVER (PARTITION BY term ORDER BY name COLLATE C, id)::INT AS rank, id AS distributor_id,
+             name, gstin, phone FROM m)
+SELECT * FROM r WHERE rank <= 8
+"""

@@ -137,3 +137,69 @@ def loyalty_roster(t: ShopTables) -> DataFrame:
                     "current_card_number", "current_status",
                     F.coalesce("current_stamps", F.lit(0)).cast("bigint").alias("current_stamps"))
             .orderBy(F.col("last_activity").desc_nulls_last(), "phone"))
+
+
+# Reference SQL (DuckDB) for the reads above (as-of day 2026-12-31).
+
+_CARD_FIGURES = """
+wac AS (SELECT l.item_code,
+               (2 * sum((l.purchase_price * 100)::HUGEINT * (l.qty * 1000)::HUGEINT *
+                        ((100 + CASE WHEN b.bill_type = 'NON-GST' THEN coalesce(p.tax_pct, 0)
+                                     WHEN b.gst_mode = 'exclusive' THEN l.tax_pct ELSE 0 END) * 100)::HUGEINT)
+                + sum((l.qty * 1000)::HUGEINT)) // (2 * sum((l.qty * 1000)::HUGEINT)) AS u
+        FROM purchase_lines l JOIN purchase_bills b ON b.id = l.purchase_id
+        LEFT JOIN products p ON p.code = l.item_code
+        WHERE l.purchase_price > 0 AND l.qty > 0 GROUP BY 1),
+lc AS (SELECT l.invoice_id, (l.amount * 100)::HUGEINT AS a, l.qty,
+              coalesce(w.u, (p.purchase_price * 1000000)::HUGEINT) AS u0,
+              CASE WHEN lower(p.category) LIKE 'rice%' AND p.pack_size > 0 THEN (p.pack_size * 1000)::HUGEINT END AS pk
+       FROM invoice_lines l LEFT JOIN wac w ON w.item_code = l.item_code LEFT JOIN products p ON p.id = l.item_id),
+lc2 AS (SELECT invoice_id, a, CASE WHEN pk IS NULL THEN u0 ELSE (2 * u0 * 1000 + pk) // (2 * pk) END AS u, qty FROM lc),
+inv AS (SELECT invoice_id, sum(a) AS rev,
+               coalesce(sum(CASE WHEN u IS NOT NULL THEN (2 * u * (qty * 1000)::HUGEINT + 10000000) // 20000000 END), 0)
+                 AS cost
+        FROM lc2 GROUP BY 1),
+st AS (SELECT s.card_id, i.id AS invoice_id FROM card_stamps s JOIN invoices i ON i.invoice_no = s.invoice_no),
+pc AS (SELECT st.card_id, sum(inv.rev) AS rev, sum(inv.cost) AS cost FROM st JOIN inv USING (invoice_id) GROUP BY 1),
+cf AS (SELECT c.id AS card_id, c.phone, c.card_number, c.status, coalesce(pc.rev, 0) AS rev, coalesce(pc.cost, 0) AS cost
+       FROM loyalty_cards c LEFT JOIN pc ON pc.card_id = c.id)
+"""
+
+LOYALTY_CARD_PROFIT_SQL = "WITH " + _CARD_FIGURES + """
+SELECT card_id, phone, (rev / 100.0)::DECIMAL(18,2) AS revenue, (cost / 100.0)::DECIMAL(18,2) AS cost,
+       ((rev - cost) / 100.0)::DECIMAL(18,2) AS profit FROM cf
+"""
+
+LOYALTY_CUSTOMER_VALUE_SQL = "WITH " + _CARD_FIGURES + """
+SELECT phone, count(*)::BIGINT AS cards, max(CASE WHEN status <> 'redeemed' THEN card_number END)::INT AS current_card,
+       (sum(rev) / 100.0)::DECIMAL(18,2) AS revenue, (sum(cost) / 100.0)::DECIMAL(18,2) AS cost,
+       (sum(rev - cost) / 100.0)::DECIMAL(18,2) AS profit, count(*) FILTER (WHERE status = 'redeemed')::BIGINT AS redeemed,
+       (100 * count(*) FILTER (WHERE status = 'redeemed'))::DECIMAL(18,2) AS saved,
+       ((sum(rev - cost) - 10000 * count(*) FILTER (WHERE status = 'redeemed')) / 100.0)::DECIMAL(18,2) AS net
+FROM cf GROUP BY phone
+"""
+
+LOYALTY_ROSTER_SQL = """
+WITH cur AS (SELECT phone, arg_max(id, card_number) AS id, max(card_number) AS n, arg_max(status, card_number) AS st
+             FROM loyalty_cards WHERE status <> 'redeemed' GROUP BY phone),
+sc AS (SELECT card_id, count(*) AS n FROM card_stamps GROUP BY 1),
+g AS (SELECT phone, max(customer_name) AS customer_name, count(*)::BIGINT AS cards_taken, max(updated_at) AS last_activity
+      FROM loyalty_cards GROUP BY phone)
+SELECT g.phone, g.customer_name, g.cards_taken, g.last_activity, cur.id AS current_card_id,
+       cur.n::INT AS current_card_number, cur.st AS current_status, coalesce(sc.n, 0)::BIGINT AS current_stamps
+FROM g LEFT JOIN cur USING (phone) LEFT JOIN sc ON sc.card_id = cur.id
+"""
+
+LOYALTY_ELIGIBLE_INVOICES_SQL = """
+WITH cur AS (SELECT phone, arg_max(id, card_number) AS card_id FROM loyalty_cards WHERE status <> 'redeemed' GROUP BY 1),
+used AS (SELECT cur.phone, s.invoice_no FROM cur JOIN card_stamps s ON s.card_id = cur.card_id
+         UNION ALL
+         SELECT phone, arg_max(redeemed_invoice_no, card_number) FROM loyalty_cards
+         WHERE status = 'redeemed' AND coalesce(redeemed_invoice_no, '') <> '' GROUP BY phone),
+c AS (SELECT i.* FROM invoices i WHERE i.invoice_date = DATE '2026-12-31' AND i.phone <> ''
+        AND i.rounded_final_total >= 200
+        AND NOT EXISTS (SELECT 1 FROM used u WHERE u.phone = i.phone AND u.invoice_no = i.invoice_no)),
+r AS (SELECT phone, row_number() OVER (PARTITION BY phone ORDER BY created_at DESC, id DESC)::INT AS rank,
+             id AS invoice_id, invoice_no, rounded_final_total AS total FROM c)
+SELECT * FROM r WHERE rank <= 10
+"""

@@ -171,3 +171,77 @@ def allocate_sales_to_batches(t: ShopTables) -> DataFrame:
              .join(heads, "invoice_id", "inner")
              .select(F.col("id").alias("line_id"), "item_id", "qty", "entered_at"))
     return allocate_first_expiry(batches, lines)
+
+
+# Reference SQL (DuckDB) for the reads above, as of 2026-12-31.
+
+STOCK_LISTING_SQL = """
+SELECT s.id AS batch_id, s.item_id, p.name, p.code, s.batch_no, s.exp_date, s.current_qty,
+       CASE WHEN s.sale_price > 0 THEN s.sale_price ELSE p.sale_price END AS sale_price,
+       CASE WHEN s.tax_pct > 0 THEN s.tax_pct ELSE p.tax_pct END AS tax_pct,
+       coalesce(s.exp_date < DATE '2026-12-31', false) AS expired, b.bill_no, s.updated_by
+FROM stock_batches s JOIN products p ON p.id = s.item_id LEFT JOIN purchase_bills b ON b.id = s.purchase_bill_id
+WHERE s.current_qty > 0
+"""
+
+STOCK_VALUATION_SQL = """
+SELECT round(coalesce(sum(current_qty * purchase_price), 0), 2)::DECIMAL(18,2) AS value_cost,
+       round(coalesce(sum(current_qty * mrp), 0), 2)::DECIMAL(18,2) AS value_mrp,
+       round(coalesce(sum(CASE WHEN exp_date < DATE '2026-12-31' THEN current_qty * purchase_price END), 0), 2)
+         ::DECIMAL(18,2) AS expired_cost,
+       round(coalesce(sum(CASE WHEN exp_date < DATE '2026-12-31' THEN current_qty * mrp END), 0), 2)
+         ::DECIMAL(18,2) AS expired_mrp,
+       coalesce(sum(current_qty), 0)::DECIMAL(18,3) AS units
+FROM stock_batches
+"""
+
+EXPIRING_STOCK_SQL = """
+SELECT s.id AS batch_id, s.item_id, p.name, p.code, s.batch_no, s.exp_date, s.current_qty
+FROM stock_batches s JOIN products p ON p.id = s.item_id
+WHERE s.current_qty > 0 AND s.exp_date BETWEEN DATE '2026-12-31' AND DATE '2026-12-31' + INTERVAL 90 DAY
+ORDER BY s.exp_date, s.id LIMIT 20
+"""
+
+EXPIRED_STOCK_SQL = """
+SELECT s.id AS batch_id, s.item_id, p.name, p.code, s.batch_no, s.exp_date, s.current_qty
+FROM stock_batches s JOIN products p ON p.id = s.item_id
+WHERE s.current_qty > 0 AND s.exp_date < DATE '2026-12-31'
+ORDER BY s.exp_date DESC, s.id LIMIT 20
+"""
+
+LOW_STOCK_SQL = """
+SELECT p.id AS item_id, p.name, p.code, sum(s.current_qty)::DECIMAL(18,3) AS qty
+FROM products p JOIN stock_batches s ON s.item_id = p.id GROUP BY 1, 2, 3
+HAVING sum(s.current_qty) > 0 AND sum(s.current_qty) <= 5
+ORDER BY qty, p.name, p.id LIMIT 30
+"""
+
+ITEM_BATCHES_SQL = """
+SELECT p.id AS item_id, p.name, p.code, s.id AS batch_id, s.batch_no, s.exp_date, s.initial_qty, s.current_qty,
+       s.purchase_price, b.bill_no, b.bill_date
+FROM products p LEFT JOIN stock_batches s ON s.item_id = p.id LEFT JOIN purchase_bills b ON b.id = s.purchase_bill_id
+"""
+
+ITEM_PURCHASE_HISTORY_SQL = """
+WITH r AS (SELECT l.item_id, row_number() OVER (PARTITION BY l.item_id ORDER BY b.bill_date DESC, b.id DESC,
+                                                l.id DESC)::INT AS rank,
+                  l.id AS line_id, l.purchase_id, b.bill_no, b.bill_date, b.distributor_name, l.qty, l.free_qty,
+                  l.purchase_price, l.amount
+           FROM purchase_lines l JOIN purchase_bills b ON b.id = l.purchase_id WHERE l.item_id IS NOT NULL)
+SELECT item_id, rank, line_id, purchase_id, bill_no, bill_date, distributor_name, qty, coalesce(free_qty, 0) AS free_qty,
+       purchase_price, amount FROM r WHERE rank <= 100
+"""
+
+ITEM_SALES_HISTORY_SQL = """
+WITH l AS (SELECT l.*, i.invoice_date FROM invoice_lines l JOIN invoices i ON i.id = l.invoice_id),
+m AS (SELECT p.id AS product_id, l.id AS line_id, 1 AS tier FROM products p JOIN l ON l.item_id = p.id
+      UNION ALL SELECT p.id, l.id, 2 FROM products p JOIN l ON l.item_code = p.code
+      UNION ALL SELECT p.id, l.id, 3 FROM products p JOIN l ON l.item_name = p.name),
+t AS (SELECT product_id, line_id, min(tier) AS tier FROM m GROUP BY 1, 2),
+r AS (SELECT t.product_id, row_number() OVER (PARTITION BY t.product_id ORDER BY l.invoice_date DESC, t.tier,
+                                               l.invoice_id DESC, l.id DESC)::INT AS rank,
+             t.line_id, t.tier::INT AS tier, l.invoice_id, l.invoice_date, l.qty, l.price, l.amount
+      FROM t JOIN l ON l.id = t.line_id)
+SELECT * FROM r WHERE rank <= 200
+"""
+
