@@ -61,13 +61,14 @@ def trimmed_name_groups(lines: DataFrame, code: str = "item_code", name: str = "
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row of ``df``.
 
-    The one-row side is broadcast; its size is fixed at one row, so the
-    join never grows with the data.
+    Each column becomes a scalar subquery: Spark evaluates the aggregate once
+    and inlines the value, so no join is planned and nothing grows with the
+    data.
     """
-    key = "_scalar_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "inner")
-            .drop(key))
+    out = df
+    for name in one_row.columns:
+        out = out.withColumn(name, one_row.select(name).scalar())
+    return out
 
 
 def period_labels(d: Column, periods: list[tuple[str, dt.date, dt.date]]) -> Column:
