@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.plans import (audit, dashboard, feed_apply, intake, loyalty, loyalty_changes, lookup, master_changes,
+from kirana.plans import (audit, dashboard, documents, feed_apply, intake, loyalty, loyalty_changes, lookup, master_changes,
                           profit, purchase_changes, purchases, sale_changes, sales, stock, tax)
 from kirana.session import scratch_location
 from kirana.sources import feed, requests
@@ -532,3 +532,20 @@ def stream_feed_ingest(spark: SparkSession, location: str) -> DataFrame:
     stream = stream_table(spark, location, "shop_feed", FEED_SCHEMA)
     feed_ingest.run_feed_ingest(stream, f"{work}/out", f"{work}/checkpoint")
     return feed_ingest.read_feed_status(spark, f"{work}/out")
+
+
+# --- whole documents and purchase total checks ------------------------------
+
+def invoice_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every sale with its lines and tenders nested."""
+    return documents.invoice_documents(load_tables(spark, location))
+
+
+def purchase_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every purchase bill with its lines and linked payments nested."""
+    return documents.purchase_documents(load_tables(spark, location))
+
+
+def purchase_total_check(spark: SparkSession, location: str) -> DataFrame:
+    """Purchase bills whose stored totals disagree with their lines."""
+    return documents.purchase_total_check(load_tables(spark, location))
