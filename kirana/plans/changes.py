@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.money import whole_number
-from kirana.operators.sequence import global_position
 from kirana.plans.common import attach_scalar
 
 # Payment modes the till accepts for later payments, exactly as typed.
@@ -34,13 +33,24 @@ def refusals(verdicts: DataFrame, kind: str) -> DataFrame:
             .select("seq", F.lit(kind).alias("kind"), "reason"))
 
 
+# Room for a request's child rows in the ids of rows derived from it.
+CHILD_ID_SPAN = 100_000
+
+
 def new_ids(df: DataFrame, existing: DataFrame, order_col: str = "seq", tie_col: str | None = None,
             name: str = "id") -> DataFrame:
-    """Number new rows after the largest stored id, in (``order_col``, ``tie_col``) order."""
+    """Ids for new rows above the largest stored id, increasing in (``order_col``, ``tie_col``).
+
+    A row made from one request gets stored max + seq; a child row (a line or
+    payment at ``tie_col`` position) gets stored max + seq × span + position.
+    Ids are unique and ordered without numbering rows in one global window;
+    they are not dense, which the stored tables do not require.
+    """
     top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    numbered = global_position(df, order_col, tie_col, name="_pos")
-    return (attach_scalar(numbered, top)
-            .withColumn(name, (F.col("_base") + F.col("_pos")).cast("bigint")).drop("_base", "_pos"))
+    offset = F.col(order_col).cast("long")
+    if tie_col is not None:
+        offset = offset * CHILD_ID_SPAN + F.col(tie_col).cast("long")
+    return attach_scalar(df, top).withColumn(name, (F.col("_base") + offset).cast("bigint")).drop("_base")
 
 
 def ordinal_within(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:

@@ -84,9 +84,13 @@ def read_feed(spark: SparkSession, location: str) -> DataFrame:
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True when the text is a well-formed JSON object (truncated text is not)."""
-    parsed = F.try_parse_json(F.col(body) if isinstance(body, str) else body)
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    """True when the text is a well-formed JSON object (truncated text is not).
+
+    A JSON value is an object exactly when its text starts with '{', so the
+    parse only has to succeed; no schema of the value is built.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    return F.coalesce(F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
 def distinct_requests(feed: DataFrame) -> DataFrame:
