@@ -51,6 +51,10 @@ def apply_shop_feed(t: ShopTables, feed: DataFrame, stage_location: str | None =
     :func:`kirana.sources.sinks.publish_version`.
     """
     distinct = distinct_requests(feed)
+    if stage_location:
+        path = f"{stage_location.rstrip('/')}/distinct_feed"
+        distinct.write.mode("errorifexists").parquet(path)
+        distinct = t.spark.read.parquet(path)
     current = t
     changed: dict[str, DataFrame] = {}
     refused_parts = []

@@ -118,10 +118,12 @@ def quarantined(feed: DataFrame) -> DataFrame:
 def requests_of(feed: DataFrame, kind: str, deduplicated: bool = False) -> DataFrame:
     """Parsed requests of one kind: seq, received_at and the body's fields.
 
-    Pass ``deduplicated=True`` when ``feed`` already holds one row per seq.
+    A feed that already holds one row per seq (the output of
+    :func:`distinct_requests`, recognised by its ``copies`` column, or any
+    feed passed with ``deduplicated=True``) is not de-duplicated again.
     """
     rows = feed.where(F.col("kind") == kind)
-    if not deduplicated:
+    if not deduplicated and "copies" not in feed.columns:
         rows = distinct_requests(rows)
     body = F.from_json(F.col("body"), BODY_SCHEMAS[kind])
     return (rows.where(is_json_object("body"))
@@ -149,3 +151,12 @@ def write_request_tables(feed: DataFrame, location: str, mode: str = "errorifexi
      .select("seq", "received_at", "kind", "body", F.lit("invalid_json").alias("reason"))
      .write.mode(mode).parquet(paths["quarantine"]))
     return paths
+
+
+# Reference SQL (DuckDB) for the feed status over the raw feed.
+FEED_STATUS_SQL = """
+SELECT seq, any_value(received_at) AS received_at, any_value(kind) AS kind,
+       CASE WHEN json_valid(any_value(body)) THEN json_type(any_value(body)) = 'OBJECT' ELSE false END AS parsed,
+       count(*)::INT AS copies
+FROM shop_feed GROUP BY seq
+"""

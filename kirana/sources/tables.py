@@ -122,3 +122,8 @@ def conform_to(df: DataFrame, table: str) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+# Reference SQL (DuckDB): the row count of every stored table.
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"table\", count(*)::BIGINT AS rows FROM {name}" for name in STORED_TABLES)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,18 +57,26 @@ def stock_levels_batch(movements: DataFrame) -> DataFrame:
 
 
 def _step(key, pdfs, state):
-    level = Decimal(state.get[0]) if state.exists else Decimal(0)
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["at", "kind", "line_id"], kind="stable")
-    for qty in batch["qty"]:
-        level = max(Decimal(0), level + qty)
+    # Quantities arrive as integer thousandths, so the fold is exact in int64.
+    level = int(state.get[0]) if state.exists else 0
+    parts = list(pdfs)
+    batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    order = np.lexsort((batch["line_id"].to_numpy(), batch["kind"].to_numpy(), batch["at"].to_numpy()))
+    steps = batch["milli"].to_numpy()[order]
+    # Floored at 0 after every step: final = L0 + P_n - min(0, L0 + min_k P_k).
+    prefix = np.cumsum(steps)
+    level = int(level + prefix[-1] - min(0, level + int(prefix.min())))
     state.update((str(level),))
-    yield pd.DataFrame({"item_id": [key[0]], "batch_no": [key[1]], "qty": [level]}, dtype=object)
+    yield pd.DataFrame({"item_id": [key[0]], "batch_no": [key[1]],
+                        "qty": [Decimal(level).scaleb(-3)]}, dtype=object)
 
 
 def stock_levels_stream(movements_stream: DataFrame) -> DataFrame:
     """Keyed state per (item, batch): the level after all movements seen so far."""
     ship_with_tasks()
-    return movements_stream.groupBy("item_id", "batch_no").applyInPandasWithState(
+    milli = movements_stream.select("item_id", "batch_no", "at", "kind", "line_id",
+                                    (F.col("qty") * 1000).cast("long").alias("milli"))
+    return milli.groupBy("item_id", "batch_no").applyInPandasWithState(
         _step, RESULT, _STATE, "update", GroupStateTimeout.NoTimeout)
 
 
