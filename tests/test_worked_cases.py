@@ -114,6 +114,7 @@ def test_sale_and_bill_statuses(spark):
 
 
 def _sale_body(name="Asha", phone="9876543210", number="100", rows_=1):
+    # A made-up sale request; the customer and phone are invented for the test.
     return json.dumps({"invoiceNo": number, "invoiceDate": "2027-01-01", "customerName": name, "phone": phone,
                        "createdBy": 1, "rows": [{"itemName": "Item", "code": "C1", "qty": 1, "price": 10,
                                                  "amount": 10}] * rows_,
