@@ -16,8 +16,9 @@ from kirana.functions.text import col_of
 VALID_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Currency markers removed (case-sensitively) before stripping non-digits.
 CURRENCY_MARKERS = r",|₹|Rs\.|INR"
-# The leading decimal number of a text after leading white space.
-NUMBER_PREFIX = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))"
+# The leading decimal number of a text after leading white space (an
+# exponent is part of it, as JSON numbers read back as text may carry one).
+NUMBER_PREFIX = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 
 
 def _to_decimal(c: Column, dtype: str) -> Column:
