@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kirana.plans import (audit, dashboard, documents, feed_apply, intake, loyalty, loyalty_changes, lookup, master_changes,
                           profit, purchase_changes, purchases, sale_changes, sales, stock, tax)
 from kirana.session import scratch_location
-from kirana.sources import feed, requests
+from kirana.sources import feed, requests, sinks
 from kirana.sources.schemas import FEED_SCHEMA, TABLE_SCHEMAS
 from kirana.sources.tables import load_tables, table_row_counts
 from kirana.streaming import feed_ingest, loyalty_cards, sales_totals, stock_levels
@@ -351,9 +352,16 @@ def load_shop_tables(spark: SparkSession, location: str) -> DataFrame:
     return table_row_counts(load_tables(spark, location))
 
 
-def ingest_shop_feed(spark: SparkSession, location: str) -> DataFrame:
-    """One row per distinct request of the feed, with parse status and copies."""
-    return feed.feed_status(feed.read_feed(spark, location))
+def ingest_shop_feed(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """One row per distinct request of the feed, with parse status and copies.
+
+    With ``out``, the per-kind request tables and the quarantine are written
+    there as well.
+    """
+    raw = feed.read_feed(spark, location)
+    if out:
+        feed.write_request_tables(raw, out)
+    return feed.feed_status(raw)
 
 
 def parse_sale_requests(spark: SparkSession, location: str) -> DataFrame:
@@ -483,17 +491,19 @@ def dashboard_snapshot(spark: SparkSession, location: str, as_of: dt.date = AS_O
     return dashboard.dashboard_snapshot(load_tables(spark, location), as_of, custom)
 
 
-def apply_shop_feed(spark: SparkSession, location: str) -> DataFrame:
-    """Apply the whole feed kind by kind; one row per request kind with accepted and refused counts.
+def apply_shop_feed(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+    """Apply the whole feed kind by kind and publish one new version of the tables.
 
     Each step's changed tables are staged under the session's checkpoint
-    folder when one is configured.
+    folder, and the result is published under ``publish_to`` (by default a
+    fresh folder there). Returns one row per request kind with requests,
+    accepted and refused counts and the published version.
     """
-    stage = None
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        stage = scratch_location(spark, "apply_shop_feed")
-    summary, _ = feed_apply.apply_shop_feed(load_tables(spark, location), feed.read_feed(spark, location), stage)
-    return summary
+    work = scratch_location(spark, "apply_shop_feed")
+    summary, changed = feed_apply.apply_shop_feed(load_tables(spark, location), feed.read_feed(spark, location),
+                                                  f"{work}/stage")
+    version = sinks.publish_version(spark, changed, publish_to or f"{work}/published", sinks.current_paths(location))
+    return summary.withColumn("version", F.lit(version))
 
 
 # --- streams ---------------------------------------------------------------
