@@ -295,13 +295,13 @@ def loyalty_card_profit(spark: SparkSession, location: str) -> DataFrame:
     return loyalty.loyalty_card_profit(load_tables(spark, location))
 
 
-def loyalty_customer_value(spark: SparkSession, location: str, reward: float = 100) -> DataFrame:
+def loyalty_customer_value(spark: SparkSession, location: str, reward: float = loyalty.CARD_REWARD) -> DataFrame:
     """Each loyalty customer's net value."""
     return loyalty.loyalty_customer_value(load_tables(spark, location), reward)
 
 
 def loyalty_eligible_invoices(spark: SparkSession, location: str, as_of: dt.date = AS_OF,
-                              minimum: float = 200, k: int = 10) -> DataFrame:
+                              minimum: float = loyalty.STAMP_MINIMUM, k: int = 10) -> DataFrame:
     """Per phone, the day's bills that could still earn a stamp."""
     return loyalty.loyalty_eligible_invoices(load_tables(spark, location), as_of, minimum, k)
 
@@ -337,7 +337,7 @@ def search_distributors(spark: SparkSession, location: str, terms: list[str] | N
 
 # --- intake checks and audit -----------------------------------------------
 
-def next_invoice_no(spark: SparkSession, location: str, start: int = 2842) -> DataFrame:
+def next_invoice_no(spark: SparkSession, location: str, start: int = intake.FIRST_INVOICE_NO) -> DataFrame:
     """The next plain invoice number to propose."""
     return intake.next_invoice_no(load_tables(spark, location), start)
 

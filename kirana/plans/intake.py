@@ -82,7 +82,11 @@ def validate_purchases(t: ShopTables, headers: DataFrame, lines: DataFrame) -> D
     return with_verdict(docs, reason).drop("_known", "_stored", "_unknown_item", "_first_clean")
 
 
-def next_invoice_no(t: ShopTables, start: int = 2842) -> DataFrame:
+# The shop's first plain invoice number, proposed when no all-digit number is in use.
+FIRST_INVOICE_NO = 2842
+
+
+def next_invoice_no(t: ShopTables, start: int = FIRST_INVOICE_NO) -> DataFrame:
     """One above the largest all-digit invoice number in use, or ``start`` when none is positive."""
     numbers = t.invoices.where(all_digits("invoice_no")) \
         .select(F.col("invoice_no").cast("decimal(38,0)").alias("n"))

@@ -77,7 +77,12 @@ def loyalty_card_profit(t: ShopTables) -> DataFrame:
     return card_figures(t).select("card_id", "phone", "revenue", "cost", "profit").orderBy("card_id")
 
 
-def loyalty_customer_value(t: ShopTables, reward: float = 100) -> DataFrame:
+# Rupees given for a redeemed card, and the smallest bill that earns a stamp.
+CARD_REWARD = 100
+STAMP_MINIMUM = 200
+
+
+def loyalty_customer_value(t: ShopTables, reward: float = CARD_REWARD) -> DataFrame:
     """Per phone: cards, current card, profit on stamped bills, rewards paid and net value."""
     cards = card_figures(t)
     reward_lit = F.lit(reward).cast("decimal(18,2)")
@@ -102,7 +107,7 @@ def current_cards(t: ShopTables) -> DataFrame:
             .select("phone", "c.*"))
 
 
-def loyalty_eligible_invoices(t: ShopTables, as_of: dt.date, minimum: float = 200, k: int = 10) -> DataFrame:
+def loyalty_eligible_invoices(t: ShopTables, as_of: dt.date, minimum: float = STAMP_MINIMUM, k: int = 10) -> DataFrame:
     """Per phone, the day's bills of at least ``minimum`` that could still earn a stamp.
 
     Bills already stamped on the phone's current card, and the bill named by
