@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +40,24 @@ def build_session(master: str | None = None, app_name: str = "kirana",
     return builder.getOrCreate()
 
 
-def scratch_location(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and staged tables.
 
-    Jobs that must cut lineage or stage intermediate tables write here. The
-    checkpoint directory comes from ``spark.checkpoint.dir``; a run without
-    one configured is refused rather than falling back to a machine-local
-    folder that other executors could not see.
+    It comes from ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory). A local session without one gets a fresh folder under /tmp;
+    a cluster session without one is refused, since a machine-local folder
+    would not be visible to other executors.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if base:
+        return base
+    if spark.sparkContext.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(base)
+        return spark.sparkContext.getCheckpointDir() or base
+    raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
+
+
+def scratch_location(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared checkpoint folder, for one run of one job."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
