@@ -83,3 +83,34 @@ def floored_level(opening: Column, movement: Column, keys: list[str], order: lis
     running = opening + F.sum(movement).over(w)
     lowest = F.min(running).over(w)
     return running - F.least(F.lit(0), lowest), running
+
+
+def floored_final_level(movements: DataFrame, keys: list[str], order: list[str], chunk: Column,
+                        movement: str = "qty", opening: Column | None = None,
+                        dtype: str = "decimal(18,3)") -> DataFrame:
+    """Final level per key after every movement, floored at 0 after each, in parallel chunks.
+
+    A run of movements maps a starting level L to max(L + a, b), where a is
+    the run's total and b its level when started from 0; such maps compose
+    into maps of the same form. Each key's movements are cut into chunks
+    (``chunk``, e.g. the day), every chunk is summarised as (a, b) on its
+    own, and each key then folds its chunk summaries in order. A key with a
+    large share of the movements is spread over as many tasks as it has
+    chunks. ``opening`` is a column of the movements (the same on every row
+    of a key) giving the level before the first movement; 0 when omitted.
+    Returns the key columns and ``level``.
+    """
+    start = opening if opening is not None else F.lit(0)
+    level_from_zero, _ = floored_level(F.lit(0), F.col(movement), keys + ["_chunk"], order)
+    order_key = F.struct(*[F.col(c) for c in order])
+    per_chunk = (movements.withColumn("_chunk", chunk).withColumn("_open", start.cast(dtype))
+                 .withColumn("_lvl", level_from_zero.cast(dtype))
+                 .groupBy(*keys, "_chunk")
+                 .agg(F.sum(movement).cast(dtype).alias("_a"), F.max_by("_lvl", order_key).alias("_b"),
+                      F.first("_open").alias("_open")))
+    per_key = per_chunk.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_chunk").alias("c"), "_a", "_b"))).alias("_segs"),
+        F.first("_open").alias("_open"))
+    fold = F.aggregate("_segs", F.col("_open"),
+                       lambda acc, s: F.greatest(acc + s["_a"], s["_b"]).cast(dtype))
+    return per_key.select(*keys, fold.cast(dtype).alias("level"))

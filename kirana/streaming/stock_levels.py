@@ -13,13 +13,13 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kirana.functions.text import strip_ws
-from kirana.operators.folds import floored_level, ship_with_tasks
+from kirana.operators.folds import floored_final_level, ship_with_tasks
 from kirana.sources.tables import ShopTables
 from kirana.streaming.common import latest_per_key, run_available
 
@@ -48,12 +48,15 @@ def stock_movements(t: ShopTables) -> DataFrame:
 
 
 def stock_levels_batch(movements: DataFrame) -> DataFrame:
-    """The final floored level per batch from a table of movements (the batch counterpart)."""
-    keys, order = ["item_id", "batch_no"], ["at", "kind", "line_id"]
-    level, _ = floored_level(F.lit(0), F.col("qty"), keys, order)
-    last = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return (movements.withColumn("qty", level.cast("decimal(18,3)")).withColumn("_rn", F.row_number().over(last))
-            .where(F.col("_rn") == 1).select("item_id", "batch_no", "qty"))
+    """The final floored level per batch from a table of movements (the batch counterpart).
+
+    Movements are summarised per (batch, day) in parallel and the day
+    summaries folded per batch, so a batch with very many movements is not
+    walked by one task.
+    """
+    final = floored_final_level(movements, ["item_id", "batch_no"], ["at", "kind", "line_id"],
+                                F.to_date("at"), "qty")
+    return final.select("item_id", "batch_no", F.col("level").alias("qty"))
 
 
 def _step(key, pdfs, state):

@@ -85,3 +85,17 @@ def test_global_position_is_dense_and_ordered(spark):
     df = spark.range(0, 2500).selectExpr("id * 7 % 2503 AS seq")
     got = [r["position"] for r in global_position(df, "seq", block=100).orderBy("seq").collect()]
     assert got == list(range(1, 2501))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=10), moves, st.integers(min_value=1, max_value=4)),
+                min_size=1, max_size=4))
+def test_chunked_floor_matches_stepwise_floor(spark, batches):
+    from kirana.operators.folds import floored_final_level
+
+    data = [(k, opening, i, i // width, m) for k, (opening, steps, width) in enumerate(batches)
+            for i, m in enumerate(steps)]
+    df = spark.createDataFrame(data, "k int, opening int, i int, c int, m int")
+    out = floored_final_level(df, ["k"], ["i"], F.col("c"), "m", F.col("opening"), "decimal(18,3)")
+    got = {r["k"]: int(r["level"]) for r in out.collect()}
+    assert got == {k: _sequential_floor(o, s) for k, (o, s, _) in enumerate(batches)}
