@@ -500,9 +500,10 @@ def apply_shop_feed(spark: SparkSession, location: str, publish_to: str | None =
     accepted and refused counts and the published version.
     """
     work = scratch_location(spark, "apply_shop_feed")
-    summary, changed = feed_apply.apply_shop_feed(load_tables(spark, location), feed.read_feed(spark, location),
-                                                  f"{work}/stage")
-    version = sinks.publish_version(spark, changed, publish_to or f"{work}/published", sinks.current_paths(location))
+    summary, changed, layout = feed_apply.apply_shop_feed(load_tables(spark, location),
+                                                          feed.read_feed(spark, location), f"{work}/stage")
+    version = sinks.publish_version(spark, changed, publish_to or f"{work}/published", sinks.current_paths(location),
+                                    layout=layout)
     return summary.withColumn("version", F.lit(version))
 
 

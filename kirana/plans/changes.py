@@ -20,11 +20,14 @@ class ChangeResult(NamedTuple):
     ``summary`` is the job's report, ``tables`` the new versions of the
     stored tables it changed (publish them together with
     :func:`kirana.sources.sinks.publish_version`), and ``refused`` one row
-    per refused request with its reason.
+    per refused request with its reason. ``appended`` names the tables whose
+    new version is the old one plus some rows, with just those rows, so a
+    publisher can add files instead of rewriting the table.
     """
     summary: DataFrame
     tables: dict[str, DataFrame]
     refused: DataFrame
+    appended: dict[str, DataFrame] | None = None
 
 
 def refusals(verdicts: DataFrame, kind: str) -> DataFrame:

@@ -43,12 +43,15 @@ STEPS: list[tuple[tuple[str, ...], StepFn]] = [
 
 
 def apply_shop_feed(t: ShopTables, feed: DataFrame, stage_location: str | None = None
-                    ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Apply every request kind in turn; returns (summary, final tables).
+                    ) -> tuple[DataFrame, dict[str, DataFrame], dict[str, list[str | None]]]:
+    """Apply every request kind in turn; returns (summary, final tables, staged layout).
 
     The summary has one row per request kind: requests (distinct seqs),
-    refused and accepted. Publish the final tables with
-    :func:`kirana.sources.sinks.publish_version`.
+    refused and accepted. With a staging folder, a step that only adds rows
+    to a table stages just those rows; the layout maps each changed table
+    to the files that make it up (``None`` standing for the table as it was
+    given), so publishing never rewrites a large table that only grew.
+    Publish with :func:`kirana.sources.sinks.publish_version`.
     """
     distinct = distinct_requests(feed)
     if stage_location:
@@ -57,16 +60,24 @@ def apply_shop_feed(t: ShopTables, feed: DataFrame, stage_location: str | None =
         distinct = t.spark.read.parquet(path)
     current = t
     changed: dict[str, DataFrame] = {}
+    layout: dict[str, list[str | None]] = {}
     refused_parts = []
     for step, (kinds, job) in enumerate(STEPS):
         result = job(current, distinct)
         tables = result.tables
         if stage_location:
             tables = {}
+            appended = result.appended or {}
             for name, df in result.tables.items():
-                path = f"{stage_location.rstrip('/')}/step{step:02d}/{name}.parquet"
-                df.write.mode("errorifexists").parquet(path)
-                tables[name] = read_path(t.spark, path, name)
+                base = f"{stage_location.rstrip('/')}/step{step:02d}/{name}"
+                if name in appended:
+                    appended[name].write.mode("errorifexists").parquet(base + ".added.parquet")
+                    layout[name] = layout.get(name, [None]) + [base + ".added.parquet"]
+                    tables[name] = current.table(name).unionByName(read_path(t.spark, base + ".added.parquet", name))
+                else:
+                    df.write.mode("errorifexists").parquet(base + ".parquet")
+                    layout[name] = [base + ".parquet"]
+                    tables[name] = read_path(t.spark, base + ".parquet", name)
         changed.update(tables)
         current = current.replace(**tables)
         refused_parts.append(result.refused.select("seq", "reason"))
@@ -79,4 +90,4 @@ def apply_shop_feed(t: ShopTables, feed: DataFrame, stage_location: str | None =
                                    F.count("_r").alias("refused"))
               .withColumn("accepted", F.col("requests") - F.col("refused"))
               .orderBy("kind"))
-    return counts, changed
+    return counts, changed, layout

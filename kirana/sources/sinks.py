@@ -27,21 +27,29 @@ def write_report(df: DataFrame, path: str, fmt: str = "json", mode: str = "error
 
 
 def publish_version(spark: SparkSession, changed: dict[str, DataFrame], root: str,
-                    current: dict[str, str], version: str | None = None) -> str:
-    """Write the changed tables under ``root/versions/<version>`` and publish a manifest.
+                    current: dict[str, str], version: str | None = None,
+                    layout: dict[str, list[str | None]] | None = None) -> str:
+    """Publish a new version of the stored tables under ``root`` as a manifest.
 
-    ``current`` maps every stored table to the path of its current files;
-    the manifest takes the new path for changed tables and the current one
-    for the rest. Returns the version name.
+    ``current`` maps every stored table to the path of its current files.
+    Tables in ``layout`` are already written: each is the list of files that
+    make it up, ``None`` standing for its current files (a table that only
+    grew is its old files plus the added ones). Other tables in ``changed``
+    are written under ``root/versions/<version>``. The manifest, written
+    last, names every file of every table. Returns the version name.
     """
     version = version or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     base = f"{root.rstrip('/')}/versions/{version}"
-    paths = dict(current)
+    paths: dict[str, list[str]] = {n: [current[n]] for n in STORED_TABLES}
+    for name, files in (layout or {}).items():
+        paths[name] = [current[name] if f is None else f for f in files]
     for name, df in changed.items():
+        if layout and name in layout:
+            continue
         path = f"{base}/{name}.parquet"
         df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    manifest = spark.createDataFrame([(n, paths[n], version) for n in STORED_TABLES],
+        paths[name] = [path]
+    manifest = spark.createDataFrame([(n, p, version) for n in STORED_TABLES for p in paths[n]],
                                      "table string, path string, version string")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/manifests/{version}")
     return version
@@ -50,7 +58,16 @@ def publish_version(spark: SparkSession, changed: dict[str, DataFrame], root: st
 def open_version(spark: SparkSession, root: str, version: str) -> ShopTables:
     """The stored tables as published in one version."""
     rows = spark.read.json(f"{root.rstrip('/')}/manifests/{version}").select("table", "path").collect()
-    return ShopTables(spark, None, {r["table"]: read_path(spark, r["path"], r["table"]) for r in rows})
+    files: dict[str, list[str]] = {}
+    for r in rows:
+        files.setdefault(r["table"], []).append(r["path"])
+    frames = {}
+    for name, parts in files.items():
+        df = read_path(spark, parts[0], name)
+        for extra in parts[1:]:
+            df = df.unionByName(read_path(spark, extra, name))
+        frames[name] = df
+    return ShopTables(spark, None, frames)
 
 
 def current_paths(location: str) -> dict[str, str]:

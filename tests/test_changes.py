@@ -82,7 +82,7 @@ def test_whole_feed_counts_and_stock_never_negative(spark, data_root, scratch):
     location = str(data_root / "sf0.001")
     t = load_tables(spark, location)
     raw = read_feed(spark, location)
-    summary, changed = feed_apply.apply_shop_feed(t, raw, f"{scratch}/stage")
+    summary, changed, layout = feed_apply.apply_shop_feed(t, raw, f"{scratch}/stage")
     counts = {r["kind"]: r for r in rows(summary)}
     per_kind = {r["kind"]: r["count"] for r in rows(distinct_requests(raw).groupBy("kind").count())}
     assert {k: v["requests"] for k, v in counts.items()} == per_kind
@@ -90,3 +90,9 @@ def test_whole_feed_counts_and_stock_never_negative(spark, data_root, scratch):
     stock = changed["stock_batches"]
     assert stock.where(F.col("current_qty") < 0).count() == 0
     assert stock.count() == stock.select("item_id", "batch_no").distinct().count()
+    # Sale lines only grew or were deleted from; the published version reads the same rows.
+    version = publish_version(spark, changed, f"{scratch}/shop", current_paths(location), layout=layout)
+    opened = open_version(spark, f"{scratch}/shop", version)
+    for name in ("invoices", "invoice_lines", "purchase_lines", "stock_batches"):
+        assert opened.table(name).exceptAll(changed[name]).count() == 0
+        assert opened.table(name).count() == changed[name].count()
