@@ -57,7 +57,8 @@ def apply_shop_feed(t: ShopTables, feed: DataFrame, stage_location: str | None =
     if stage_location:
         path = f"{stage_location.rstrip('/')}/distinct_feed"
         distinct.write.mode("errorifexists").parquet(path)
-        distinct = t.spark.read.parquet(path)
+        distinct = t.spark.read.schema("seq long, received_at timestamp_ntz, kind string, body string, copies int") \
+            .parquet(path)
     current = t
     changed: dict[str, DataFrame] = {}
     layout: dict[str, list[str | None]] = {}
@@ -78,9 +79,14 @@ def apply_shop_feed(t: ShopTables, feed: DataFrame, stage_location: str | None =
                     df.write.mode("errorifexists").parquet(base + ".parquet")
                     layout[name] = [base + ".parquet"]
                     tables[name] = read_path(t.spark, base + ".parquet", name)
+        refused = result.refused.select("seq", "reason")
+        if stage_location:
+            path = f"{stage_location.rstrip('/')}/step{step:02d}/refused.parquet"
+            refused.write.mode("errorifexists").parquet(path)
+            refused = t.spark.read.schema("seq long, reason string").parquet(path)
         changed.update(tables)
         current = current.replace(**tables)
-        refused_parts.append(result.refused.select("seq", "reason"))
+        refused_parts.append(refused)
     refused = refused_parts[0]
     for part in refused_parts[1:]:
         refused = refused.unionByName(part)
