@@ -32,15 +32,15 @@ def test_every_token_lies_in_one_piece_and_sequences_are_full(spark, odd_rows):
 
 
 def test_costs_are_balanced():
-    lengths = np.random.default_rng(1).lognormal(5, 1, 3000).astype(int) + 1
+    lengths = np.random.default_rng(1).lognormal(5, 1, 3000).astype(int) % 1500 + 1
 
     def spread(linear, quadratic):
         cost = defaultdict(float)
-        for _, _, length, sequence, _ in place(lengths, 1024, linear, quadratic):
-            cost[sequence] += length + length * length / 1024
-        return np.std([cost[s] for s in range(int(lengths.sum()) // 1024)])
+        for _, _, length, sequence, _ in place(lengths, 4096, linear, quadratic):
+            cost[sequence] += length + length * length / 4096
+        return np.std([cost[s] for s in range(int(lengths.sum()) // 4096)])
 
-    assert spread(1.0, 1 / 1024) < 0.6 * spread(0, 0)  # without costs: the first sequence with room
+    assert spread(1.0, 1 / 4096) < 0.6 * spread(0, 0)  # without costs: the first sequence with room
 
 
 def test_empty_table(spark):
