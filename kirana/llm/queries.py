@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm import leaks, minhash, packing, secret_scan, shards, simhash, url_filter
+from kirana.llm import language_model, leaks, minhash, packing, quality, secret_scan, shards, simhash, toxicity, url_filter
+from kirana.llm.chains import id_remainder
 from kirana.llm.text import documents
 
 # (host, start of the path): verdict
@@ -62,3 +63,30 @@ def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's quality; a fifth of the labelled documents is held out of training."""
+    docs = documents(spark, location)
+    labels = spark.read.parquet(f"{location.rstrip('/')}/labels.parquet")
+    model = quality.fit_quality(docs, labels.where(id_remainder("doc_id", 5) != 0))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's toxicity; a third of the labelled documents is held out of training."""
+    docs = documents(spark, location)
+    labels = spark.read.parquet(f"{location.rstrip('/')}/labels.parquet")
+    model = toxicity.fit_toxicity(docs, labels.where(id_remainder("doc_id", 3) != 1))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), "entries")
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's probability under a language model; a fifth of the documents is held out of training."""
+    remainder = id_remainder("doc_id", 5)
+    return language_model.score_documents(documents(spark, location), remainder != 1).select(
+        "doc_id", (remainder == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
