@@ -29,6 +29,17 @@ BINS = 512
 BITS = 4
 
 
+def probes(block: int, bins: int) -> np.ndarray:
+    """Which bin each bin asks in turn, in the given block of ``ASKED`` attempts: a row for each attempt."""
+    attempts = np.arange(block * ASKED + 1, (block + 1) * ASKED + 1, dtype=np.uint64)[:, None]
+    asked = mixed(np.arange(bins, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + attempts)
+    return (asked & np.uint64(bins - 1)).astype(np.int64)
+
+
+ASKED = 64
+FIRST_PROBES = probes(0, BINS)
+
+
 def bin_minima(hashes: np.ndarray, bins: int = BINS) -> np.ndarray:
     """The smallest hash of each bin, empty bins filled; ``hashes`` must not be empty, ``bins`` is a power of two."""
     ordered = np.sort(hashes)
@@ -42,14 +53,14 @@ def bin_minima(hashes: np.ndarray, bins: int = BINS) -> np.ndarray:
     filled = np.zeros(bins, bool)
     filled[full] = True
     empty = np.flatnonzero(~filled)
-    attempt = 0
+    block = 0
     while len(empty):
-        attempt += 1
-        probe = mixed(empty.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(attempt))
-        source = (probe & np.uint64(bins - 1)).astype(np.int64)
-        lent = filled[source]
-        minima[empty[lent]] = minima[source[lent]]
+        asked = (FIRST_PROBES if block == 0 and bins == BINS else probes(block, bins))[:, empty]
+        lends = filled[asked]
+        lent = lends.any(axis=0)
+        minima[empty[lent]] = minima[asked[lends.argmax(axis=0), np.arange(len(empty))][lent]]
         empty = empty[~lent]
+        block += 1
     return minima
 
 

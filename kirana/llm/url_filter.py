@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from kirana.llm.text import map_rows
 
 STRICT_TERMS = ("porn", "xxx", "casino", "viagra", "escort", "hentai", "warez", "cheap-pills", "free-bets",
-                "payday-loans", "sex-cams", "replica-watches")
-SOFT_TERMS = ("bets", "betting", "pills", "poker", "jackpot", "loans", "dating", "adult", "sexy", "crack", "keygen",
-              "torrent", "free", "cheap", "bonus", "win", "deals", "click", "ads")
+                "payday-loans", "sex-cams", "replica-watches", "spam", "adult")
+SOFT_TERMS = ("bets", "betting", "pills", "poker", "jackpot", "loans", "dating", "sexy", "crack", "keygen",
+              "torrent", "free", "cheap", "bonus", "win", "deals", "click", "ads", "track",
+              "tracker", "popup", "farm")
 SOFT_LIMIT = 2
 
 UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
