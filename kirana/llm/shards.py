@@ -85,7 +85,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, bundles: int = 4096, most_sh
              .select("text_hash", F.ceil("parts").alias("parts")))
     part = F.when(F.col("parts").isNull(), F.pmod("text_hash", F.lit(bundles))).otherwise(
         F.xxhash64("text_hash", F.pmod(F.xxhash64("id"), "parts")))
-    bundled = saved(rows.join(heavy, "text_hash", "left").select(
+    bundled = saved(rows.join(F.broadcast(heavy), "text_hash", "left").select(
         "id", "size", "tokens", "text_crc32", F.struct(F.col("parts").isNotNull().alias("alone"), part.alias("key"))
         .alias("bundle")))
     sizes = (bundled.groupBy("bundle").agg(F.sum("size"), F.sum(F.coalesce("tokens", F.lit(0))), F.count(F.lit(1)))
