@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from kirana.llm.text import WordHashes, alphanumeric_words, map_rows, saved, shingle_hashes
 
 K = 5
+# Size of the table that rules out most words at once.
+MAYBE_BITS = 22
 
 
 def fingerprints(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -52,16 +54,20 @@ class LeakIndex:
             grams = shingle_hashes(coded, self.k)
             for at in fingerprints(grams, span - self.k + 1):
                 self.places[int(grams[at])].append((number, int(at)))
-        self.known = np.array(sorted(self.places), np.uint64)
+        self.maybe = np.zeros(1 << MAYBE_BITS, bool)  # by the low bits of a fingerprint
+        self.maybe[np.fromiter(self.places, np.uint64, len(self.places)) & np.uint64(len(self.maybe) - 1)] = True
         self.known_short = {n: np.array(sorted(by), np.uint64) for n, by in self.short.items()}
 
     def hits(self, words: list[bytes], coded: np.ndarray) -> tuple[np.ndarray, set[int]]:
         """Which words of a document lie in a shared passage, and the numbers of the items it shares them with."""
         hit, found = np.zeros(len(words), bool), set()
-        if len(words) >= self.span and len(self.known):
+        if len(words) >= self.span and self.places:
             grams = shingle_hashes(coded, self.k)
-            chosen = fingerprints(grams, self.span - self.k + 1)
-            for at in chosen[np.isin(grams[chosen], self.known)].tolist():
+            shared = np.flatnonzero(self.maybe[grams & np.uint64(len(self.maybe) - 1)]).tolist()
+            shared = [at for at in shared if int(grams[at]) in self.places]
+            if shared:  # most documents share none, and needn't choose fingerprints
+                shared = sorted({*shared} & {*fingerprints(grams, self.span - self.k + 1).tolist()})
+            for at in shared:
                 for number, place in self.places[int(grams[at])]:
                     first, last = self.extended(words, at, self.texts[number][1], place)
                     if last - first >= self.span:
