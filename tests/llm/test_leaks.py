@@ -29,7 +29,7 @@ def test_equals_comparing_every_window(spark, odd_rows):
     items = [(i, invented_text(rng, n)) for i, n in enumerate((30, 12, 10, 9, 4, 1, 25))] + [
         (20, None), (21, ""), (22, "a a a a a a a a a a a a a"), (None, "ka ka ka ka")]
     rows = [(i, t) for i, t in odd_rows if i != 103 and i != 104]
-    for n in range(40):  # passages of items, cut anywhere, between other words
+    for n in range(90):  # passages of items, cut anywhere, between other words
         item = (items[rng.randrange(7)][1]).split()
         first = rng.randrange(len(item))
         rows.append((300 + n, " ; ".join([invented_text(rng, 15), " ".join(item[first:first + rng.randint(5, 30)]).upper() if n % 4 == 0
