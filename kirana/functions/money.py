@@ -30,7 +30,7 @@ def clean_currency(c: Column | str, dtype: str = "decimal(14,2)") -> Column:
 
     A valid number keeps its value and sign. Otherwise the currency markers
     are removed, then every character but digits and dots; text that still
-    is not a number reads as 0. NULL stays NULL.
+    is not a number, or is one too large for ``dtype``, reads as 0. NULL stays NULL.
     """
     raw = col_of(c)
     stripped = F.regexp_replace(F.regexp_replace(raw, CURRENCY_MARKERS, ""), r"[^0-9.]", "")
@@ -38,22 +38,22 @@ def clean_currency(c: Column | str, dtype: str = "decimal(14,2)") -> Column:
         .otherwise(F.when(stripped.rlike(r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"),
                           _to_decimal(stripped, "decimal(38,10)")))
     return F.when(raw.isNull(), F.lit(None)).otherwise(
-        F.coalesce(value, F.lit(0)).cast(dtype))
+        F.coalesce(_to_decimal(value, dtype), F.lit(0).cast(dtype)))
 
 
 def leading_number(c: Column | str, dtype: str = "decimal(14,2)") -> Column:
     """The longest leading decimal number of the text, else 0.
 
     'Rs. 5' is 0, '1,200.50' is 1 and 12.5 is 12.5; the result is rounded
-    half up to the scale of ``dtype``. NULL reads as 0.
+    half up to the scale of ``dtype``. NULL reads as 0, and so does a number too large for ``dtype``.
     """
     prefix = F.regexp_extract(col_of(c), NUMBER_PREFIX, 1)
-    return F.coalesce(_to_decimal(F.nullif(prefix, F.lit("")), "decimal(38,10)"),
-                      F.lit(0)).cast(dtype)
+    value = _to_decimal(F.nullif(prefix, F.lit("")), "decimal(38,10)")
+    return F.coalesce(_to_decimal(value, dtype), F.lit(0).cast(dtype))
 
 
 def whole_number(c: Column | str) -> Column:
-    """An integer sent as number or text ('12', 12, 12.0); NULL when it is not one."""
+    """An integer sent as number or text ('12', 12, 12.0); NULL when it is not one or exceeds 64 bits."""
     raw = F.trim(col_of(c))
     return F.when(raw.rlike(r"^[+-]?[0-9]+(\.0*)?$"),
-                  _to_decimal(raw, "decimal(38,10)").cast("bigint"))
+                  _to_decimal(_to_decimal(raw, "decimal(38,10)"), "bigint"))

@@ -32,3 +32,8 @@ def all_digits(c: Column | str) -> Column:
 def digits_only(c: Column | str) -> Column:
     """The ASCII digits of the text, in order."""
     return F.regexp_replace(col_of(c), r"[^0-9]", "")
+
+
+def contains_pattern(text: str) -> str:
+    """A LIKE pattern for values that contain ``text``; '%' and '_' are wildcards, a backslash is itself."""
+    return "%" + text.replace("\\", "\\\\") + "%"

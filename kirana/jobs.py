@@ -9,12 +9,14 @@ Every parameter can be overridden by keyword.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.plans import (audit, dashboard, documents, feed_apply, intake, loyalty, loyalty_changes, lookup, master_changes,
                           profit, purchase_changes, purchases, sale_changes, sales, stock, tax)
+from kirana.plans.changes import ChangeResult
 from kirana.session import scratch_location
 from kirana.sources import feed, requests, sinks
 from kirana.sources.schemas import FEED_SCHEMA, TABLE_SCHEMAS
@@ -355,45 +357,51 @@ def load_shop_tables(spark: SparkSession, location: str) -> DataFrame:
 def ingest_shop_feed(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """One row per distinct request of the feed, with parse status and copies.
 
-    With ``out``, the per-kind request tables and the quarantine are written
-    there as well.
+    The request tables, one for each kind, and the quarantine are written under
+    ``out``, by default a fresh scratch folder.
     """
     raw = feed.read_feed(spark, location)
-    if out:
-        feed.write_request_tables(raw, out)
+    feed.write_request_tables(raw, out or scratch_location(spark, "ingest_shop_feed"))
     return feed.feed_status(raw)
 
 
-def parse_sale_requests(spark: SparkSession, location: str) -> DataFrame:
-    """Typed headers of the feed's new-sale requests."""
+def parse_sale_requests(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Typed headers of the feed's new-sale requests; their lines and payments are written under ``out``."""
     docs = requests.parse_sale_requests(feed.read_feed(spark, location))
+    _stored(spark, "parse_sale_requests", out, lines=docs.lines, payments=docs.payments)
     return docs.headers.select("seq", "invoice_no", "invoice_date", "customer_type", "customer_name", "phone",
                                "subtotal", "received", "balance", "rows_sent", "n_lines", "n_payments")
 
 
-def parse_purchase_requests(spark: SparkSession, location: str) -> DataFrame:
-    """Typed headers of the feed's purchase requests."""
+def parse_purchase_requests(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Typed headers of the feed's purchase requests; their lines are written under ``out``."""
     docs = requests.parse_purchase_requests(feed.read_feed(spark, location))
+    _stored(spark, "parse_purchase_requests", out, lines=docs.lines)
     return docs.headers.select("seq", "distributor_id", "bill_no", "bill_date", "due_date", "bill_type",
                                "gst_mode", "grand_total", "rounded_grand_total", "n_lines")
 
 
-def validate_sales(spark: SparkSession, location: str) -> DataFrame:
-    """First broken rule of every new-sale request."""
+def validate_sales(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """First broken rule of every new-sale request; refused requests are written under ``out``."""
     docs = requests.parse_sale_requests(feed.read_feed(spark, location))
-    return intake.validate_sales(docs.headers).select("seq", "accepted", "reason")
+    verdicts = intake.validate_sales(docs.headers)
+    _stored(spark, "validate_sales", out, refused=verdicts.where(~F.col("accepted")))
+    return verdicts.select("seq", "accepted", "reason")
 
 
-def validate_purchases(spark: SparkSession, location: str) -> DataFrame:
-    """First broken rule of every purchase request."""
+def validate_purchases(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """First broken rule of every purchase request; refused requests are written under ``out``."""
     docs = requests.parse_purchase_requests(feed.read_feed(spark, location))
-    return intake.validate_purchases(load_tables(spark, location), docs.headers, docs.lines) \
-        .select("seq", "accepted", "reason")
+    verdicts = intake.validate_purchases(load_tables(spark, location), docs.headers, docs.lines)
+    _stored(spark, "validate_purchases", out, refused=verdicts.where(~F.col("accepted")))
+    return verdicts.select("seq", "accepted", "reason")
 
 
-def build_login_audit(spark: SparkSession, location: str) -> DataFrame:
-    """The sign-in audit log built from the feed."""
-    return audit.build_login_audit(feed.read_feed(spark, location))
+def build_login_audit(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """The sign-in audit log built from the feed, also appended to the log table under ``out``."""
+    log = audit.build_login_audit(feed.read_feed(spark, location))
+    log.write.mode("append").parquet(f"{out or scratch_location(spark, 'build_login_audit')}/login_audit")
+    return log
 
 
 # The audit screen's standing query: failed sign-ins over the feed's days.
@@ -409,75 +417,100 @@ def login_audit(spark: SparkSession, location: str, start: dt.date = AUDIT_START
 
 
 # --- changes from the request feed -----------------------------------------
-# Each returns the job's report; the new table versions and refusals are on
-# the operator's ChangeResult (see kirana.plans.changes) for publishing.
+# Each publishes one new version of the stored tables under ``publish_to``, with
+# the refused requests beside it, and returns the job's report.
+
+def _published(spark: SparkSession, location: str, change: Callable[..., ChangeResult],
+               publish_to: str | None) -> DataFrame:
+    """Apply ``change`` to the feed and write all it produced; without a target, into a fresh scratch folder.
 
-def post_sales(spark: SparkSession, location: str) -> DataFrame:
+    Tables that only grew keep their files and get the new rows as added ones.
+    The refused requests are written to ``refused/<version>`` before the version is published.
+    """
+    root = publish_to or scratch_location(spark, change.__name__)
+    result = change(load_tables(spark, location), feed.read_feed(spark, location))
+    version = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
+    layout: dict[str, list[str | None]] = {}
+    for name, rows in (result.appended or {}).items():
+        added = f"{root}/versions/{version}/{name}-added.parquet"
+        rows.write.parquet(added)
+        layout[name] = [None, added]
+    result.refused.write.parquet(f"{root}/refused/{version}")
+    sinks.publish_version(spark, result.tables, root, sinks.current_paths(location), version, layout)
+    return result.summary
+
+
+def _stored(spark: SparkSession, name: str, out: str | None, **parts: DataFrame | None) -> None:
+    """Write a job's side outputs, one table each, under ``out`` or a fresh scratch folder."""
+    root = out or scratch_location(spark, name)
+    for part, rows in parts.items():
+        if rows is not None:
+            rows.write.parquet(f"{root}/{part}")
+
+
+def post_sales(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Post the feed's accepted new sales; one row per posted sale."""
-    return sale_changes.post_sales(load_tables(spark, location), feed.read_feed(spark, location)).summary
+    return _published(spark, location, sale_changes.post_sales, publish_to)
 
 
-def amend_sales(spark: SparkSession, location: str) -> DataFrame:
+def amend_sales(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Apply the feed's sale edits; one row per edited invoice."""
-    return sale_changes.amend_sales(load_tables(spark, location), feed.read_feed(spark, location)).summary
+    return _published(spark, location, sale_changes.amend_sales, publish_to)
 
 
-def apply_sale_payments(spark: SparkSession, location: str) -> DataFrame:
+def apply_sale_payments(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Record the feed's later sale payments; one row per paid invoice."""
-    return sale_changes.apply_sale_payments(load_tables(spark, location),
-                                            feed.read_feed(spark, location)).summary
+    return _published(spark, location, sale_changes.apply_sale_payments, publish_to)
 
 
-def delete_invoices(spark: SparkSession, location: str) -> DataFrame:
+def delete_invoices(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Apply the feed's invoice deletions; one row per request."""
-    return sale_changes.delete_invoices(load_tables(spark, location), feed.read_feed(spark, location)).summary
+    return _published(spark, location, sale_changes.delete_invoices, publish_to)
 
 
-def post_purchases(spark: SparkSession, location: str) -> DataFrame:
+def post_purchases(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Post the feed's accepted purchase bills; one row per posted bill."""
-    return purchase_changes.post_purchases(load_tables(spark, location), feed.read_feed(spark, location)).summary
+    return _published(spark, location, purchase_changes.post_purchases, publish_to)
 
 
-def amend_purchases(spark: SparkSession, location: str) -> DataFrame:
+def amend_purchases(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Apply the feed's purchase-bill edits; one row per edited bill."""
-    return purchase_changes.amend_purchases(load_tables(spark, location), feed.read_feed(spark, location)).summary
+    return _published(spark, location, purchase_changes.amend_purchases, publish_to)
 
 
-def delete_purchases(spark: SparkSession, location: str) -> DataFrame:
+def delete_purchases(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Apply the feed's purchase-bill deletions; one row per request."""
-    return purchase_changes.delete_purchases(load_tables(spark, location), feed.read_feed(spark, location)).summary
+    return _published(spark, location, purchase_changes.delete_purchases, publish_to)
 
 
-def post_supplier_payments(spark: SparkSession, location: str) -> DataFrame:
+def post_supplier_payments(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Validate and record the feed's supplier payments; one row per request."""
-    return purchase_changes.post_supplier_payments(load_tables(spark, location),
-                                                   feed.read_feed(spark, location)).summary
+    return _published(spark, location, purchase_changes.post_supplier_payments, publish_to)
 
 
-def upsert_products(spark: SparkSession, location: str) -> DataFrame:
+def upsert_products(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Apply the feed's product requests; the catalogue afterwards."""
-    return master_changes.upsert_products(load_tables(spark, location), feed.read_feed(spark, location)).summary
+    return _published(spark, location, master_changes.upsert_products, publish_to)
 
 
-def add_distributors(spark: SparkSession, location: str) -> DataFrame:
+def add_distributors(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Apply the feed's new-distributor requests; one row per request."""
-    return master_changes.add_distributors(load_tables(spark, location), feed.read_feed(spark, location)).summary
+    return _published(spark, location, master_changes.add_distributors, publish_to)
 
 
-def add_manual_stock(spark: SparkSession, location: str) -> DataFrame:
+def add_manual_stock(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Apply the feed's stock receipts without a bill; one row per changed batch."""
-    return master_changes.add_manual_stock(load_tables(spark, location), feed.read_feed(spark, location)).summary
+    return _published(spark, location, master_changes.add_manual_stock, publish_to)
 
 
-def adjust_batches(spark: SparkSession, location: str) -> DataFrame:
+def adjust_batches(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Apply the feed's batch corrections; one row per request."""
-    return master_changes.adjust_batches(load_tables(spark, location), feed.read_feed(spark, location)).summary
+    return _published(spark, location, master_changes.adjust_batches, publish_to)
 
 
-def apply_loyalty_commands(spark: SparkSession, location: str) -> DataFrame:
+def apply_loyalty_commands(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Apply the feed's card commands; one row per card afterwards."""
-    return loyalty_changes.apply_loyalty_commands(load_tables(spark, location),
-                                                  feed.read_feed(spark, location)).summary
+    return _published(spark, location, loyalty_changes.apply_loyalty_commands, publish_to)
 
 
 def allocate_first_expiry(spark: SparkSession, location: str) -> DataFrame:

@@ -14,11 +14,12 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 FoldFn = Callable[[tuple, Iterable[dict]], Iterable[dict]]
 
@@ -45,25 +46,24 @@ def keyed_fold(df: DataFrame, keys: list[str], order: list[str], fold: FoldFn,
     parts = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     arranged = df.repartition(int(parts), *keys).sortWithinPartitions(*keys, *order)
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    out_cols = [f.name for f in out_schema.fields]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = to_arrow_schema(out_schema)
+
         def rows() -> Iterator[dict]:
-            for batch in batches:
-                # Object columns keep NULL as None (not NaN) and ints as Python ints.
-                batch = batch.astype(object).where(batch.notna(), None)
-                yield from batch.to_dict("records")
+            for batch in batches:  # Python values: ids stay exact beside NULLs
+                yield from batch.to_pylist()
 
         buffered: list[dict] = []
         for key, group in _group_stream(rows(), keys):
             buffered.extend(fold(key, group))
             if len(buffered) >= 10_000:
-                yield pd.DataFrame(buffered, columns=out_cols, dtype=object)
+                yield pa.RecordBatch.from_pylist(buffered, schema=made)
                 buffered = []
         if buffered:
-            yield pd.DataFrame(buffered, columns=out_cols, dtype=object)
+            yield pa.RecordBatch.from_pylist(buffered, schema=made)
 
-    return arranged.mapInPandas(run, out_schema)
+    return arranged.mapInArrow(run, out_schema)
 
 
 def _group_stream(rows: Iterator[dict], keys: list[str]):

@@ -36,8 +36,9 @@ def refusals(verdicts: DataFrame, kind: str) -> DataFrame:
             .select("seq", F.lit(kind).alias("kind"), "reason"))
 
 
-# Room for a request's child rows in the ids of rows derived from it.
-CHILD_ID_SPAN = 100_000
+# Room for a request's child rows in the ids of rows derived from it: more than
+# a request body, a string of 2 GB at most, can hold.
+CHILD_ID_SPAN = 1 << 27
 
 
 def new_ids(df: DataFrame, existing: DataFrame, order_col: str = "seq", tie_col: str | None = None,

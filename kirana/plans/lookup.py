@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kirana.functions.text import contains_pattern
 from kirana.sources.tables import ShopTables
 
 
@@ -20,7 +21,7 @@ def _search(rows: DataFrame, terms: DataFrame, fields: list[str], key: str, k: i
     non-equi join broadcasts it and streams the catalogue once.
     """
     k = k if 1 <= k <= 20 else 8
-    pattern = F.concat(F.lit("%"), F.col("term"), F.lit("%"))
+    pattern = F.concat(F.lit("%"), F.replace(F.col("term"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
     cond = None
     for f in fields:
         hit = F.coalesce(F.ilike(F.col(f), pattern), F.lit(False))
@@ -48,7 +49,7 @@ def item_catalog(t: ShopTables, q: str | None = None, limit: int | None = None)
     """The product catalogue by name; missing HSN and category read as ''."""
     rows = t.products
     if q:
-        pattern = f"%{q}%"
+        pattern = contains_pattern(q)
         rows = rows.where(F.col("name").ilike(pattern) | F.col("code").ilike(pattern)
                           | F.coalesce(F.col("hsn").ilike(pattern), F.lit(False)))
     out = (rows.select("id", "name", "code", F.coalesce("hsn", F.lit("")).alias("hsn"),

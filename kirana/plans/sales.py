@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.dates import in_period, period_rows, shop_week
-from kirana.functions.text import strip_ws
+from kirana.functions.text import contains_pattern, strip_ws
 from kirana.plans.common import (attach_scalar, mean_2dp, money_sum, period_labels, qty_sum,
                                  sale_lines_in_period, trimmed_name_groups)
 from kirana.sources.tables import ShopTables
@@ -198,7 +198,7 @@ def sales_register(t: ShopTables, start: dt.date | None = None, end: dt.date | N
              .agg(F.array_join(F.array_sort(F.collect_set("pay_type")), "+").alias("tenders")))
     heads = t.invoices.where(in_period("invoice_date", start, end))
     if party:
-        pattern = f"%{party}%"
+        pattern = contains_pattern(party)
         heads = heads.where(F.col("customer_name").ilike(pattern) | F.col("phone").ilike(pattern)
                             | F.col("invoice_no").ilike(pattern))
     if pay_type:

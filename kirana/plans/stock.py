@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kirana.functions.text import contains_pattern
 from kirana.operators.allocation import allocate_first_expiry
 from kirana.sources.tables import ShopTables
 
@@ -39,7 +40,7 @@ def stock_listing(t: ShopTables, as_of: dt.date, item_id: int | None = None, q:
     bills = t.purchase_bills.select(F.col("id").alias("purchase_bill_id"), "bill_no")
     out = batches.join(products, "item_id", "inner").join(bills, "purchase_bill_id", "left")
     if q:
-        pattern = f"%{q}%"
+        pattern = contains_pattern(q)
         out = out.where(F.col("name").ilike(pattern) | F.col("code").ilike(pattern))
     price = F.when(F.coalesce(F.col("sale_price") > 0, F.lit(False)), F.col("sale_price")).otherwise(F.col("_p_price"))
     rate = F.when(F.coalesce(F.col("tax_pct") > 0, F.lit(False)), F.col("tax_pct")).otherwise(F.col("_p_tax"))

@@ -84,13 +84,18 @@ def read_feed(spark: SparkSession, location: str) -> DataFrame:
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True when the text is a well-formed JSON object (truncated text is not).
+    """True when the text is one well-formed JSON object and nothing else; its keys may repeat.
 
-    A JSON value is an object exactly when its text starts with '{', so the
-    parse only has to succeed; no schema of the value is built.
+    The text is counted as an element of an array: it must be the only one there,
+    and an element added after it must be the second. Cut-off text, trailing text
+    and several values fail one of the two. The parser also takes single quotes,
+    which JSON does not allow outside strings.
     """
     text = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull(), F.lit(False))
+    unquoted = F.regexp_replace(text, r'"([^"\\]|\\.)*+"', "")
+    return F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & ~unquoted.contains("'")
+                      & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+                      & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2), F.lit(False))
 
 
 def distinct_requests(feed: DataFrame) -> DataFrame:
