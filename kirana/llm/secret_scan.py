@@ -68,12 +68,16 @@ def secret_spans(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[in
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= LEAST_ACCESS_KEY]
     found += [(m.start(), 2, m.end()) for m in LONG_HEX.finditer(text)]
     known = sorted(found)
+    passed = reach = 0  # known secrets that start before the candidate's end, and how far they reach
     for m in CANDIDATE.finditer(text):
         string = m[0]
+        while passed < len(known) and known[passed][0] < m.end():
+            reach = max(reach, known[passed][2])
+            passed += 1
+        if reach > m.start():
+            continue
         if string.islower() and string.isalpha():
             continue  # a long word
-        if any(s < m.end() and e > m.start() for s, _, e in known):
-            continue
         low = string.lower()
         if any(phrase in low for phrase in allowed):
             continue
