@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.plans import (audit, dashboard, documents, feed_apply, intake, loyalty, loyalty_changes, lookup, master_changes,
-                          profit, purchase_changes, purchases, sale_changes, sales, stock, tax)
+from kirana.plans import (accounts, audit, dashboard, documents, feed_apply, intake, loyalty, loyalty_changes, lookup, master_changes,
+                          product_checks, profit, purchase_changes, purchases, sale_changes, sales, stock, tax)
 from kirana.plans.changes import ChangeResult
 from kirana.session import scratch_location
 from kirana.sources import feed, requests, sinks
@@ -593,3 +593,49 @@ def purchase_documents(spark: SparkSession, location: str) -> DataFrame:
 def purchase_total_check(spark: SparkSession, location: str) -> DataFrame:
     """Purchase bills whose stored totals disagree with their lines."""
     return documents.purchase_total_check(load_tables(spark, location))
+
+
+# --- searches, accounts and checks --------------------------------------------
+
+# The standing searches that the register and stock screens are checked with.
+SALE_SEARCHES = [{"start": dt.date(2026, 10, 1), "end": dt.date(2026, 12, 31), "status": "Unpaid"}, {"pay_type": "Cash"},
+                 {"party": "SHA", "status": "Partial"}, {"party": "9%5", "pay_type": "UPI", "status": "paid"}]
+PURCHASE_SEARCHES = [{"start": dt.date(2026, 10, 1), "end": dt.date(2026, 12, 31)}, {"q": "TRAD", "status": "Partial"},
+                     {"q": "_/0%1", "status": "Paid"}, {"start": dt.date(2026, 1, 1), "q": "27", "status": "Unpaid"}]
+STOCK_SEARCHES = [{"item_id": 1}, {"q": "rice"}, {"q": "dal%5", "include_zero": True},
+                  {"item_id": 2, "q": "DAL", "include_zero": True}]
+
+
+def search_sales(spark: SparkSession, location: str, searches: list[dict] | None = None) -> DataFrame:
+    """Answer a batch of searches of the sales register."""
+    return sales.search_sales(load_tables(spark, location), searches or SALE_SEARCHES)
+
+
+def search_purchases(spark: SparkSession, location: str, searches: list[dict] | None = None) -> DataFrame:
+    """Answer a batch of searches of the purchase register."""
+    return purchases.search_purchases(load_tables(spark, location), searches or PURCHASE_SEARCHES)
+
+
+def search_stock(spark: SparkSession, location: str, as_of: dt.date = AS_OF, searches: list[dict] | None = None) -> DataFrame:
+    """Answer a batch of searches of the stock listing."""
+    return stock.search_stock(load_tables(spark, location), as_of, searches or STOCK_SEARCHES)
+
+
+def supplier_statement(spark: SparkSession, location: str) -> DataFrame:
+    """Every distributor's bills and payments with the balance after each."""
+    return accounts.supplier_statement(load_tables(spark, location))
+
+
+def customer_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """One account for each customer's phone number."""
+    return accounts.customer_accounts(load_tables(spark, location))
+
+
+def stock_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Units received, sold and in stock of every product, and the difference."""
+    return product_checks.stock_reconciliation(load_tables(spark, location))
+
+
+def items_bought_together(spark: SparkSession, location: str, least_bills: int = 5) -> DataFrame:
+    """Pairs of products that customers buy on the same bill."""
+    return product_checks.items_bought_together(load_tables(spark, location), least_bills)

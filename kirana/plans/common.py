@@ -32,6 +32,11 @@ def purchase_lines_in_period(t: ShopTables, start: dt.date | None, end: dt.date
     return t.purchase_lines.join(heads, "purchase_id", "inner")
 
 
+def searches_met(conditions: list[Column]) -> Column:
+    """One row for each condition that holds, with its number from 1, so many searches read their rows once."""
+    return F.explode(F.array_compact(F.array(*[F.when(met, F.lit(n)) for n, met in enumerate(conditions, 1)])))
+
+
 def money_sum(c: Column | str, alias: str, dtype: str = "decimal(18,2)") -> Column:
     """Sum of a money column, 0 when there is nothing to add."""
     col = F.col(c) if isinstance(c, str) else c

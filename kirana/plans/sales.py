@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kirana.functions.dates import in_period, period_rows, shop_week
 from kirana.functions.text import contains_pattern, strip_ws
 from kirana.plans.common import (attach_scalar, mean_2dp, money_sum, period_labels, qty_sum,
-                                 sale_lines_in_period, trimmed_name_groups)
+                                 sale_lines_in_period, searches_met, trimmed_name_groups)
 from kirana.sources.tables import ShopTables
 
 TOTAL = "rounded_final_total"
@@ -82,8 +82,9 @@ def sales_monthly(t: ShopTables, start: dt.date | None = None, end: dt.date | No
     Lines are summed per invoice before meeting their header, so a header
     total is counted once however many lines it has.
     """
-    units = t.invoice_lines.groupBy("invoice_id").agg(F.sum("qty").alias("units"))
     heads = _invoices(t, start, end).select(F.col("id").alias("invoice_id"), "invoice_date", TOTAL)
+    units = (t.invoice_lines.join(heads.select("invoice_id"), "invoice_id", "left_semi")
+             .groupBy("invoice_id").agg(F.sum("qty").alias("units")))
     return (heads.join(units, "invoice_id", "left")
             .groupBy(F.date_format("invoice_date", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("bills"), money_sum(TOTAL, "total"), qty_sum("units", "units"))
@@ -186,35 +187,51 @@ def sale_status(total: Column, balance: Column) -> Column:
             .otherwise(F.lit("Unpaid")))
 
 
-def sales_register(t: ShopTables, start: dt.date | None = None, end: dt.date | None = None,
-                   party: str | None = None, pay_type: str | None = None, status: str | None = None,
-                   limit: int | None = None) -> DataFrame:
-    """Every sale, newest first, with status and its distinct tender modes joined by '+'.
+STATUSES = ("Paid", "Partial", "Unpaid")
+_REGISTER = ["id", "invoice_no", "invoice_date", "customer_name", "phone", "total", "received", "balance", "status", "tenders"]
 
-    A sale without tenders shows 'Cash'. Optional filters: dates, text in
-    name, phone or number, a tender mode used, and status.
-    """
+
+def _sales_with_tenders(t: ShopTables) -> DataFrame:
     modes = (t.invoice_tenders.groupBy("invoice_id")
-             .agg(F.array_join(F.array_sort(F.collect_set("pay_type")), "+").alias("tenders")))
-    heads = t.invoices.where(in_period("invoice_date", start, end))
+             .agg(F.array_join(F.array_sort(F.collect_set("pay_type")), "+").alias("tenders"),
+                  F.collect_set(F.lower(F.rtrim("pay_type"))).alias("_modes")))
+    return (t.invoices.join(modes, t.invoices.id == modes.invoice_id, "left")
+            .withColumn("total", F.col(TOTAL)).withColumn("status", sale_status(F.col(TOTAL), F.col("balance")))
+            .withColumn("tenders", F.coalesce("tenders", F.lit("Cash"))))
+
+
+def _sale_matches(start: dt.date | None = None, end: dt.date | None = None, party: str | None = None,
+                  pay_type: str | None = None, status: str | None = None) -> Column:
+    """Whether a sale passes every filter that is set; a status that no sale can have filters nothing."""
+    met = in_period("invoice_date", start, end)
     if party:
         pattern = contains_pattern(party)
-        heads = heads.where(F.col("customer_name").ilike(pattern) | F.col("phone").ilike(pattern)
-                            | F.col("invoice_no").ilike(pattern))
+        met = met & (F.col("customer_name").ilike(pattern) | F.col("phone").ilike(pattern)
+                     | F.col("invoice_no").ilike(pattern))
     if pay_type:
-        used = t.invoice_tenders.where(F.col("pay_type") == pay_type).select("invoice_id")
-        heads = heads.join(used, heads.id == used.invoice_id, "left_semi")
-    out = (heads.join(modes, heads.id == modes.invoice_id, "left")
-           .select("id", "invoice_no", "invoice_date", "customer_name", "phone",
-                   F.col(TOTAL).alias("total"), "received", "balance",
-                   sale_status(F.col(TOTAL), F.col("balance")).alias("status"),
-                   F.coalesce("tenders", F.lit("Cash")).alias("tenders")))
-    if status:
-        out = out.where(F.col("status") == status)
-    out = out.orderBy(F.col("invoice_date").desc(), F.col("id").desc())
+        met = met & F.array_contains("_modes", pay_type.rstrip(" ").lower())
+    if status in STATUSES:
+        met = met & (F.col("status") == status)
+    return met
+
+
+def sales_register(t: ShopTables, limit: int | None = None, **filters) -> DataFrame:
+    """Every sale, newest first, with status and its distinct tender modes joined by '+'.
+
+    A sale without tenders shows 'Cash'. Optional filters: ``start``, ``end``,
+    ``party`` (text in name, phone or number), ``pay_type`` (a tender mode used) and ``status``.
+    """
+    out = (_sales_with_tenders(t).where(_sale_matches(**filters)).select(*_REGISTER)
+           .orderBy(F.col("invoice_date").desc(), F.col("id").desc()))
     return out.limit(limit) if limit else out
 
 
+def search_sales(t: ShopTables, searches: list[dict]) -> DataFrame:
+    """The register's rows for each of several searches, numbered from 1; each is a dict of the register's filters."""
+    return (_sales_with_tenders(t).select(searches_met([_sale_matches(**s) for s in searches]).alias("search"), *_REGISTER)
+            .orderBy("search", F.col("invoice_date").desc(), F.col("id").desc()))
+
+
 def receivables(t: ShopTables, k: int = 30) -> DataFrame:
     """Customers who owe money, oldest debt first; all_due covers every customer."""
     owing = t.invoices.where(F.col("balance") > F.lit(0.01).cast("decimal(3,2)")) \
@@ -346,3 +363,16 @@ g AS (SELECT customer_name, count(*)::BIGINT AS bills, sum(balance)::DECIMAL(18,
 SELECT g.*, (SELECT sum(balance) FROM o)::DECIMAL(18,2) AS all_due FROM g
 ORDER BY oldest_date, balance DESC, customer_name LIMIT 30
 """
+
+# The standing searches: last quarter's unpaid sales, cash sales, a name's part-paid sales, a number paid by UPI.
+SEARCH_SALES_SQL = f"""
+WITH r AS ({SALES_REGISTER_SQL}),
+m AS (SELECT DISTINCT invoice_id, lower(rtrim(pay_type)) AS mode FROM invoice_tenders),
+s AS (SELECT 1 AS search, * FROM r WHERE invoice_date BETWEEN DATE '2026-10-01' AND DATE '2026-12-31' AND status = 'Unpaid'
+      UNION ALL SELECT 2, * FROM r WHERE id IN (SELECT invoice_id FROM m WHERE mode = 'cash')
+      UNION ALL SELECT 3, * FROM r WHERE status = 'Partial'
+                   AND (customer_name ILIKE '%SHA%' OR phone ILIKE '%SHA%' OR invoice_no ILIKE '%SHA%')
+      UNION ALL SELECT 4, * FROM r WHERE id IN (SELECT invoice_id FROM m WHERE mode = 'upi')
+                   AND (customer_name ILIKE '%9%5%' OR phone ILIKE '%9%5%' OR invoice_no ILIKE '%9%5%'))
+SELECT * FROM s
+"""

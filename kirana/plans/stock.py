@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.text import contains_pattern
 from kirana.operators.allocation import allocate_first_expiry
+from kirana.plans.common import searches_met
 from kirana.sources.tables import ShopTables
 
 
@@ -23,34 +24,51 @@ def _batches_with_product(t: ShopTables) -> DataFrame:
             .join(products, "item_id", "inner"))
 
 
-def stock_listing(t: ShopTables, as_of: dt.date, item_id: int | None = None, q: str | None = None,
-                  include_zero: bool = False, limit: int | None = None) -> DataFrame:
-    """Batches in stock with item, source bill and effective selling price and tax.
-
-    A batch's own sale price and tax apply when above 0, otherwise the
-    product's. Batches expiring before ``as_of`` are flagged.
-    """
+def _listed_batches(t: ShopTables, as_of: dt.date) -> DataFrame:
     products = t.products.select(F.col("id").alias("item_id"), "name", "code",
                                  F.col("sale_price").alias("_p_price"), F.col("tax_pct").alias("_p_tax"))
-    batches = t.stock_batches.withColumnRenamed("id", "batch_id")
-    if not include_zero:
-        batches = batches.where(F.col("current_qty") > 0)
-    if item_id is not None:
-        batches = batches.where(F.col("item_id") == item_id)
     bills = t.purchase_bills.select(F.col("id").alias("purchase_bill_id"), "bill_no")
-    out = batches.join(products, "item_id", "inner").join(bills, "purchase_bill_id", "left")
-    if q:
-        pattern = contains_pattern(q)
-        out = out.where(F.col("name").ilike(pattern) | F.col("code").ilike(pattern))
     price = F.when(F.coalesce(F.col("sale_price") > 0, F.lit(False)), F.col("sale_price")).otherwise(F.col("_p_price"))
     rate = F.when(F.coalesce(F.col("tax_pct") > 0, F.lit(False)), F.col("tax_pct")).otherwise(F.col("_p_tax"))
-    out = (out.select("batch_id", "item_id", "name", "code", "batch_no", "exp_date", "current_qty",
-                      price.alias("sale_price"), rate.alias("tax_pct"), _expired(as_of).alias("expired"),
-                      "bill_no", "updated_by")
-           .orderBy(F.col("current_qty").desc(), F.col("exp_date").asc_nulls_first(), "name", "batch_id"))
+    return (t.stock_batches.withColumnRenamed("id", "batch_id").join(products, "item_id", "inner")
+            .join(bills, "purchase_bill_id", "left")
+            .select("batch_id", "item_id", "name", "code", "batch_no", "exp_date", "current_qty",
+                    price.alias("sale_price"), rate.alias("tax_pct"), _expired(as_of).alias("expired"),
+                    "bill_no", "updated_by"))
+
+
+def _batch_matches(item_id: int | None = None, q: str | None = None, include_zero: bool = False) -> Column:
+    """Whether a listed batch passes every filter that is set."""
+    met = F.lit(True) if include_zero else F.col("current_qty") > 0
+    if item_id is not None:
+        met = met & (F.col("item_id") == item_id)
+    if q:
+        pattern = contains_pattern(q)
+        met = met & (F.col("name").ilike(pattern) | F.col("code").ilike(pattern))
+    return met
+
+
+def _by_quantity() -> list[Column]:
+    return [F.desc("current_qty"), F.asc_nulls_first("exp_date"), F.col("name"), F.col("batch_id")]
+
+
+def stock_listing(t: ShopTables, as_of: dt.date, limit: int | None = None, **filters) -> DataFrame:
+    """Batches in stock with item, source bill and effective selling price and tax.
+
+    A batch's own sale price and tax apply when above 0, otherwise the
+    product's. Batches expiring before ``as_of`` are flagged. Optional filters: ``item_id``,
+    ``q`` (text in the product's name or code) and ``include_zero`` (sold-out batches too).
+    """
+    out = _listed_batches(t, as_of).where(_batch_matches(**filters)).orderBy(*_by_quantity())
     return out.limit(limit) if limit else out
 
 
+def search_stock(t: ShopTables, as_of: dt.date, searches: list[dict]) -> DataFrame:
+    """The listing's rows for each of several searches, numbered from 1; each is a dict of the listing's filters."""
+    return (_listed_batches(t, as_of).select(searches_met([_batch_matches(**s) for s in searches]).alias("search"), "*")
+            .orderBy(F.col("search"), *_by_quantity()))
+
+
 def stock_valuation(t: ShopTables, as_of: dt.date) -> DataFrame:
     """Stock value at cost and at MRP, the expired part of each, and total units (one row)."""
     b = t.stock_batches
@@ -133,7 +151,8 @@ def item_sales_history(t: ShopTables, item_ids: list[int] | None = None, k: int
 
     The three matches are separate equi-joins (an OR condition would turn
     into a nested loop); a line matching a product at several tiers keeps
-    its lowest tier.
+    its lowest tier. Each match keeps its own latest k first: a line among a
+    product's latest k is also among the latest k of its lowest tier.
     """
     products = t.products.select(F.col("id").alias("product_id"), "code", "name")
     if item_ids is not None:
@@ -143,9 +162,12 @@ def item_sales_history(t: ShopTables, item_ids: list[int] | None = None, k: int
                                    "item_name", "qty", "price", "amount").join(heads, "invoice_id", "inner")
     detail = ["invoice_id", "invoice_date", "qty", "price", "amount"]
 
+    newest = Window.partitionBy("product_id").orderBy(F.col("invoice_date").desc(), F.col("invoice_id").desc(),
+                                                      F.col("line_id").desc())
+
     def tier(cond, n):
-        return lines.join(products, cond, "inner").select("product_id", "line_id", F.lit(n).alias("tier"),
-                                                          *detail)
+        return (lines.join(products, cond, "inner").withColumn("_nth", F.dense_rank().over(newest)).where(F.col("_nth") <= k)
+                .select("product_id", "line_id", F.lit(n).alias("tier"), *detail))
 
     matches = (tier(lines.item_id == products.product_id, 1)
                .unionByName(tier(lines.item_code == products.code, 2))
@@ -246,3 +268,12 @@ r AS (SELECT t.product_id, row_number() OVER (PARTITION BY t.product_id ORDER BY
 SELECT * FROM r WHERE rank <= 200
 """
 
+# The standing searches: a product, a word, a pattern with sold-out batches, a word within a product.
+SEARCH_STOCK_SQL = f"""
+WITH r AS ({STOCK_LISTING_SQL.replace("WHERE s.current_qty > 0", "")}),
+s AS (SELECT 1 AS search, * FROM r WHERE item_id = 1 AND current_qty > 0
+      UNION ALL SELECT 2, * FROM r WHERE (name ILIKE '%rice%' OR code ILIKE '%rice%') AND current_qty > 0
+      UNION ALL SELECT 3, * FROM r WHERE name ILIKE '%dal%5%' OR code ILIKE '%dal%5%'
+      UNION ALL SELECT 4, * FROM r WHERE item_id = 2 AND (name ILIKE '%DAL%' OR code ILIKE '%DAL%'))
+SELECT * FROM s
+"""
