@@ -216,7 +216,7 @@ def test_purchase_edit_keeps_units_sold(spark):
                               "qty": 10, "free_qty": 0}],
              stock_batches=[{"id": 1, "item_id": 5, "purchase_bill_id": 1, "batch_no": "X1", "initial_qty": 10,
                              "current_qty": 4}])
-    body = {"purchaseId": 1, "distributorId": 4, "billNo": "B-1", "billDate": DAY, "billType": "GST",
+    body = {"purchaseId": 1, "distributorId": 4, "billNo": "B-1", "billDate": DAY, "billType": "GST", "updatedBy": 2,
             "rows": [{"itemName": "Item", "code": "C1", "batchNo": "X1", "qty": 8, "freeQty": 1,
                       "purchasePrice": 10}]}
     result = purchase_changes.amend_purchases(t, feed(spark, [(1, "purchase_edit", json.dumps(body))]))
@@ -224,6 +224,35 @@ def test_purchase_edit_keeps_units_sold(spark):
     assert [(r["initial_qty"], r["current_qty"]) for r in b] == [(D("9.000"), D("3.000"))]
 
 
+def test_purchase_edits_that_share_a_batch(spark):
+    def line(qty, price):
+        return {"itemName": "Item", "code": "C1", "batchNo": "X1", "qty": qty, "purchasePrice": price}
+
+    def edit(bill, *lines, **more):
+        return json.dumps({"purchaseId": bill, "distributorId": 4, "billNo": f"B-{bill}", "billDate": DAY,
+                           "billType": "GST", "updatedBy": 2, "rows": lines} | more)
+
+    t = shop(spark, products=[{"id": 5, "code": "C1", "name": "Item"}],
+             distributors=[{"id": 4, "name": "New name", "gstin": "27G"}],
+             purchase_bills=[{"id": b, "distributor_id": 4, "distributor_name": "Old", "bill_no": f"B-{b}"} for b in (1, 2, 3)],
+             stock_batches=[{"id": 7, "item_id": 5, "purchase_bill_id": 3, "batch_no": "X1", "exp_date": "2027-05-01",
+                             "tax_pct": 5, "gst_flag": 0, "initial_qty": 10, "current_qty": 4}])
+    # Two bills and a repeated line on one stored batch of a third bill: the last line's quantity and price, all else stays.
+    result = purchase_changes.amend_purchases(t, feed(spark, [
+        (1, "purchase_edit", edit(1, line(8, 10), line(3, 11))), (2, "purchase_edit", edit(2, line(6, 12)))]))
+    batch, = rows(result.tables["stock_batches"])
+    assert (batch["id"], batch["purchase_bill_id"], batch["tax_pct"], batch["gst_flag"]) == (7, 3, D("5.00"), 0)
+    assert (batch["initial_qty"], batch["current_qty"], batch["purchase_price"]) == (D("6.000"), D("6.000"), D("12.00"))
+    assert {(b["id"], b["distributor_name"]) for b in rows(result.tables["purchase_bills"])} == {
+        (1, "New name"), (2, "New name"), (3, "Old")}
+    # The owner's edit keeps what it had sold; an edit that names no user is refused.
+    result = purchase_changes.amend_purchases(t, feed(spark, [
+        (1, "purchase_edit", edit(3, line(9, 10))), (2, "purchase_edit", edit(1, line(8, 10), updatedBy=0))]))
+    batch, = rows(result.tables["stock_batches"])
+    assert (batch["purchase_bill_id"], batch["initial_qty"], batch["current_qty"]) == (3, D("9.000"), D("3.000"))
+    assert [(r["seq"], r["reason"]) for r in rows(result.refused)] == [(2, "user_required")]
+
+
 def test_loyalty_command_sequence(spark):
     # A made-up phone number for the test.
     cmds = [(1, "card_issue", {"phone": "9000000001", "customerName": "Ravi", "preFilledStamps": 4}),
