@@ -64,8 +64,8 @@ BODY_SCHEMAS: dict[str, T.StructType] = {
     "stock_receipt": _body(("itemId", "batchNo", "expDate", "qty", "mrp", "purchasePrice", "salePrice",
                             "taxPct", "gstFlag", "userId")),
     "batch_edit": _body(("inventoryId", "batch_no", "exp_date", "current_qty", "updatedBy")),
-    "card_issue": _body(("phone", "customerName", "preFilledStamps")),
-    "card_stamp": _body(("cardId", "invoiceId", "invoiceNo", "invoiceAmount")),
+    "card_issue": _body(("phone", "customerName", "preFilledStamps", "createdBy")),
+    "card_stamp": _body(("cardId", "invoiceId", "invoiceNo", "invoiceAmount", "stampedBy")),
     "card_unstamp": _body(("cardId", "fromStampNo")),
     "card_redeem": _body(("cardId", "invoiceId", "invoiceNo")),
     "card_delete": _body(("cardId",)),

@@ -272,6 +272,25 @@ def test_loyalty_command_sequence(spark):
                      {"phone": "9000000001", "card_number": 2, "status": "active", "stamps": 4}]
 
 
+def test_stored_stamps_name_their_bills(spark):
+    # Made-up phone numbers for the test.
+    t = shop(spark, loyalty_cards=[{"id": 50, "phone": "9000000001", "card_number": 1, "status": "active"},
+                                   {"id": 51, "phone": "9000000003", "card_number": 1, "status": "active"}],
+             card_stamps=[{"id": i, "card_id": 50, "stamp_no": i, "invoice_id": 100 + i} for i in (1, 2)]
+             + [{"id": 3, "card_id": 51, "stamp_no": 1, "invoice_id": 103}])
+    result = loyalty_changes.apply_loyalty_commands(t, feed(spark, [(s, k, json.dumps(b)) for s, k, b in [
+        (1, "card_unstamp", {"cardId": 50}),
+        (2, "card_stamp", {"cardId": 50, "invoiceId": 7, "invoiceNo": "N7", "invoiceAmount": 900}),
+        (3, "card_issue", {"phone": "9000000002", "customerName": "Asha", "preFilledStamps": 1})]]))
+    stamps = {(r["card_id"], r["stamp_no"]): r for r in rows(result.tables["card_stamps"])}
+    assert {k: r["invoice_id"] for k, r in stamps.items()} == {(50, 1): 101, (50, 2): 7, (51, 1): 103, (54, 1): None}
+    assert (stamps[50, 2]["invoice_no"], stamps[50, 2]["invoice_amount"]) == ("N7", D("900.00"))
+    assert len({r["id"] for r in stamps.values()} - {None}) == 4 and all(
+        stamps[k]["created_at"] for k in [(50, 2), (54, 1)])
+    card, = [r for r in rows(result.tables["loyalty_cards"]) if r["phone"] == "9000000002"]
+    assert card["id"] == 54 and card["created_at"] is not None
+
+
 def test_card_book_rules():
     from kirana.operators.cards import CardBook
 
