@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI arithmetic, adaptive execution with skew
 # handling, and timestamps read as shop-local wall clock without conversion.
@@ -61,3 +61,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder, for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def computed_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh scratch folder and read back, for a result that several tables derive from.
+
+    What reads it then neither repeats the work nor depends on the executors that did it.
+    """
+    path = scratch_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
