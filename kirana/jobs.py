@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.plans import (accounts, audit, dashboard, documents, feed_apply, intake, loyalty, loyalty_changes, lookup, master_changes,
-                          product_checks, profit, purchase_changes, purchases, sale_changes, sales, stock, tax)
+                          product_checks, profit, purchase_changes, purchases, reorder, sale_changes, sales, stock, table_audit, tax)
 from kirana.plans.changes import ChangeResult
 from kirana.session import scratch_location
 from kirana.sources import feed, requests, sinks
@@ -639,3 +639,35 @@ def stock_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 def items_bought_together(spark: SparkSession, location: str, least_bills: int = 5) -> DataFrame:
     """Pairs of products that customers buy on the same bill."""
     return product_checks.items_bought_together(load_tables(spark, location), least_bills)
+
+
+def reorder_plan(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Selling products with the days that their stock lasts and their last purchase."""
+    return reorder.reorder_plan(load_tables(spark, location), as_of)
+
+
+def audit_shop_tables(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Rows that break the rules of the stored tables, counted by rule; their ids are written under ``out``."""
+    root = out or scratch_location(spark, "audit_shop_tables")
+    return table_audit.audit_shop_tables(load_tables(spark, location), f"{root}/broken_rows")
+
+
+REPORT_PACK = (sales_top_items, sales_least_items, sales_hourly, sales_daily, sales_weekly, sales_monthly, sales_summary,
+               sales_by_tax_slab, purchase_summary, purchase_top_items, purchase_by_distributor, purchase_daily,
+               purchase_weekly, purchase_monthly, purchase_payment_modes, profit_summary, profit_by_item, profit_daily,
+               profit_monthly, gstr1_register, gstr2a_register, gstr3b_summary, hsn_sales_summary, hsn_purchase_summary)
+
+
+def write_report_pack(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Write the shop's reports as JSON, each in its folder under ``out``; returns the manifest of their row counts.
+
+    The manifest is written last, so a pack that has one is whole.
+    """
+    root = out or scratch_location(spark, "report_pack")
+    written = None
+    for report in REPORT_PACK:
+        path = sinks.write_report(report(spark, location), f"{root}/{report.__name__}")
+        rows = spark.read.text(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(report.__name__).alias("report"), "rows")
+        written = written.unionAll(rows) if written else rows
+    written.coalesce(1).write.json(f"{root}/manifest")
+    return spark.read.schema("report string, rows long").json(f"{root}/manifest")
