@@ -3,10 +3,13 @@
 Commands are de-duplicated by seq, routed to the phone of the card they
 name (issue commands carry their phone), and folded per phone in seq order
 through the same card rules as the batch job. The state per phone is its
-card book and the last seq applied; a command at or below it is a repeat
-and is ignored. A phone's stored cards seed its state the first time it
-appears. Each micro-batch emits, for every phone it touched, the verdict
-of each command and the phone's full card list.
+card book, the stored cards it began with and the commands applied since.
+A command that arrives after later ones of its phone makes the state start
+over and apply all of them in seq order, so how the feed is cut into files
+doesn't matter. Each micro-batch emits, for every phone it touched, the
+phone's full card list and the verdict of each command applied; a later
+verdict on a command replaces an earlier one. Commands that name no stored
+card, or issue one without a phone, are refused without any state.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ OUTPUT = T.StructType([
     T.StructField("accepted", T.BooleanType()), T.StructField("reason", T.StringType()),
     T.StructField("card_number", T.IntegerType()), T.StructField("status", T.StringType()),
     T.StructField("stamps", T.IntegerType())])
-_STATE = "book string, last_seq long"
+_STATE = "book string, baseline string, applied string"
 
 
 def card_baseline(t: ShopTables) -> DataFrame:
@@ -44,53 +47,62 @@ def card_baseline(t: ShopTables) -> DataFrame:
     return cards.groupBy("phone").agg(F.to_json(F.collect_list("c")).alias("baseline"))
 
 
+def _book(phone: str, baseline: str | None) -> CardBook:
+    book = CardBook(phone)
+    for c in json.loads(baseline or "[]"):
+        book.load(c["card_id"], c["card_number"], c["status"], c["stamps"])
+    return book
+
+
 def _step(key, pdfs, state):
-    phone = key[0]
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+    phone, _ = key
+    rows = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("seq")
     if state.exists:
-        book, last = CardBook.from_json(state.get[0]), int(state.get[1])
+        book_text, baseline, applied_text = state.get
+        book, applied = CardBook.from_json(book_text), json.loads(applied_text)
     else:
-        book, last = CardBook(phone), -1
-        base = rows["baseline"].dropna()
-        if len(base):
-            for c in json.loads(base.iloc[0]):
-                book.load(c["card_id"], c["card_number"], c["status"], c["stamps"])
+        given = rows["baseline"].dropna()
+        baseline, applied = (given.iloc[0] if len(given) else None), []
+        book = _book(phone, baseline)
+
+    def num(v):
+        return None if v is None or pd.isna(v) else int(v)
+
+    seen = {c[1] for c in applied}
+    new = sorted(([r.kind, int(r.seq), num(r.card_id), r.name, num(r.prefilled), num(r.from_no)]
+                  for r in rows.itertuples(index=False) if int(r.seq) not in seen), key=lambda c: c[1])
+    todo = new
+    if new and applied and new[0][1] < applied[-1][1]:
+        # An earlier command came late: go through all of them again, in order.
+        book, todo = _book(phone, baseline), sorted(applied + new, key=lambda c: c[1])
+        applied = []
+    empty = dict.fromkeys(f.name for f in OUTPUT.fields)
     out = []
-    for r in rows.itertuples(index=False):
-        seq = int(r.seq)
-        if seq <= last:
-            continue
-        last = seq
-
-        def num(v):
-            return None if v is None or pd.isna(v) else int(v)
-
-        reason = book.apply(r.kind, seq, num(r.card_id), r.name, num(r.prefilled), num(r.from_no))
-        out.append({"phone": phone, "row_type": "verdict", "seq": seq, "kind": r.kind,
-                    "accepted": reason is None, "reason": reason, "card_number": None, "status": None,
-                    "stamps": None})
-    cards = book.rows()
-    for c in cards:
-        out.append({"phone": phone, "row_type": "card", "seq": None, "kind": None, "accepted": None,
-                    "reason": None, "card_number": c["card_number"], "status": c["status"], "stamps": c["stamps"]})
-    if not cards:
-        out.append({"phone": phone, "row_type": "no_cards", "seq": None, "kind": None, "accepted": None,
-                    "reason": None, "card_number": None, "status": None, "stamps": None})
-    state.update((book.to_json(), last))
+    for command in todo:
+        reason = book.apply(*command)
+        out.append(empty | {"phone": phone, "row_type": "verdict", "seq": command[1], "kind": command[0],
+                            "accepted": reason is None, "reason": reason})
+    if phone:
+        cards = [{"row_type": "card", **{k: c[k] for k in ("card_number", "status", "stamps")}} for c in book.rows()]
+        out += [empty | {"phone": phone} | c for c in cards or [{"row_type": "no_cards"}]]
+        state.update((book.to_json(), baseline, json.dumps(applied + todo)))
     yield pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields], dtype=object)
 
 
 def loyalty_stream(t: ShopTables, feed_stream: DataFrame) -> DataFrame:
     """The keyed card state per phone over a stream of raw feed rows."""
     ship_with_tasks()
-    # Repeats of a seq are skipped by the state (seq at or below the last applied).
+    # Repeats of a seq are skipped by the state.
     commands = card_commands(feed_stream, deduplicated=True)
     owners = t.loyalty_cards.select(F.col("id").alias("card_id"), F.col("phone").alias("_owner"))
     routed = (commands.join(owners, "card_id", "left")
-              .withColumn("phone", F.when(F.col("kind") == "card_issue", F.col("phone")).otherwise(F.col("_owner")))
-              .drop("_owner").where(F.col("phone").isNotNull() & (F.col("phone") != ""))
-              .join(card_baseline(t), "phone", "left"))
-    return routed.groupBy("phone").applyInPandasWithState(_step, OUTPUT, _STATE, "update",
+              .withColumn("phone", F.when(F.col("kind") == "card_issue", F.col("phone"))
+                          .otherwise(F.coalesce("_owner", F.lit(""))))
+              .drop("_owner")
+              .join(card_baseline(t), "phone", "left")
+              # Commands without a phone are judged one by one, not as one large group.
+              .withColumn("alone", F.when(F.col("phone") == "", F.col("seq")).otherwise(-1)))
+    return routed.groupBy("phone", "alone").applyInPandasWithState(_step, OUTPUT, _STATE, "update",
                                                           GroupStateTimeout.NoTimeout)
 
 
@@ -118,6 +130,7 @@ def read_loyalty_cards(spark: SparkSession, t: ShopTables, sink: str) -> DataFra
 
 
 def read_verdicts(spark: SparkSession, sink: str) -> DataFrame:
-    """Each command's verdict (seq, kind, accepted, reason)."""
+    """Each command's latest verdict (seq, kind, accepted, reason)."""
     return (spark.read.parquet(sink).where(F.col("row_type") == "verdict")
-            .select("seq", "kind", "accepted", "reason").dropDuplicates(["seq"]))
+            .groupBy("seq").agg(F.max_by(F.struct("kind", "accepted", "reason"), "epoch").alias("v"))
+            .select("seq", "v.*"))

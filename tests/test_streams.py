@@ -52,7 +52,8 @@ def test_stock_levels_stream_equals_batch(spark, sf001, scratch):
 def test_loyalty_stream_equals_batch(spark, sf001, scratch):
     t = load_tables(spark, sf001)
     feed = read_feed(spark, sf001)
-    second = _split(feed, f"{scratch}/src", "seq", 250)
+    # Every other command comes late.
+    second = _split(feed.withColumn("late", F.col("seq") % 2), f"{scratch}/src", "late", 1)
     for _ in range(2):
         stream = stream_folder(spark, f"{scratch}/src/*", FEED_SCHEMA, max_files=1)
         loyalty_cards.run_loyalty_stream(t, stream, f"{scratch}/sink", f"{scratch}/ck")
@@ -60,8 +61,10 @@ def test_loyalty_stream_equals_batch(spark, sf001, scratch):
             second()
             second = None
     got = loyalty_cards.read_loyalty_cards(spark, t, f"{scratch}/sink")
-    want = loyalty_changes.apply_loyalty_commands(t, feed).summary
-    assert _bag(got) == _bag(want)
+    want = loyalty_changes.apply_loyalty_commands(t, feed)
+    assert _bag(got) == _bag(want.summary)
+    refused = loyalty_cards.read_verdicts(spark, f"{scratch}/sink").where("NOT accepted").select("seq", "kind", "reason")
+    assert _bag(refused) == _bag(want.refused)
     one_open = (got.where(F.col("status") != "redeemed").groupBy("phone").count().where(F.col("count") > 1))
     assert one_open.count() == 0
 
