@@ -527,16 +527,18 @@ def dashboard_snapshot(spark: SparkSession, location: str, as_of: dt.date = AS_O
 def apply_shop_feed(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Apply the whole feed kind by kind and publish one new version of the tables.
 
-    Each step's changed tables are staged under the session's checkpoint
-    folder, and the result is published under ``publish_to`` (by default a
-    fresh folder there). Returns one row per request kind with requests,
-    accepted and refused counts and the published version.
+    All files of the version are written under ``publish_to`` (by default a fresh
+    scratch folder), and sign-ins are added to the log table there. Returns one
+    row per request kind with its accepted, refused and unreadable requests and
+    the published version.
     """
-    work = scratch_location(spark, "apply_shop_feed")
-    summary, changed, layout = feed_apply.apply_shop_feed(load_tables(spark, location),
-                                                          feed.read_feed(spark, location), f"{work}/stage")
-    version = sinks.publish_version(spark, changed, publish_to or f"{work}/published", sinks.current_paths(location),
-                                    layout=layout)
+    root = publish_to or scratch_location(spark, "apply_shop_feed")
+    version = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
+    requests_made = feed.read_feed(spark, location)
+    summary, changed, layout = feed_apply.apply_shop_feed(load_tables(spark, location), requests_made,
+                                                          f"{root}/versions/{version}")
+    audit.build_login_audit(requests_made).write.mode("append").parquet(f"{root}/login_audit")
+    sinks.publish_version(spark, changed, root, sinks.current_paths(location), version, layout)
     return summary.withColumn("version", F.lit(version))
 
 

@@ -4,7 +4,8 @@ Each request kind goes through its own job. The jobs run one after another
 on the tables the previous job produced, in an order that lets later kinds
 see earlier ones' effects: master data first, then purchases (which bring
 stock), manual stock and batch edits, sales, and loyalty last. Within a
-kind, requests apply in seq order. When a staging folder is given, each
+kind, requests apply in seq order. Edits and payments sent after the deletion
+of their document are refused, as the document was gone by then. When a staging folder is given, each
 step's changed tables are written there and read back, which cuts the
 lineage and lets a lost executor recompute from the last step instead of
 from the start.
@@ -17,9 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kirana.functions.money import whole_number
 from kirana.plans import loyalty_changes, master_changes, purchase_changes, sale_changes
 from kirana.plans.changes import ChangeResult
-from kirana.sources.feed import distinct_requests
+from kirana.sources.feed import distinct_requests, is_json_object
 from kirana.sources.tables import ShopTables, read_path
 
 StepFn = Callable[[ShopTables, DataFrame], ChangeResult]
@@ -42,12 +44,28 @@ STEPS: list[tuple[tuple[str, ...], StepFn]] = [
 ]
 
 
+def sent_after_deletion(distinct: DataFrame) -> DataFrame:
+    """Edits and payments (seq, reason) whose sale or purchase bill an earlier request deletes."""
+    def field(name: str):
+        return whole_number(F.get_json_object("body", f"$.{name}"))
+
+    kind = F.col("kind")
+    named = distinct.where(kind.isin("sale_edit", "sale_payment", "invoice_delete", "purchase_edit", "purchase_payment",
+                                     "purchase_delete") & is_json_object("body")).select(
+        "seq", kind.endswith("_delete").alias("deletes"), kind.startswith("purchase").alias("purchase"),
+        F.when(kind.endswith("_delete"), field("id")).when(kind.startswith("purchase"), field("purchaseId"))
+        .otherwise(F.coalesce(field("invoiceId"), field("id"))).alias("document"))
+    gone = named.where("deletes AND document > 0").groupBy("purchase", "document").agg(F.min("seq").alias("gone_at"))
+    return (named.where("NOT deletes").join(gone, ["purchase", "document"]).where("seq > gone_at")
+            .select("seq", F.lit("deleted_document").alias("reason")))
+
+
 def apply_shop_feed(t: ShopTables, feed: DataFrame, stage_location: str | None = None
                     ) -> tuple[DataFrame, dict[str, DataFrame], dict[str, list[str | None]]]:
     """Apply every request kind in turn; returns (summary, final tables, staged layout).
 
     The summary has one row per request kind: requests (distinct seqs),
-    refused and accepted. With a staging folder, a step that only adds rows
+    accepted, refused, and unreadable (not a JSON object). With a staging folder, a step that only adds rows
     to a table stages just those rows; the layout maps each changed table
     to the files that make it up (``None`` standing for the table as it was
     given), so publishing never rewrites a large table that only grew.
@@ -56,15 +74,21 @@ def apply_shop_feed(t: ShopTables, feed: DataFrame, stage_location: str | None =
     distinct = distinct_requests(feed)
     if stage_location:
         path = f"{stage_location.rstrip('/')}/distinct_feed"
-        distinct.write.mode("errorifexists").parquet(path)
+        distinct.write.mode("errorifexists").partitionBy("kind").parquet(path)
         distinct = t.spark.read.schema("seq long, received_at timestamp_ntz, kind string, body string, copies int") \
             .parquet(path)
+    late = sent_after_deletion(distinct)
+    if stage_location:
+        path = f"{stage_location.rstrip('/')}/sent_after_deletion"
+        late.write.mode("errorifexists").parquet(path)
+        late = t.spark.read.schema("seq long, reason string").parquet(path)
+    in_time = distinct.join(late, "seq", "left_anti")
     current = t
     changed: dict[str, DataFrame] = {}
     layout: dict[str, list[str | None]] = {}
-    refused_parts = []
+    refused_parts = [late]
     for step, (kinds, job) in enumerate(STEPS):
-        result = job(current, distinct)
+        result = job(current, in_time)
         tables = result.tables
         if stage_location:
             tables = {}
@@ -90,10 +114,10 @@ def apply_shop_feed(t: ShopTables, feed: DataFrame, stage_location: str | None =
     refused = refused_parts[0]
     for part in refused_parts[1:]:
         refused = refused.unionByName(part)
-    counts = (distinct.select("seq", "kind").join(refused.select("seq").distinct().withColumn("_r", F.lit(1)),
+    counts = (distinct.select("seq", "kind", (~is_json_object("body")).alias("_unread")).join(refused.select("seq").distinct().withColumn("_r", F.lit(1)),
                                                   "seq", "left")
-              .groupBy("kind").agg(F.count(F.lit(1)).alias("requests"),
+              .groupBy("kind").agg(F.count(F.lit(1)).alias("requests"), F.count_if("_unread").alias("unreadable"),
                                    F.count("_r").alias("refused"))
-              .withColumn("accepted", F.col("requests") - F.col("refused"))
+              .withColumn("accepted", F.col("requests") - F.col("refused") - F.col("unreadable"))
               .orderBy("kind"))
     return counts, changed, layout

@@ -7,8 +7,9 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from kirana import jobs
 from kirana.plans import feed_apply, intake, master_changes
-from kirana.sources.feed import distinct_requests, read_feed, write_request_tables
+from kirana.sources.feed import distinct_requests, quarantined, read_feed, write_request_tables
 from kirana.sources.requests import parse_purchase_requests
 from kirana.sources.sinks import current_paths, open_version, publish_version
 from kirana.sources.tables import load_tables
@@ -86,7 +87,8 @@ def test_whole_feed_counts_and_stock_never_negative(spark, data_root, scratch):
     counts = {r["kind"]: r for r in rows(summary)}
     per_kind = {r["kind"]: r["count"] for r in rows(distinct_requests(raw).groupBy("kind").count())}
     assert {k: v["requests"] for k, v in counts.items()} == per_kind
-    assert all(v["accepted"] + v["refused"] == v["requests"] for v in counts.values())
+    unreadable = {r["kind"]: r["count"] for r in rows(quarantined(raw).groupBy("kind").count())}
+    assert {k: v["unreadable"] for k, v in counts.items() if v["unreadable"]} == unreadable
     stock = changed["stock_batches"]
     assert stock.where(F.col("current_qty") < 0).count() == 0
     assert stock.count() == stock.select("item_id", "batch_no").distinct().count()
@@ -96,3 +98,19 @@ def test_whole_feed_counts_and_stock_never_negative(spark, data_root, scratch):
     for name in ("invoices", "invoice_lines", "purchase_lines", "stock_batches"):
         assert opened.table(name).exceptAll(changed[name]).count() == 0
         assert opened.table(name).count() == changed[name].count()
+
+
+def test_requests_after_the_deletion_of_their_document(spark):
+    f = feed(spark, [(1, "sale_payment", '{"invoiceId": 7}'), (2, "invoice_delete", '{"id": "7"}'),
+                     (3, "sale_payment", '{"invoiceId": 7}'), (4, "sale_edit", '{"id": 7}'),
+                     (5, "purchase_edit", '{"purchaseId": 7}'), (6, "purchase_delete", '{"id": 7}'),
+                     (7, "purchase_payment", '{"purchaseId": 7}'), (8, "purchase_payment", '{"distributorId": 1}')])
+    assert {r["seq"] for r in rows(feed_apply.sent_after_deletion(distinct_requests(f)))} == {3, 4, 7}
+
+
+def test_published_feed_needs_no_other_folder(spark, data_root, scratch):
+    location = str(data_root / "sf0.001")
+    version = jobs.apply_shop_feed(spark, location, f"{scratch}/shop").first()["version"]
+    files = [r["path"] for r in rows(spark.read.json(f"{scratch}/shop/manifests/{version}"))]
+    assert all(path.startswith((f"{scratch}/shop/", location)) for path in files)
+    assert open_version(spark, f"{scratch}/shop", version).loyalty_cards.where("id <= 0 OR created_at IS NULL").isEmpty()
