@@ -18,20 +18,43 @@ from kirana.operators.folds import keyed_fold
 _OUT = "line_id long, batch_id long"
 
 
+class _Shelf:
+    """One item's batches in expiry order, in a tree of the largest quantity left below each node.
+
+    A line finds its batch in as many steps as the tree is deep, however many
+    batches are spent.
+    """
+
+    def __init__(self, batches: list[tuple]):
+        self.ids = [batch_id for batch_id, _ in batches]
+        self.leaves = 1 << max(len(batches) - 1, 0).bit_length()
+        self.most = [0] * self.leaves + [qty for _, qty in batches] + [0] * (self.leaves - len(batches))
+        for at in range(self.leaves - 1, 0, -1):
+            self.most[at] = max(self.most[2 * at], self.most[2 * at + 1])
+
+    def take(self, need) -> int | None:
+        """Take ``need`` (above 0) from the first batch that has as much; its id, or None."""
+        if self.most[1] < need:
+            return None
+        at = 1
+        while at < self.leaves:
+            at = 2 * at if self.most[2 * at] >= need else 2 * at + 1
+        batch_id = self.ids[at - self.leaves]
+        self.most[at] -= need
+        while at > 1:
+            at //= 2
+            self.most[at] = max(self.most[2 * at], self.most[2 * at + 1])
+        return batch_id
+
+
 def _allocate(key, rows):
-    batches: list[list] = []  # [batch_id, remaining], already in expiry order
+    batches, shelf = [], None
     for r in rows:
         if r["_kind"] == 0:
-            batches.append([r["batch_id"], r["qty"]])
+            batches.append((r["batch_id"], r["qty"]))
             continue
-        need = r["qty"]
-        chosen = None
-        for b in batches:
-            if b[1] >= need:
-                b[1] -= need
-                chosen = b[0]
-                break
-        yield {"line_id": r["line_id"], "batch_id": chosen}
+        shelf = shelf or _Shelf(batches)
+        yield {"line_id": r["line_id"], "batch_id": shelf.take(r["qty"])}
 
 
 def allocate_first_expiry(batches: DataFrame, lines: DataFrame) -> DataFrame:

@@ -56,10 +56,11 @@ def keyed_fold(df: DataFrame, keys: list[str], order: list[str], fold: FoldFn,
 
         buffered: list[dict] = []
         for key, group in _group_stream(rows(), keys):
-            buffered.extend(fold(key, group))
-            if len(buffered) >= 10_000:
-                yield pa.RecordBatch.from_pylist(buffered, schema=made)
-                buffered = []
+            for row in fold(key, group):
+                buffered.append(row)
+                if len(buffered) >= 10_000:
+                    yield pa.RecordBatch.from_pylist(buffered, schema=made)
+                    buffered = []
         if buffered:
             yield pa.RecordBatch.from_pylist(buffered, schema=made)
 
