@@ -3,13 +3,15 @@
 Besides three known forms, every long unbroken string is scanned with a
 sliding window whose Shannon entropy is kept up to date from character
 counts, one character in and one out. Each character class has its own window
-and threshold. Strings that hold a phrase of the allow-list are left alone.
+and threshold. A known credential inside such a string, or a part of it that holds a
+phrase of the allow-list, is cut out, and what stands beside it is scanned on its own.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,10 @@ CLASSES = (
 # Phrases (lower case) of long strings that are no secrets: placeholders, alphabets, integrity hashes, address parts.
 ALLOWED = ("example", "placeholder", "changeme", "xxxxxxxx", "00000000", "abcdefghij", "0123456789",
            "sha256-", "sha384-", "sha512-", "www/", "http")
+# What parts of a string stand between, and the rest of an integrity hash, which may hold such characters itself.
+SEPARATORS = "/+_-"
+PART_REST = re.compile(r"[^/+_-]*")
+DIGEST = re.compile(r"(?:[a-z0-9+/]{86}|[a-z0-9+/]{64}|[a-z0-9+/]{43})(?![a-z0-9+/])")
 
 
 def random_span(string: str, window: int, least_bits: float) -> tuple[int, int] | None:
@@ -62,28 +68,55 @@ def random_span(string: str, window: int, least_bits: float) -> tuple[int, int]
     return None if first < 0 else (first, last)
 
 
+@cache
+def any_phrase(phrases: tuple[str, ...]) -> re.Pattern:
+    """Finds the phrases, the longest where several start."""
+    return re.compile("|".join(map(re.escape, sorted(phrases, key=len, reverse=True))) or "(?!)")
+
+
+def allowed_parts(string: str, phrases: tuple[str, ...]) -> list[tuple[int, int]]:
+    """(start, end) of the parts of ``string`` that hold a phrase, in order.
+
+    A part ends at the next separator. A phrase that ends in a slash covers nothing
+    after it; one that ends in a hyphen covers the integrity hash or part that follows.
+    """
+    low, found, at = string.lower(), [], 0
+    while m := any_phrase(phrases).search(low, at):
+        start, end = m.start(), m.end()
+        while start > at and low[start - 1] not in SEPARATORS:
+            start -= 1
+        if not m[0].endswith("/"):
+            digest = DIGEST.match(low, end) if m[0].endswith("-") else None
+            end = (digest or PART_REST.match(low, end)).end()
+        found.append((start, end))
+        at = end
+    return found
+
+
 def secret_spans(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every secret, by start and kind; positions count code points."""
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= LEAST_ACCESS_KEY]
     found += [(m.start(), 2, m.end()) for m in LONG_HEX.finditer(text)]
     known = sorted(found)
-    passed = reach = 0  # known secrets that start before the candidate's end, and how far they reach
+    passed = reach = 0  # known secrets that start before the candidate's end, and how far all that is cut out reaches
     for m in CANDIDATE.finditer(text):
-        string = m[0]
+        cuts = [(m.start() + start, m.start() + end) for start, end in allowed_parts(m[0], allowed)]
         while passed < len(known) and known[passed][0] < m.end():
-            reach = max(reach, known[passed][2])
+            cuts.append((known[passed][0], known[passed][2]))
             passed += 1
-        if reach > m.start():
-            continue
-        if string.islower() and string.isalpha():
-            continue  # a long word
-        low = string.lower()
-        if any(phrase in low for phrase in allowed):
-            continue
-        _, _, window, bits = next(c for c in CLASSES if c[1].fullmatch(string))
-        if span := random_span(string, window, bits):
-            found.append((m.start() + span[0], 3, m.start() + span[1]))
+        reach = max(reach, m.start())
+        for cut, after in [*sorted(cuts), (m.end(), m.end())]:
+            string, start = text[reach:cut], reach
+            reach = max(reach, after)
+            if len(string) < len(m[0]):
+                start += len(string) - len(string.lstrip(SEPARATORS))
+                string = string.strip(SEPARATORS)
+            if not string or string.islower() and string.isalpha():
+                continue  # nothing, or a long word
+            _, _, window, bits = next(c for c in CLASSES if c[1].fullmatch(string))
+            if span := random_span(string, window, bits):
+                found.append((start + span[0], 3, start + span[1]))
     return sorted(found)
 
 
