@@ -2,9 +2,10 @@
 
 A latent state moves from word to word and emits word classes: the most frequent
 words are a class each, all others share one with words of the same ending. Within a
-class, words are as likely as their smoothed corpus counts. Baum-Welch expectations
-are computed by the executors over all training documents and added up; the scaled
-forward recursion then gives each document's exact probability.
+class, words are as likely as their smoothed corpus counts. The states are first set
+apart by how often frequent classes follow each other in the training documents.
+Baum-Welch expectations are then computed by the executors over all these documents
+and added up; the scaled forward recursion gives each document's exact probability.
 
 Words are known by a 64-bit hash whose last bits name the ending, so counts,
 classes and joins need no strings. Counts of the most frequent words are sent to the
@@ -183,25 +184,55 @@ def coded_blocks(batches: Iterator[pa.RecordBatch], codes: WordCodes, column: in
         yield held, rows
 
 
-def first_model(texts: DataFrame, vocabulary: Vocabulary, usual: np.ndarray, states: int, documents: int,
-                rounds: int) -> Model:
-    """A starting point that sets the states apart, from a few documents (at most ``documents``, 300 words each)."""
-    codes, of = WordCodes(vocabulary), class_of_code(vocabulary)
-    short = texts.select(F.array_join(F.slice(F.split(texts[0], " "), 1, 300), " ").alias("text"))
-    sample = [of[codes.of(spaced_words(r.text or ""))] for r in short.limit(documents).collect()]
-    classes, lengths = np.concatenate(sample), np.array([len(s) for s in sample])
-    noise = np.random.default_rng(7)
+def neighbour_counts(texts: DataFrame, vocabulary: Vocabulary, groups: np.ndarray, block_tokens: int) -> np.ndarray:
+    """How often a class of one group is followed by one of another in all of ``texts``; ``groups`` has each class's group."""
+    size = int(groups.max()) + 1
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary.__dict__, groups))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Vocabulary(**shared.value[0])
+        of, pairs = shared.value[1][class_of_code(words)], np.zeros(size * size, np.int64)
+        for held, _ in coded_blocks(batches, WordCodes(words), 0, block_tokens):
+            group = of[np.concatenate(held)]
+            follows = np.ones(len(group), bool)
+            follows[np.cumsum([0] + [len(h) for h in held[:-1]])] = False
+            after = np.flatnonzero(follows)
+            pairs += np.bincount(group[after - 1] * size + group[after], minlength=size * size)
+        met = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(pairs[met])], ["pair", "n"])
+
+    found = texts.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(size * size)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    shared.unpersist()
+    return pairs.reshape(size, size)
+
+
+def first_model(texts: DataFrame, vocabulary: Vocabulary, usual: np.ndarray, states: int, frequent: int, rounds: int,
+                block_tokens: int) -> Model:
+    """A starting point that sets the states apart: Baum-Welch over all pairs of neighbours in ``texts``.
+
+    The ``frequent`` most frequent classes are told apart, all others count as one.
+    """
+    groups = np.full(len(usual), frequent)
+    groups[np.argsort(-usual, kind="stable")[:frequent]] = np.arange(min(frequent, len(usual)))
+    pairs = neighbour_counts(texts, vocabulary, groups, block_tokens)
+    share = np.bincount(groups, usual, len(pairs))
     near = np.full((states, states), 0.2 / states) + 0.8 * np.eye(states)
-    model = Model(np.full(states, 1 / states, np.float32), near.astype(np.float32),
-                  (usual[:, None] * noise.gamma(2.0, 0.5, (len(usual), states)) + 1e-12).astype(np.float32))
-    model.classes /= model.classes.sum(axis=0)
+    emitted = share[:, None] * np.random.default_rng(7).gamma(2.0, 0.5, (len(share), states)) + 1e-12
+    model = Model(np.full(states, 1 / states), near, emitted / emitted.sum(axis=0))
     for _ in range(rounds):
-        model = re_estimated(*expectations(model, classes, lengths), 20 * usual)
-    return model
+        joint = model.first[:, None] * model.moves
+        ratio = pairs / (model.classes @ joint @ model.classes.T)
+        right, left = ratio @ model.classes, ratio.T @ model.classes
+        moves = joint * (model.classes.T @ right)
+        model = re_estimated(moves.sum(axis=1), moves, model.classes * (right @ joint.T + left @ joint), 20 * share)
+    of_group = usual / np.maximum(share, 1e-300)[groups]
+    return Model(model.first, model.moves, (model.classes[groups] * of_group[:, None]).astype(np.float32))
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int = 2, start_documents: int = 1000,
-          start_rounds: int = 20, block_tokens: int = 500_000) -> Model | None:
+def train(texts: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int = 2, start_classes: int = 1000,
+          start_rounds: int = 100, block_tokens: int = 500_000) -> Model | None:
     """Baum-Welch over the one text column of ``texts``; None without any text.
 
     Each pass reads all texts. A task adds up the expectations of its documents
@@ -212,7 +243,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int
     of, classes = class_of_code(vocabulary), vocabulary.classes
     usual = np.r_[vocabulary.counts[:vocabulary.own], vocabulary.ending_tokens + SMOOTHING * (vocabulary.ending_words + 1)]
     usual = usual / usual.sum()
-    model = first_model(texts, vocabulary, usual, states, start_documents, start_rounds)
+    model = first_model(texts, vocabulary, usual, states, start_classes, start_rounds, block_tokens)
     spark = texts.sparkSession
     for _ in range(passes):
         shared = spark.sparkContext.broadcast((vocabulary.__dict__, model.__dict__))

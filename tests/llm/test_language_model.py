@@ -70,6 +70,14 @@ def test_probabilities_sum_to_one(spark, monkeypatch):
     assert 0.1 < total <= 1.0001  # unseen words take the rest
 
 
+def test_scores_do_not_depend_on_the_order_of_the_table(spark):
+    # Made-up sources, stored one after the other.
+    rows = [(i, " ".join(f"{'abc'[i // 500]}{(i * 7 + n * n) % (11 + n % 2)}" for n in range(12))) for i in range(1500)]
+    either = [{r.doc_id: r.score for r in language_model.score_documents(table(spark, t), F.lit(True), states=3).collect()}
+              for t in (rows, rows[::-1])]
+    assert all(math.isclose(score, either[1][i], rel_tol=1e-3) for i, score in either[0].items())
+
+
 def test_nothing_to_learn_from(spark):
     assert language_model.score_documents(table(spark, []), F.lit(True)).count() == 0
     row = language_model.score_documents(table(spark, [(1, "a b")]), F.lit(False)).first()
