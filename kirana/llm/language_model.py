@@ -1,7 +1,8 @@
 """A hidden Markov language model of words, and every document's probability under it.
 
-A latent state moves from word to word and emits word classes: the most frequent
-words are a class each, all others share one with words of the same ending. Within a
+A latent state moves from word to word and emits word classes: every word whose count
+is sent to the tasks is a class, all others share one with words of the same ending.
+What is known of a rare word's states is mixed with those of its ending. Within a
 class, words are as likely as their smoothed corpus counts. The states are first set
 apart by how often frequent classes follow each other in the training documents.
 Baum-Welch expectations are then computed by the executors over all these documents
@@ -34,6 +35,8 @@ ENDING_BITS = 12
 ENDINGS = 1 << ENDING_BITS
 END = -1  # the token that closes every document; no word has this key
 SMOOTHING = 0.5
+# Occurrences of a word that weigh as much as what all words of its ending have shown.
+ENDING_WEIGHT = 3.0
 
 
 def word_key(word: bytes) -> int:
@@ -158,6 +161,14 @@ def re_estimated(first: np.ndarray, moves: np.ndarray, classes: np.ndarray, usua
                  (classes / classes.sum(axis=0)).astype(np.float32))
 
 
+def with_endings(emitted: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """Expected counts (classes x states) drawn towards those of each class's ending; a class keeps its total."""
+    of_ending = np.stack([np.bincount(endings, column, ENDINGS) for column in emitted.T], axis=1)
+    of_ending /= np.maximum(of_ending.sum(axis=1, keepdims=True), 1e-300)
+    total = emitted.sum(axis=1, keepdims=True)
+    return total * (emitted + ENDING_WEIGHT * of_ending[endings]) / (total + ENDING_WEIGHT)
+
+
 def expectations(model: Model, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch expected counts of first states, moves and classes over some documents."""
     chains = Chains(lengths)
@@ -243,6 +254,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int
     of, classes = class_of_code(vocabulary), vocabulary.classes
     usual = np.r_[vocabulary.counts[:vocabulary.own], vocabulary.ending_tokens + SMOOTHING * (vocabulary.ending_words + 1)]
     usual = usual / usual.sum()
+    endings = np.r_[vocabulary.keys[:vocabulary.own] & (ENDINGS - 1), np.arange(ENDINGS)]
     model = first_model(texts, vocabulary, usual, states, start_classes, start_rounds, block_tokens)
     spark = texts.sparkSession
     for _ in range(passes):
@@ -266,13 +278,13 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int
         emitted, others = np.zeros((classes, states)), np.zeros((states + 1, states))
         emitted[keys[keys >= 0]] = values[keys >= 0]
         others[-1 - keys[keys < 0]] = values[keys < 0]
-        model = re_estimated(others[-1], others[:-1], emitted, 20 * usual)
+        model = re_estimated(others[-1], others[:-1], with_endings(emitted, endings), 20 * usual)
         shared.unpersist()
     return model
 
 
 def score_documents(docs: DataFrame, learn: Column, states: int = 8, passes: int = 2, listed: int = 200_000,
-                    own: int = 20_000, block_tokens: int = 500_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    own: int = 200_000, block_tokens: int = 500_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Train on the documents where ``learn`` is true and score all of them.
 
     One row per document: id, ``n_tokens`` (words and the end), ``n_known`` (those

@@ -78,6 +78,13 @@ def test_scores_do_not_depend_on_the_order_of_the_table(spark):
     assert all(math.isclose(score, either[1][i], rel_tol=1e-3) for i, score in either[0].items())
 
 
+def test_every_listed_word_is_a_class(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_model, "train", lambda texts, vocabulary, *a, **k: seen.append(vocabulary))
+    language_model.score_documents(table(spark, [(1, " ".join(f"w{n}" for n in range(25_000)))]), F.lit(True))
+    assert seen[0].own == 25_001 and seen[0].ending_tokens.sum() == 0
+
+
 def test_nothing_to_learn_from(spark):
     assert language_model.score_documents(table(spark, []), F.lit(True)).count() == 0
     row = language_model.score_documents(table(spark, [(1, "a b")]), F.lit(False)).first()
