@@ -46,12 +46,13 @@ def simhash(text: str, shingle: int) -> int:
     return int(bits.view(np.int64)[0])
 
 
-def simhashes(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id and ``simhash``; a null text counts as empty."""
+def simhashes(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text",
+              also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: its id, the columns ``also`` and ``simhash``; a null text counts as empty."""
     def start():
         return lambda text: (simhash(text or "", shingle),)
 
-    return map_rows(docs, [id_col], [text_col], "simhash long", start)
+    return map_rows(docs, [id_col, *also], [text_col], "simhash long", start)
 
 
 def deleted_bit_keys() -> list[tuple[int, int]]:
@@ -162,6 +163,23 @@ def components(links: DataFrame) -> DataFrame:
                       .select("e.a", "e.b").where("a <> b").distinct())
 
 
+def fingerprint_groups(docs: DataFrame, shingle: int, most_bits: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """(``id, text_hash, simhash`` of every document; ``simhash, root, least`` of every fingerprint).
+
+    Fingerprints of one group share their root; ``least`` is the least (id, text_hash)
+    among a fingerprint's documents, null if none has an id.
+    """
+    if not 0 <= most_bits <= MOST_BITS:
+        raise ValueError(f"most_bits must be 0 to {MOST_BITS}")
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    hashed = saved(simhashes(source, shingle, "id", "text", ("text_hash",)))
+    named = F.when(F.col("id").isNotNull(), F.struct("id", "text_hash"))
+    distinct = saved(hashed.groupBy("simhash").agg(F.min(named).alias("least")))
+    roots = components(fingerprint_links(distinct.select("simhash"), most_bits))
+    return hashed, distinct.join(roots, distinct["simhash"] == roots["node"], "left").select(
+        "simhash", "least", F.coalesce("root", "simhash").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``simhash`` and ``component_id``, the least id of all that it is linked to.
@@ -173,14 +191,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BIT
     Null and empty texts have the fingerprint 0, linked like any other. Repeated
     rows share a component; a null id is never the component's id unless all its ids are null.
     """
-    if not 0 <= most_bits <= MOST_BITS:
-        raise ValueError(f"most_bits must be 0 to {MOST_BITS}")
-    hashed = saved(simhashes(docs, shingle, id_col, text_col).withColumnRenamed(id_col, "id"))
-    distinct = saved(hashed.groupBy("simhash").agg(F.min("id").alias("least_id")))
-    roots = components(fingerprint_links(distinct, most_bits))
-    rooted = distinct.join(roots, distinct["simhash"] == roots["node"], "left").select(
-        "simhash", "least_id", F.coalesce("root", "simhash").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
+    hashed, rooted = fingerprint_groups(docs, shingle, most_bits, id_col, text_col)
+    named = rooted.join(rooted.groupBy("root").agg(F.min("least")["id"].alias("component_id")), "root")
     return hashed.join(named.select("simhash", "component_id"), "simhash").select(
         F.col("id").alias(id_col), "simhash", "component_id")
 
@@ -189,10 +201,13 @@ def one_of_each(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with all columns, one of each group of near-duplicates: the one of the least id.
 
-    Rows that repeat an id count as one document. Rows without an id can't be
-    told apart and all stay.
+    Rows that repeat an id count as one document only if they are near-duplicates
+    too. Rows without an id can't be told apart and all stay.
     """
-    kept = (near_duplicates(docs, shingle, most_bits, id_col, text_col)
-            .where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept")).distinct())
-    chosen = docs.join(kept, docs[id_col] == kept["_kept"], "left_semi").dropDuplicates([id_col])
+    _, rooted = fingerprint_groups(docs, shingle, most_bits, id_col, text_col)
+    kept = rooted.groupBy("root").agg(F.min("least").alias("least")).where("least IS NOT NULL").select(
+        F.col("least.id").alias("_kept"), F.col("least.text_hash").alias("_kept_hash"))
+    chosen = (docs.withColumn("_text_hash", F.xxhash64(text_col))
+              .join(kept, (F.col(id_col) == F.col("_kept")) & (F.col("_text_hash") == F.col("_kept_hash")), "left_semi")
+              .dropDuplicates([id_col, "_text_hash"]).drop("_text_hash"))
     return chosen.unionByName(docs.where(F.col(id_col).isNull()))

@@ -68,3 +68,10 @@ def test_documents(spark, odd_rows):
     assert kept.columns == table(spark, []).columns
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == sorted([-1, -1, *least.values()])
     assert near_duplicates(table(spark, [])).count() == 0
+
+
+def test_different_texts_of_one_id_all_stay(spark):
+    # Made-up texts; the first two are copies under one id.
+    texts = ["ra mo tel vin", "ra mo tel vin", "sto ka lor it qu", "Ben vin sto mo ra"]
+    kept = one_of_each(table(spark, [(7, t) for t in texts] + [(8, texts[2])])).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted({(7, t) for t in texts})
