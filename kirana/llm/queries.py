@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm import language_model, leaks, minhash, packing, quality, secret_scan, shards, simhash, toxicity, url_filter
+from kirana.llm import (alignment, language_model, leaks, minhash, packing, phrases, quality, secret_scan, shards, simhash,
+                        token_counts, toxicity, url_filter)
 from kirana.llm.chains import id_remainder
 from kirana.llm.text import documents
 
@@ -90,3 +91,18 @@ def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     remainder = id_remainder("doc_id", 5)
     return language_model.score_documents(documents(spark, location), remainder != 1).select(
         "doc_id", (remainder == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """Tokens of two vocabularies that share bytes, counted in every document and over the corpus."""
+    return alignment.align_tokens(documents(spark, location))
+
+
+def document_token_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's length in bytes and tokens, and whether it exceeds 512 tokens."""
+    return token_counts.count_tokens(documents(spark, location)).withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def collocations(spark: SparkSession, location: str) -> DataFrame:
+    """Each language's 2000 phrases whose words stand together most tightly."""
+    return phrases.mine_phrases(documents(spark, location))

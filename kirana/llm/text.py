@@ -20,6 +20,8 @@ ALPHANUMERIC = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
 
 # Words whose hash a task remembers; rarer ones are hashed again each time.
 REMEMBERED_WORDS = 200_000
+# Longer runs without spaces rarely recur and aren't remembered, so the memory taken has a bound in bytes too.
+LONGEST_REMEMBERED = 64
 
 
 def spaced_words(text: str) -> list[bytes]:
@@ -37,7 +39,7 @@ class WordHashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < REMEMBERED_WORDS:
+        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
             self[word] = value
         return value
 
