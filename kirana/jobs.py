@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.plans import (accounts, audit, dashboard, documents, feed_apply, intake, loyalty, loyalty_changes, lookup, master_changes,
+from kirana.plans import (accounts, audit, dashboard, day_close, documents, feed_apply, intake, loyalty, loyalty_changes, lookup, master_changes,
                           product_checks, profit, purchase_changes, purchases, reorder, sale_changes, sales, stock, table_audit, tax)
 from kirana.plans.changes import ChangeResult
 from kirana.session import scratch_location
@@ -525,21 +525,29 @@ def dashboard_snapshot(spark: SparkSession, location: str, as_of: dt.date = AS_O
 
 
 def apply_shop_feed(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
-    """Apply the whole feed kind by kind and publish one new version of the tables.
+    """Apply the whole feed in the order of its requests and publish one new version of the tables.
 
     All files of the version are written under ``publish_to`` (by default a fresh
-    scratch folder), and sign-ins are added to the log table there. Returns one
-    row per request kind with its accepted, refused and unreadable requests and
-    the published version.
+    scratch folder), with refused and unreadable requests beside it, and sign-ins are added to the log table there. Returns one
+    row per request: whether it was applied, and by how much it changed the units in stock.
     """
     root = publish_to or scratch_location(spark, "apply_shop_feed")
     version = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     requests_made = feed.read_feed(spark, location)
-    summary, changed, layout = feed_apply.apply_shop_feed(load_tables(spark, location), requests_made,
-                                                          f"{root}/versions/{version}")
+    report, refused, changed, layout = feed_apply.apply_shop_feed(load_tables(spark, location), requests_made,
+                                                                  f"{root}/versions/{version}")
+    refused.write.parquet(f"{root}/refused/{version}")
     audit.build_login_audit(requests_made).write.mode("append").parquet(f"{root}/login_audit")
     sinks.publish_version(spark, changed, root, sinks.current_paths(location), version, layout)
-    return summary.withColumn("version", F.lit(version))
+    return report
+
+
+def close_shop_days(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+    """Close each day of the feed on top of the version of the day before; one row per day with the position it leaves.
+
+    Versions are published under ``publish_to`` (by default a fresh scratch folder). Days closed there before stay as they are.
+    """
+    return day_close.close_days(feed.read_feed(spark, location), location, publish_to or scratch_location(spark, "close_shop_days"))
 
 
 # --- streams ---------------------------------------------------------------

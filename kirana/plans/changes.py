@@ -22,12 +22,15 @@ class ChangeResult(NamedTuple):
     :func:`kirana.sources.sinks.publish_version`), and ``refused`` one row
     per refused request with its reason. ``appended`` names the tables whose
     new version is the old one plus some rows, with just those rows, so a
-    publisher can add files instead of rewriting the table.
+    publisher can add files instead of rewriting the table. ``moves`` lists what
+    the change does to stock batches (see :mod:`kirana.plans.stock_ledger`), for runs that apply several kinds
+    of requests in one order.
     """
     summary: DataFrame
     tables: dict[str, DataFrame]
     refused: DataFrame
     appended: dict[str, DataFrame] | None = None
+    moves: DataFrame | None = None
 
 
 def refusals(verdicts: DataFrame, kind: str) -> DataFrame:

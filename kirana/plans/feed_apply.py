@@ -1,123 +1,178 @@
 """Applying the whole request feed to the stored tables and publishing one new version.
 
-Each request kind goes through its own job. The jobs run one after another
-on the tables the previous job produced, in an order that lets later kinds
-see earlier ones' effects: master data first, then purchases (which bring
-stock), manual stock and batch edits, sales, and loyalty last. Within a
-kind, requests apply in seq order. Edits and payments sent after the deletion
-of their document are refused, as the document was gone by then. When a staging folder is given, each
-step's changed tables are written there and read back, which cuts the
-lineage and lets a lost executor recompute from the last step instead of
-from the start.
+Requests take effect in the order in which they came, whatever their kind. What
+a request depends on is settled first, each by its own rule: which product has a code at that
+moment, who holds an invoice or bill number, whether a document is still there. Stock
+follows from one ledger over all kinds (see :mod:`kirana.plans.stock_ledger`). Then each kind's job writes
+its documents. Where two kinds write the same row, the later request wins: an edit replaces
+payments made before it, and a deletion everything.
+
+Every step's results are written to a staging folder and read back, so a lost
+executor costs that step, not the run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.money import whole_number
 from kirana.plans import loyalty_changes, master_changes, purchase_changes, sale_changes
-from kirana.plans.changes import ChangeResult
-from kirana.sources.feed import distinct_requests, is_json_object
+from kirana.plans.claims import taken_invoice_numbers
+from kirana.plans.intake import first_failure, validate_sales, with_verdict
+from kirana.plans.stock_ledger import run_ledger, steps
+from kirana.sources.feed import REQUEST_KINDS, distinct_requests, is_json_object, requests_of
+from kirana.sources.requests import parse_sale_requests, sale_documents
 from kirana.sources.tables import ShopTables, read_path
 
-StepFn = Callable[[ShopTables, DataFrame], ChangeResult]
-
-# (request kinds, job) in the order they are applied.
-STEPS: list[tuple[tuple[str, ...], StepFn]] = [
-    (("distributor",), master_changes.add_distributors),
-    (("item",), master_changes.upsert_products),
-    (("purchase",), purchase_changes.post_purchases),
-    (("purchase_edit",), purchase_changes.amend_purchases),
-    (("purchase_payment",), purchase_changes.post_supplier_payments),
-    (("purchase_delete",), purchase_changes.delete_purchases),
-    (("stock_receipt",), master_changes.add_manual_stock),
-    (("batch_edit",), master_changes.adjust_batches),
-    (("sale",), sale_changes.post_sales),
-    (("sale_edit",), sale_changes.amend_sales),
-    (("sale_payment",), sale_changes.apply_sale_payments),
-    (("invoice_delete",), sale_changes.delete_invoices),
-    (loyalty_changes.CARD_KINDS, loyalty_changes.apply_loyalty_commands),
-]
-
-
-def sent_after_deletion(distinct: DataFrame) -> DataFrame:
-    """Edits and payments (seq, reason) whose sale or purchase bill an earlier request deletes."""
+REFUSED = "seq long, reason string"
+
+
+class Staging:
+    """A folder for a run's intermediate results."""
+
+    def __init__(self, t: ShopTables, location: str):
+        self.spark, self.location = t.spark, location.rstrip("/")
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back."""
+        df.write.mode("errorifexists").parquet(f"{self.location}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.location}/{name}")
+
+
+def named_documents(distinct: DataFrame) -> DataFrame:
+    """(seq, kind, purchase, document): the stored sale or purchase bill that an edit, payment or deletion names."""
     def field(name: str):
         return whole_number(F.get_json_object("body", f"$.{name}"))
 
     kind = F.col("kind")
-    named = distinct.where(kind.isin("sale_edit", "sale_payment", "invoice_delete", "purchase_edit", "purchase_payment",
-                                     "purchase_delete") & is_json_object("body")).select(
-        "seq", kind.endswith("_delete").alias("deletes"), kind.startswith("purchase").alias("purchase"),
+    return distinct.where(kind.isin("sale_edit", "sale_payment", "invoice_delete", "purchase_edit", "purchase_payment",
+                                    "purchase_delete") & is_json_object("body")).select(
+        "seq", "kind", kind.startswith("purchase").alias("purchase"),
         F.when(kind.endswith("_delete"), field("id")).when(kind.startswith("purchase"), field("purchaseId"))
         .otherwise(F.coalesce(field("invoiceId"), field("id"))).alias("document"))
-    gone = named.where("deletes AND document > 0").groupBy("purchase", "document").agg(F.min("seq").alias("gone_at"))
-    return (named.where("NOT deletes").join(gone, ["purchase", "document"]).where("seq > gone_at")
+
+
+def of_unknown_documents(t: ShopTables, named: DataFrame) -> DataFrame:
+    """The requests that name a document which wasn't stored before the feed; ids of new ones are not known to the till."""
+    stored = t.invoices.select(F.lit(False).alias("purchase"), F.col("id").alias("document")).unionByName(
+        t.purchase_bills.select(F.lit(True).alias("purchase"), F.col("id").alias("document")))
+    return named.where("document > 0").join(stored, ["purchase", "document"], "left_anti")
+
+
+def sent_after_deletion(named: DataFrame) -> DataFrame:
+    """Edits and payments (seq, reason) whose document an earlier request deletes."""
+    deletes = F.col("kind").endswith("_delete")
+    gone = named.where(deletes & (F.col("document") > 0)).groupBy("purchase", "document").agg(F.min("seq").alias("gone_at"))
+    return (named.where(~deletes).join(gone, ["purchase", "document"]).where("seq > gone_at")
             .select("seq", F.lit("deleted_document").alias("reason")))
 
 
-def apply_shop_feed(t: ShopTables, feed: DataFrame, stage_location: str | None = None
-                    ) -> tuple[DataFrame, dict[str, DataFrame], dict[str, list[str | None]]]:
-    """Apply every request kind in turn; returns (summary, final tables, staged layout).
+def invoice_number_claims(t: ShopTables, feed: DataFrame) -> DataFrame:
+    """(seq, taken) of the feed's valid new sales, with numbers that edits and deletions free."""
+    claims = validate_sales(parse_sale_requests(feed).headers).where("accepted").select("seq", "invoice_no")
+    edits = sale_changes.edit_verdicts(t, sale_documents(requests_of(feed, "sale_edit")).headers).where("accepted")
+    deleted = requests_of(feed, "invoice_delete").select("seq", whole_number("id").alias("invoice_id"))
+    return taken_invoice_numbers(t.invoices, claims, edits.select("seq", "invoice_id", "invoice_no"), deleted)
+
+
+def manual_moves(t: ShopTables, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Steps of receipts without a bill and of batch corrections, and the requests refused before any."""
+    receipts = with_verdict(master_changes.stock_receipts(t, feed), first_failure(
+        [("unknown_item", F.col("_known").isNull()), ("qty_required", F.col("qty") <= 0)]))
+    edits = master_changes.batch_edits(t, feed)
+    moves = steps(receipts.where("accepted").withColumn("at", F.col("received_at")).withColumn("user", F.col("created_by")), "manual")
+    moves = moves.unionByName(steps(edits.where("early IS NULL").select(
+        "item_id", "seq", "exp_date", "user", F.col("batch_no").alias("new_no"), F.col("batch_id").alias("batch"),
+        F.when(F.col("has_qty"), F.col("new_qty")).alias("qty"), F.col("received_at").alias("at")), "adjust"))
+    refused = receipts.where("NOT accepted").select("seq", "reason").unionByName(
+        edits.where("early IS NOT NULL").select("seq", F.col("early").alias("reason")))
+    return moves, refused
+
+
+def apply_shop_feed(t: ShopTables, feed: DataFrame, stage_location: str
+                    ) -> tuple[DataFrame, DataFrame, dict[str, DataFrame], dict[str, list[str | None]]]:
+    """Apply every request in the order of ``seq``; returns (report, refused, changed tables, layout).
+
+    The report has one row per request: seq, kind, applied (false if refused, unreadable or a deletion that finds
+    nothing) and stock_change, by how much it changed the units in stock. ``refused``: seq and reason.
 
-    The summary has one row per request kind: requests (distinct seqs),
-    accepted, refused, and unreadable (not a JSON object). With a staging folder, a step that only adds rows
-    to a table stages just those rows; the layout maps each changed table
+    A step that only adds rows to a table stages just those; the layout maps each changed table
     to the files that make it up (``None`` standing for the table as it was
     given), so publishing never rewrites a large table that only grew.
     Publish with :func:`kirana.sources.sinks.publish_version`.
     """
-    distinct = distinct_requests(feed)
-    if stage_location:
-        path = f"{stage_location.rstrip('/')}/distinct_feed"
-        distinct.write.mode("errorifexists").partitionBy("kind").parquet(path)
-        distinct = t.spark.read.schema("seq long, received_at timestamp_ntz, kind string, body string, copies int") \
-            .parquet(path)
-    late = sent_after_deletion(distinct)
-    if stage_location:
-        path = f"{stage_location.rstrip('/')}/sent_after_deletion"
-        late.write.mode("errorifexists").parquet(path)
-        late = t.spark.read.schema("seq long, reason string").parquet(path)
+    stage = Staging(t, stage_location)
+    distinct = stage.keep("distinct_feed", distinct_requests(feed))
+    named = named_documents(distinct)
+    unknown = stage.keep("unknown_documents", of_unknown_documents(t, named))
+    late = stage.keep("refused_at_once", sent_after_deletion(named).unionByName(
+        unknown.where(F.col("kind").endswith("_delete")).select("seq", F.lit("not_found").alias("reason"))))
     in_time = distinct.join(late, "seq", "left_anti")
-    current = t
-    changed: dict[str, DataFrame] = {}
-    layout: dict[str, list[str | None]] = {}
-    refused_parts = [late]
-    for step, (kinds, job) in enumerate(STEPS):
-        result = job(current, in_time)
-        tables = result.tables
-        if stage_location:
-            tables = {}
-            appended = result.appended or {}
-            for name, df in result.tables.items():
-                base = f"{stage_location.rstrip('/')}/step{step:02d}/{name}"
-                if name in appended:
-                    appended[name].write.mode("errorifexists").parquet(base + ".added.parquet")
-                    layout[name] = layout.get(name, [None]) + [base + ".added.parquet"]
-                    tables[name] = current.table(name).unionByName(read_path(t.spark, base + ".added.parquet", name))
-                else:
-                    df.write.mode("errorifexists").parquet(base + ".parquet")
-                    layout[name] = [base + ".parquet"]
-                    tables[name] = read_path(t.spark, base + ".parquet", name)
-        refused = result.refused.select("seq", "reason")
-        if stage_location:
-            path = f"{stage_location.rstrip('/')}/step{step:02d}/refused.parquet"
-            refused.write.mode("errorifexists").parquet(path)
-            refused = t.spark.read.schema("seq long, reason string").parquet(path)
+
+    items = stage.keep("item_verdicts", master_changes.judge_products(t, in_time))
+    t = t.with_code_periods(stage.keep("code_periods", master_changes.code_periods(t, items)))
+    bills = stage.keep("bill_verdicts", purchase_changes.judge_purchases(t, in_time))
+    taken = stage.keep("taken_numbers", invoice_number_claims(t, in_time))
+
+    sales, sale_edits = sale_changes.post_sales(t, in_time, taken), sale_changes.amend_sales(t, in_time)
+    manual, refused_manual = manual_moves(t, in_time)
+    moves = manual
+    for job in (purchase_changes.post_purchases(t, in_time, bills), purchase_changes.amend_purchases(t, in_time, bills),
+                sales, sale_edits):
+        moves = moves.unionByName(job.moves)
+    effects, stock = run_ledger(t, stage.keep("stock_moves", moves))
+
+    refused = stage.keep("refused_edits", sale_edits.refused.select("seq", "reason"))
+    edited = (named.where(F.col("kind").endswith("_edit")).join(refused.unionByName(bills.where("reason IS NOT NULL")), "seq", "left_anti")
+              .groupBy("purchase", "document").agg(F.max("seq").alias("edited_at")))
+    replaced = stage.keep("replaced_payments", named.where(F.col("kind").endswith("_payment")).join(edited, ["purchase", "document"])
+                          .where("seq < edited_at").select("seq"))
+    unreplaced = in_time.join(replaced.unionByName(unknown.select("seq")), "seq", "left_anti")
+
+    stock.write.mode("errorifexists").parquet(f"{stage.location}/stock_batches.parquet")
+    layout: dict[str, list[str | None]] = {"stock_batches": [f"{stage.location}/stock_batches.parquet"]}
+    changed = {"stock_batches": read_path(t.spark, layout["stock_batches"][0], "stock_batches")}
+    current = t.replace(**changed)
+    refusals = [late, refused, refused_manual, effects.where("reason IS NOT NULL").select(F.col("at_seq").alias("seq"), "reason")]
+    for payments in (purchase_changes.post_supplier_payments, sale_changes.apply_sale_payments):
+        refusals.append(payments(t, in_time).refused)
+    for number, job in enumerate((
+            lambda now: master_changes.add_distributors(now, in_time),
+            lambda now: master_changes.upsert_products(now, in_time, items),
+            lambda now: purchase_changes.post_purchases(now, in_time, bills),
+            lambda now: purchase_changes.amend_purchases(now, in_time, bills),
+            lambda now: purchase_changes.post_supplier_payments(now, unreplaced),
+            lambda now: purchase_changes.delete_purchases(now, in_time),
+            lambda now: sale_changes.post_sales(now, in_time, taken),
+            lambda now: sale_changes.amend_sales(now, in_time),
+            lambda now: sale_changes.apply_sale_payments(now, unreplaced),
+            lambda now: sale_changes.delete_invoices(now, in_time),
+            lambda now: loyalty_changes.apply_loyalty_commands(now, in_time))):
+        result = job(current)
+        tables = {}
+        for name, df in result.tables.items():
+            if name == "stock_batches":
+                continue
+            base = f"{stage.location}/step{number:02d}/{name}"
+            if name in (result.appended or {}):
+                result.appended[name].write.mode("errorifexists").parquet(base + ".added.parquet")
+                layout[name] = layout.get(name, [None]) + [base + ".added.parquet"]
+                tables[name] = current.table(name).unionByName(read_path(t.spark, base + ".added.parquet", name))
+            else:
+                df.write.mode("errorifexists").parquet(base + ".parquet")
+                layout[name] = [base + ".parquet"]
+                tables[name] = read_path(t.spark, base + ".parquet", name)
+        refusals.append(result.refused)
         changed.update(tables)
         current = current.replace(**tables)
-        refused_parts.append(refused)
-    refused = refused_parts[0]
-    for part in refused_parts[1:]:
-        refused = refused.unionByName(part)
-    counts = (distinct.select("seq", "kind", (~is_json_object("body")).alias("_unread")).join(refused.select("seq").distinct().withColumn("_r", F.lit(1)),
-                                                  "seq", "left")
-              .groupBy("kind").agg(F.count(F.lit(1)).alias("requests"), F.count_if("_unread").alias("unreadable"),
-                                   F.count("_r").alias("refused"))
-              .withColumn("accepted", F.col("requests") - F.col("refused") - F.col("unreadable"))
-              .orderBy("kind"))
-    return counts, changed, layout
+
+    unread = distinct.where(~is_json_object("body")).select("seq", F.lit("invalid_json").alias("reason"))
+    for part in refusals:
+        unread = unread.unionByName(part.select("seq", "reason"))
+    refused = stage.keep("refused", unread.groupBy("seq").agg(F.min("reason").alias("reason")))
+    changes = effects.groupBy(F.col("at_seq").alias("seq")).agg(F.sum("change").alias("change"))
+    report = (distinct.select("seq", "kind").join(refused, "seq", "left").join(changes, "seq", "left")
+              .select("seq", "kind", (F.col("reason").isNull() & F.col("kind").isin(*REQUEST_KINDS)).alias("applied"),
+                      F.coalesce("change", F.lit(0)).cast("decimal(18,3)").alias("stock_change")))
+    return report, refused, changed, layout

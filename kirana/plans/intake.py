@@ -49,6 +49,15 @@ def validate_sales(headers: DataFrame) -> DataFrame:
     return with_verdict(headers, first_failure(rules))
 
 
+def bill_rules() -> list[tuple[str, Column]]:
+    """The rules on a new purchase bill that are checked before its number; ``_known`` marks a stored distributor."""
+    return [("distributor_required", F.col("distributor_id") <= 0),
+            ("bill_fields", (F.col("bill_no") == "") | (F.col("bill_date_text") == "")),
+            ("rows_required", F.col("rows_sent") == 0),
+            ("user_required", F.col("created_by") <= 0),
+            ("unknown_distributor", F.col("_known").isNull())]
+
+
 def validate_purchases(t: ShopTables, headers: DataFrame, lines: DataFrame) -> DataFrame:
     """First broken rule per purchase document, checked against master data and stored bills.
 
@@ -65,13 +74,7 @@ def validate_purchases(t: ShopTables, headers: DataFrame, lines: DataFrame) -> D
     docs = (headers.join(known_dist, "distributor_id", "left")
             .join(stored, ["distributor_id", "bill_no"], "left")
             .join(bad_lines, "seq", "left"))
-    base_rules = [
-        ("distributor_required", F.col("distributor_id") <= 0),
-        ("bill_fields", (F.col("bill_no") == "") | (F.col("bill_date_text") == "")),
-        ("rows_required", F.col("rows_sent") == 0),
-        ("user_required", F.col("created_by") <= 0),
-        ("unknown_distributor", F.col("_known").isNull()),
-    ]
+    base_rules = bill_rules()
     clean = first_failure(base_rules + [("duplicate_bill", F.col("_stored")),
                                         ("unknown_item", F.col("_unknown_item"))]).isNull()
     first_clean = Window.partitionBy("distributor_id", "bill_no")
@@ -86,11 +89,18 @@ def validate_purchases(t: ShopTables, headers: DataFrame, lines: DataFrame) -> D
 FIRST_INVOICE_NO = 2842
 
 
+def plain_number(column: str) -> Column:
+    """The value of an invoice number made of digits alone, else NULL.
+
+    So are numbers of over 18 digits after leading zeros, as a typing error of that kind would end the numbering.
+    """
+    digits = F.regexp_replace(column, "^0+(?=.)", "")
+    return F.when(all_digits(column) & (F.length(digits) <= 18), digits).cast("long")
+
+
 def next_invoice_no(t: ShopTables, start: int = FIRST_INVOICE_NO) -> DataFrame:
-    """One above the largest all-digit invoice number in use, or ``start`` when none is positive."""
-    numbers = t.invoices.where(all_digits("invoice_no")) \
-        .select(F.col("invoice_no").cast("decimal(38,0)").alias("n"))
-    top = numbers.agg(F.max("n").alias("n"))
+    """One above the largest all-digit invoice number in use (see :func:`plain_number`), or ``start`` when none is positive."""
+    top = t.invoices.agg(F.max(plain_number("invoice_no")).alias("n"))
     return top.select(F.when(F.coalesce(F.col("n"), F.lit(0)) > 0, F.col("n") + 1)
                       .otherwise(F.lit(start)).cast("bigint").alias("next_invoice_no"))
 

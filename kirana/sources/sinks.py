@@ -27,22 +27,22 @@ def write_report(df: DataFrame, path: str, fmt: str = "json", mode: str = "error
 
 
 def publish_version(spark: SparkSession, changed: dict[str, DataFrame], root: str,
-                    current: dict[str, str], version: str | None = None,
-                    layout: dict[str, list[str | None]] | None = None) -> str:
+                    current: dict[str, list[str]], version: str | None = None,
+                    layout: dict[str, list[str | None]] | None = None, replace: bool = False) -> str:
     """Publish a new version of the stored tables under ``root`` as a manifest.
 
-    ``current`` maps every stored table to the path of its current files.
+    ``current`` maps every stored table to the paths of its current files.
     Tables in ``layout`` are already written: each is the list of files that
     make it up, ``None`` standing for its current files (a table that only
     grew is its old files plus the added ones). Other tables in ``changed``
     are written under ``root/versions/<version>``. The manifest, written
-    last, names every file of every table. Returns the version name.
+    last, names every file of every table. ``replace`` lets a run that was stopped publish its version again. Returns the version name.
     """
     version = version or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     base = f"{root.rstrip('/')}/versions/{version}"
-    paths: dict[str, list[str]] = {n: [current[n]] for n in STORED_TABLES}
+    paths: dict[str, list[str]] = {n: current[n] for n in STORED_TABLES}
     for name, files in (layout or {}).items():
-        paths[name] = [current[name] if f is None else f for f in files]
+        paths[name] = [p for f in files for p in (current[name] if f is None else [f])]
     for name, df in changed.items():
         if layout and name in layout:
             continue
@@ -51,18 +51,14 @@ def publish_version(spark: SparkSession, changed: dict[str, DataFrame], root: st
         paths[name] = [path]
     manifest = spark.createDataFrame([(n, p, version) for n in STORED_TABLES for p in paths[n]],
                                      "table string, path string, version string")
-    manifest.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/manifests/{version}")
+    manifest.coalesce(1).write.mode("overwrite" if replace else "errorifexists").json(f"{root.rstrip('/')}/manifests/{version}")
     return version
 
 
 def open_version(spark: SparkSession, root: str, version: str) -> ShopTables:
     """The stored tables as published in one version."""
-    rows = spark.read.json(f"{root.rstrip('/')}/manifests/{version}").select("table", "path").collect()
-    files: dict[str, list[str]] = {}
-    for r in rows:
-        files.setdefault(r["table"], []).append(r["path"])
     frames = {}
-    for name, parts in files.items():
+    for name, parts in version_files(spark, root, version).items():
         df = read_path(spark, parts[0], name)
         for extra in parts[1:]:
             df = df.unionByName(read_path(spark, extra, name))
@@ -70,6 +66,14 @@ def open_version(spark: SparkSession, root: str, version: str) -> ShopTables:
     return ShopTables(spark, None, frames)
 
 
-def current_paths(location: str) -> dict[str, str]:
+def version_files(spark: SparkSession, root: str, version: str) -> dict[str, list[str]]:
+    """The files of every table of a published version."""
+    files: dict[str, list[str]] = {}
+    for r in spark.read.json(f"{root.rstrip('/')}/manifests/{version}").select("table", "path").collect():
+        files.setdefault(r["table"], []).append(r["path"])
+    return files
+
+
+def current_paths(location: str) -> dict[str, list[str]]:
     """The paths of the stored tables at a plain location."""
-    return {n: f"{location.rstrip('/')}/{n}.parquet" for n in STORED_TABLES}
+    return {n: [f"{location.rstrip('/')}/{n}.parquet"] for n in STORED_TABLES}

@@ -57,8 +57,10 @@ class ShopTables:
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, code_periods: DataFrame | None = None):
         self.spark = spark
+        # Which product has a code while requests are applied in order: item_code, item_id, since and until (seq).
+        self.code_periods = code_periods
         self.location = location
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
@@ -86,7 +88,11 @@ class ShopTables:
         """A new bundle with some tables swapped for new versions."""
         merged = {n: self.table(n) for n in STORED_TABLES}
         merged.update(frames)
-        return ShopTables(self.spark, None, merged)
+        return ShopTables(self.spark, None, merged, self.code_periods)
+
+    def with_code_periods(self, code_periods: DataFrame) -> ShopTables:
+        """The same tables, with lines resolved to the product that has their code when their request is applied."""
+        return ShopTables(self.spark, self.location, self._frames, code_periods)
 
     def items(self):
         return [(n, self.table(n)) for n in STORED_TABLES]
