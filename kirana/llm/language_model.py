@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kirana.llm.chains import Chains
-from kirana.llm.text import REMEMBERED_WORDS, saved, spaced_words
+from kirana.llm.text import LONGEST_REMEMBERED, REMEMBERED_WORDS, saved, spaced_words
 from kirana.operators.folds import ship_with_tasks
 
 ENDING_BITS = 12
@@ -127,7 +127,7 @@ class WordCodes(dict):
     def __missing__(self, word: bytes) -> int:
         key = word_key(word)
         code = self.ranks.get(key, len(self.ranks) + (key & (ENDINGS - 1)))
-        if len(self) < REMEMBERED_WORDS:
+        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
             self[word] = code
         return code
 

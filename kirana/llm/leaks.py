@@ -3,8 +3,8 @@
 Of every run of k-word hashes in a sliding window the smallest is kept as a
 fingerprint, by documents and benchmark items alike. Two texts that share a
 passage of at least window + k - 1 words choose the same fingerprint inside it,
-so joining fingerprints finds every such passage; each hit is then extended word
-by word and counts if it is long enough. Items too short for that are compared
+so joining fingerprints finds every such passage. Each hit is then extended to the windows of words
+around it, which are compared with the items' windows. Items too short for that are compared
 whole.
 """
 
@@ -33,67 +33,69 @@ def fingerprints(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 class LeakIndex:
-    """Benchmark items by the fingerprints of their word windows."""
+    """Benchmark items by the fingerprints and hashes of their word windows."""
 
     def __init__(self, items: Iterable[tuple[object, str | None]], span: int):
         self.span, self.k = span, min(K, span)
         self.texts: list[tuple[object, list[bytes]]] = []
-        self.places = defaultdict(list)  # fingerprint -> (item number, position)
-        self.short = defaultdict(lambda: defaultdict(list))  # length -> hash -> item numbers
+        prints, self.windows = [np.zeros(0, np.uint64)], {}  # by length: hashes in order, item and position of each
+        places = defaultdict(list)
         hashes = WordHashes()
         for name, text in items:
             words = alphanumeric_words(text or "")
             if not words:
                 continue
-            number = len(self.texts)
+            coded, length = hashes.of(words), min(span, len(words))
+            if length == span:
+                grams = shingle_hashes(coded, self.k)
+                prints.append(grams[fingerprints(grams, span - self.k + 1)])
+            found, first = np.unique(shingle_hashes(coded, length), return_index=True)
+            places[length].append((found, np.full(len(found), len(self.texts)), first))
             self.texts.append((name, words))
-            coded = hashes.of(words)
-            if len(words) < span:
-                self.short[len(words)][int(shingle_hashes(coded, len(words))[0])].append(number)
-                continue
-            grams = shingle_hashes(coded, self.k)
-            for at in fingerprints(grams, span - self.k + 1):
-                self.places[int(grams[at])].append((number, int(at)))
+        self.prints = np.unique(np.concatenate(prints))
         self.maybe = np.zeros(1 << MAYBE_BITS, bool)  # by the low bits of a fingerprint
-        self.maybe[np.fromiter(self.places, np.uint64, len(self.places)) & np.uint64(len(self.maybe) - 1)] = True
-        self.known_short = {n: np.array(sorted(by), np.uint64) for n, by in self.short.items()}
+        self.maybe[self.prints & np.uint64(len(self.maybe) - 1)] = True
+        for length, parts in places.items():
+            found, item, at = map(np.concatenate, zip(*parts))
+            order = np.argsort(found, kind="stable")
+            self.windows[length] = found[order], item[order], at[order]
+
+    def starts(self, coded: np.ndarray) -> np.ndarray:
+        """Where windows of a document begin that hold a fingerprint which it shares with an item."""
+        grams = shingle_hashes(coded, self.k)
+        shared = np.flatnonzero(self.maybe[grams & np.uint64(len(self.maybe) - 1)])
+        shared = shared[np.isin(grams[shared], self.prints)]
+        if len(shared):  # most documents share none, and needn't choose fingerprints
+            shared = np.intersect1d(shared, fingerprints(grams, self.span - self.k + 1))
+        near = np.unique(shared[:, None] - np.arange(self.span - self.k + 1))
+        return near[(near >= 0) & (near <= len(coded) - self.span)]
 
     def hits(self, words: list[bytes], coded: np.ndarray) -> tuple[np.ndarray, set[int]]:
-        """Which words of a document lie in a shared passage, and the numbers of the items it shares them with."""
-        hit, found = np.zeros(len(words), bool), set()
-        if len(words) >= self.span and self.places:
-            grams = shingle_hashes(coded, self.k)
-            shared = np.flatnonzero(self.maybe[grams & np.uint64(len(self.maybe) - 1)]).tolist()
-            shared = [at for at in shared if int(grams[at]) in self.places]
-            if shared:  # most documents share none, and needn't choose fingerprints
-                shared = sorted({*shared} & {*fingerprints(grams, self.span - self.k + 1).tolist()})
-            for at in shared:
-                for number, place in self.places[int(grams[at])]:
-                    first, last = self.extended(words, at, self.texts[number][1], place)
-                    if last - first >= self.span:
-                        hit[first:last] = True
-                        found.add(number)
-        for length, known in self.known_short.items():
+        """Which words of a document lie in a shared window, and the numbers of the items it shares them with.
+
+        Each window is looked up once, and compared with the items once however often it recurs.
+        """
+        edges, found = np.zeros(len(words) + 1, np.int64), set()
+        for length, (known, items, places) in self.windows.items():
             if len(words) < length:
                 continue
-            grams = shingle_hashes(coded, length)
-            for at in np.flatnonzero(np.isin(grams, known)).tolist():
-                for number in self.short[length][int(grams[at])]:
-                    if words[at:at + length] == self.texts[number][1]:
-                        hit[at:at + length] = True
-                        found.add(number)
-        return hit, found
-
-    @staticmethod
-    def extended(words: list[bytes], at: int, item: list[bytes], place: int) -> tuple[int, int]:
-        """The longest run of equal words around word ``at`` of the document and ``place`` of the item."""
-        back = 0
-        while back < min(at, place) and words[at - back - 1] == item[place - back - 1]:
-            back += 1
-        ahead = 0
-        while at + ahead < len(words) and place + ahead < len(item) and words[at + ahead] == item[place + ahead]:
-            ahead += 1
-        return at - back, at + ahead
+            starts = self.starts(coded) if length == self.span else np.arange(len(words) - length + 1)
+            hashes = shingle_hashes(coded, length)[starts] if len(starts) else np.zeros(0, np.uint64)
+            held = np.isin(hashes, known)
+            starts, hashes = starts[held], hashes[held]
+            distinct, first = np.unique(hashes, return_index=True)
+            true = []
+            for window, at in zip(distinct, starts[first].tolist()):
+                low, high = np.searchsorted(known, window), np.searchsorted(known, window, "right")
+                same = {n for n, place in zip(items[low:high].tolist(), places[low:high].tolist())
+                        if self.texts[n][1][place:place + length] == words[at:at + length]}
+                found |= same
+                if same:
+                    true.append(window)
+            starts = starts[np.isin(hashes, np.array(true, np.uint64))]
+            edges[starts] += 1
+            np.subtract.at(edges, starts + length, 1)
+        return np.cumsum(edges[:-1]) > 0, found
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, span: int = 10, block_chars: int = 50_000_000,
@@ -119,11 +121,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, span: int = 10, block_char
     spark = docs.sparkSession
     state, fields = docs, "n_words long, n_hit long, items array<string>"
     for block in range(blocks):
-        shared = spark.sparkContext.broadcast([tuple(r) for r in items.where(block_of == block).collect()])
+        # A worker keeps the broadcast value between tasks, and with it the index.
+        shared = spark.sparkContext.broadcast({"items": [tuple(r) for r in items.where(block_of == block).collect()]})
         last = block == blocks - 1
 
         def start(shared=shared, last=last):
-            index, hashes = LeakIndex(shared.value, span), WordHashes()
+            if "index" not in shared.value:
+                shared.value["index"] = LeakIndex(shared.value.pop("items"), span)
+            index, hashes = shared.value["index"], WordHashes()
 
             def look(text, before=None, listed=()):
                 words = alphanumeric_words(text or "")

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
+from kirana.llm.text import LONGEST_REMEMBERED
 from kirana.operators.folds import ship_with_tasks
 
 # Letters whose lower case and normal form are themselves: a run of them is one unit of the tokenizer.
@@ -59,7 +60,7 @@ class TokenIds(dict):
         else:
             written = stem.encode().decode("latin-1").translate(self.letters)
             ids = self.packed([t.id for t in self.tokenizer.model.tokenize(written)])
-        if len(self) < REMEMBERED_WORDS:
+        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
             self[word] = ids
         return ids
 

@@ -3,7 +3,8 @@
 Besides three known forms, every long unbroken string is scanned with a
 sliding window whose Shannon entropy is kept up to date from character
 counts, one character in and one out. Each character class has its own window
-and threshold. A known credential inside such a string, or a part of it that holds a
+and threshold. Names, paths and titles run together can look as mixed, but are made of words: a window in which
+enough neighbouring letters are common pairs is no secret. A known credential inside such a string, or a part of it that holds a
 phrase of the allow-list, is cut out, and what stands beside it is scanned on its own.
 """
 
@@ -30,9 +31,16 @@ LEAST_ASSIGNED, LEAST_ACCESS_KEY = 12, 18
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 CLASSES = (
     ("hex", re.compile(r"[0-9a-fA-F]+"), 20, 3.0),
-    ("alphanumeric", re.compile(r"[A-Za-z0-9]+"), 20, 3.7),
-    ("base64", re.compile(r"[A-Za-z0-9+/_-]+"), 20, 3.8),
+    ("alphanumeric", re.compile(r"[A-Za-z0-9]+"), 20, 3.3),
+    ("base64", re.compile(r"[A-Za-z0-9+/_-]+"), 20, 3.3),
 )
+# The most common pairs of letters in English words, and the least share of them among a window's pairs if it is made of words.
+COMMON_PAIRS = frozenset("""
+ab ac ad ag ai al am an ap ar as at ay bl bu ca ce ch ci ck cl co ct cu de di do ea ec ed ee el em en ep er es et ev ex ey
+fe fi fo fr ge gh ha he ho ht ic id ie if ig il im in io ir is it iv ke la ld le li ll lo lu ly ma me mi mo mp na nc nd ne ng ni
+no ns nt oc od of ol om on oo op or os ot ou ov ow pa pe pl po pr ra re ri ro rs rt ry sa se sh si so sp ss st su ta te th ti to
+tr ts tu ty ul un up ur us ut ve vi wa we wh wi wo""".split())
+WORDLIKE = 0.36
 # Phrases (lower case) of long strings that are no secrets: placeholders, alphabets, integrity hashes, address parts.
 ALLOWED = ("example", "placeholder", "changeme", "xxxxxxxx", "00000000", "abcdefghij", "0123456789",
            "sha256-", "sha384-", "sha512-", "www/", "http")
@@ -42,8 +50,15 @@ PART_REST = re.compile(r"[^/+_-]*")
 DIGEST = re.compile(r"(?:[a-z0-9+/]{86}|[a-z0-9+/]{64}|[a-z0-9+/]{43})(?![a-z0-9+/])")
 
 
+def oddness(first: str, second: str) -> float:
+    """How a pair of characters speaks against words: below 0 for common pairs, above for others with a letter, else 0."""
+    if (first + second).lower() in COMMON_PAIRS:
+        return WORDLIKE - 1
+    return WORDLIKE if first.isalnum() and second.isalnum() and (first.isalpha() or second.isalpha()) else 0.0
+
+
 def random_span(string: str, window: int, least_bits: float) -> tuple[int, int] | None:
-    """From the first to the last character that lies in a window of at least ``least_bits`` of entropy.
+    """From the first to the last character that lies in a window of at least ``least_bits`` of entropy and isn't made of words.
 
     With counts c in a window of n characters the entropy is
     log2(n) - sum(c log2 c) / n, so a step changes only two terms of the sum.
@@ -52,6 +67,8 @@ def random_span(string: str, window: int, least_bits: float) -> tuple[int, int]
         return None
     weight = [c * math.log2(c) if c else 0.0 for c in range(window + 2)]
     most = (math.log2(window) - least_bits) * window + 1e-9
+    pairs = [0.0, *map(oddness, string, string[1:])]
+    odd = 0.0  # above 0 if too few of the window's pairs are common
     counts: dict[str, int] = {}
     total, first, last = 0.0, -1, -1
     for i, char in enumerate(string):
@@ -63,7 +80,9 @@ def random_span(string: str, window: int, least_bits: float) -> tuple[int, int]
             c = counts[old]
             total += weight[c - 1] - weight[c]
             counts[old] = c - 1
-        if i >= window - 1 and total <= most:
+            odd -= pairs[i - window + 1]
+        odd += pairs[i]
+        if i >= window - 1 and total <= most and odd > -1e-9:
             first, last = (i - window + 1 if first < 0 else first), i + 1
     return None if first < 0 else (first, last)
 
@@ -112,8 +131,8 @@ def secret_spans(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[in
             if len(string) < len(m[0]):
                 start += len(string) - len(string.lstrip(SEPARATORS))
                 string = string.strip(SEPARATORS)
-            if not string or string.islower() and string.isalpha():
-                continue  # nothing, or a long word
+            if not string:
+                continue
             _, _, window, bits = next(c for c in CLASSES if c[1].fullmatch(string))
             if span := random_span(string, window, bits):
                 found.append((start + span[0], 3, start + span[1]))

@@ -1,9 +1,11 @@
 import random
 import re
+import time
 
 from made_up import invented_text, table
 
-from kirana.llm.leaks import find_leaks, without_leaks
+from kirana.llm.leaks import LeakIndex, find_leaks, without_leaks
+from kirana.llm.text import WordHashes
 
 
 def words(text):
@@ -50,3 +52,12 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id int, text string")
     assert find_leaks(table(spark, []), benchmark).count() == 0
     assert find_leaks(table(spark, [(1, "a b")]), benchmark).first().n_hit == 0
+
+
+def test_long_runs_of_one_word():
+    index = LeakIndex([(1, "zero " * 1000), (2, "zero " * 12 + "one")], 10)
+    words = [b"zero"] * 100_000
+    started = time.process_time()
+    hit, found = index.hits(words, WordHashes().of(words))
+    assert hit.all() and found == {0, 1}
+    assert time.process_time() - started < 2
