@@ -14,14 +14,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.plans import (accounts, audit, dashboard, day_close, documents, feed_apply, intake, loyalty, loyalty_changes, lookup, master_changes,
-                          product_checks, profit, purchase_changes, purchases, reorder, sale_changes, sales, stock, table_audit, tax)
+from kirana.plans import (accounts, audit, dashboard, day_close, documents, feed_apply, forecast, intake, line_repair, loyalty, loyalty_changes, lookup, master_changes,
+                          product_checks, profit, purchase_changes, purchases, reorder, sale_changes, sales, stock, stock_history, table_audit, tax)
 from kirana.plans.changes import ChangeResult
 from kirana.session import scratch_location
 from kirana.sources import feed, requests, sinks
 from kirana.sources.schemas import FEED_SCHEMA, TABLE_SCHEMAS
 from kirana.sources.tables import load_tables, table_row_counts
-from kirana.streaming import feed_ingest, loyalty_cards, sales_totals, stock_levels
+from kirana.streaming import current_sales, feed_ingest, loyalty_cards, sales_totals, stock_levels
 from kirana.streaming.common import stream_folder, stream_table
 
 # The standing reporting window of the books: both closed years of the
@@ -427,7 +427,7 @@ def _published(spark: SparkSession, location: str, change: Callable[..., ChangeR
     Tables that only grew keep their files and get the new rows as added ones.
     The refused requests are written to ``refused/<version>`` before the version is published.
     """
-    root = publish_to or scratch_location(spark, change.__name__)
+    root = publish_to or scratch_location(spark, "changes")
     result = change(load_tables(spark, location), feed.read_feed(spark, location))
     version = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     layout: dict[str, list[str | None]] = {}
@@ -571,6 +571,14 @@ def stream_stock_levels(spark: SparkSession, location: str) -> DataFrame:
     return stock_levels.read_stock_levels(spark, f"{work}/sink")
 
 
+def stream_current_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Every day's sale totals kept by a stream of the feed's sales, edits and deletions."""
+    work = scratch_location(spark, "stream_current_sales")
+    t = load_tables(spark, location)
+    current_sales.run_current_sales(t, stream_table(spark, location, "shop_feed", FEED_SCHEMA), f"{work}/sink", f"{work}/checkpoint")
+    return current_sales.read_current_sales(t, f"{work}/sink")
+
+
 def stream_loyalty_cards(spark: SparkSession, location: str) -> DataFrame:
     """Card state per phone kept by a stream of the feed's loyalty commands."""
     work = scratch_location(spark, "stream_loyalty_cards")
@@ -646,6 +654,31 @@ def stock_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return product_checks.stock_reconciliation(load_tables(spark, location))
 
 
+def settle_supplier_accounts(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """What is still owed on each purchase bill once all payments and advances are settled."""
+    return accounts.settle_supplier_accounts(load_tables(spark, location), as_of)
+
+
+def month_end_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Stock and its cost at every month end, for each product that had any."""
+    return stock_history.month_end_stock(load_tables(spark, location))
+
+
+# Blocks of four weeks that the standing forecast covers: one in the past to judge it by, and the coming one.
+FORECAST_TEST, FORECAST_START = dt.date(2026, 12, 4), dt.date(2027, 1, 1)
+
+
+def demand_forecast(spark: SparkSession, location: str, test_start: dt.date = FORECAST_TEST,
+                    start: dt.date = FORECAST_START) -> DataFrame:
+    """Weekly sales forecasts of the products selling now."""
+    return forecast.demand_forecast(load_tables(spark, location), test_start, start)
+
+
+def repair_sale_items(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+    """Give sale lines without a product the one they belong to; one row per such line."""
+    return _published(spark, location, lambda t, _: line_repair.repair_sale_items(t), publish_to)
+
+
 def items_bought_together(spark: SparkSession, location: str, least_bills: int = 5) -> DataFrame:
     """Pairs of products that customers buy on the same bill."""
     return product_checks.items_bought_together(load_tables(spark, location), least_bills)

@@ -86,6 +86,17 @@ def floored_level(opening: Column, movement: Column, keys: list[str], order: lis
     return running - F.least(F.lit(0), lowest), running
 
 
+def chunk_summaries(movements: DataFrame, keys: list[str], order: list[str], movement: str = "qty",
+                    dtype: str = "decimal(18,3)") -> DataFrame:
+    """What each chunk of movements does to a level that is floored at 0 after every step: L becomes max(L + a, b).
+
+    ``keys`` tell one chunk from another. Returns them with a (the chunk's total) and b (its level when started from 0).
+    """
+    level, _ = floored_level(F.lit(0), F.col(movement), keys, order)
+    return (movements.withColumn("_level", level.cast(dtype)).groupBy(*keys)
+            .agg(F.sum(movement).cast(dtype).alias("a"), F.max_by("_level", F.struct(*order)).alias("b")))
+
+
 def floored_final_level(movements: DataFrame, keys: list[str], order: list[str], chunk: Column,
                         movement: str = "qty", opening: Column | None = None,
                         dtype: str = "decimal(18,3)") -> DataFrame:

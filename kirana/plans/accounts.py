@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,38 @@ def supplier_statement(t: ShopTables) -> DataFrame:
                     (F.col("_balance_before") + F.col("_running")).cast("decimal(18,2)").alias("balance")))
 
 
+def settle_supplier_accounts(t: ShopTables, as_of: dt.date) -> DataFrame:
+    """What is really still owed on each purchase bill: purchase_id, distributor_id, total, paid, credited, owed, days_overdue.
+
+    A payment pays the bill that it names, if that is its own distributor's. Advances, payments naming any other
+    bill and what was paid beyond a total are the distributor's credit, which pays its open bills by date, then id.
+    Bills and payments of 0 or less are left out. Open amounts are summed by day first, so no task sorts
+    a whole distributor.
+    """
+    bills = t.purchase_bills.select(F.col("id").alias("purchase_id"), "distributor_id", "bill_date", "due_date",
+                                    effective_bill_total().cast("decimal(18,2)").alias("total")).where("total > 0")
+    payments = t.supplier_payments.where("amount > 0")
+    direct = payments.groupBy("purchase_id", "distributor_id").agg(F.sum("amount").alias("direct"))
+    open_bills = (bills.join(direct, ["purchase_id", "distributor_id"], "left")
+                  .withColumn("paid", F.least("total", F.coalesce("direct", F.lit(0))).cast("decimal(18,2)"))
+                  .withColumn("open", F.col("total") - F.col("paid")))
+    money = payments.groupBy("distributor_id").agg(F.sum("amount").alias("money"))
+    used = open_bills.groupBy("distributor_id").agg(F.sum("paid").alias("used"))
+    credit = used.join(money, "distributor_id").select("distributor_id", (F.col("money") - F.col("used")).alias("credit"))
+    days = (open_bills.groupBy("distributor_id", "bill_date").agg(F.sum("open").alias("_open"))
+            .select("distributor_id", "bill_date", F.coalesce(F.sum("_open").over(
+                Window.partitionBy("distributor_id").orderBy("bill_date").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier")))
+    today = Window.partitionBy("distributor_id", "bill_date").orderBy("purchase_id").rowsBetween(Window.unboundedPreceding, 0)
+    left = F.coalesce("credit", F.lit(0)) - F.col("earlier") - F.col("today") + F.col("open")
+    settled = (open_bills.withColumn("today", F.sum("open").over(today)).join(days, ["distributor_id", "bill_date"])
+               .join(credit, "distributor_id", "left")
+               .withColumn("credited", F.greatest(F.least(left, "open"), F.lit(0)).cast("decimal(18,2)"))
+               .withColumn("owed", (F.col("open") - F.col("credited")).cast("decimal(18,2)")))
+    late = F.when((F.col("owed") > 0) & (F.col("due_date") < F.lit(as_of)), F.datediff(F.lit(as_of), "due_date"))
+    return settled.select("purchase_id", "distributor_id", "total", "paid", "credited", "owed",
+                          F.coalesce(late, F.lit(0)).cast("int").alias("days_overdue"))
+
+
 def customer_accounts(t: ShopTables) -> DataFrame:
     """One account for each ten-digit phone number on a sale or stamp card: spending, debt, visits and cards.
 

@@ -1,35 +1,31 @@
 """Current quantity of every stock batch under a stream of receipts and sales.
 
-Each movement is applied in order and the level is floored at 0 after
+Each movement is applied in order of time and the level is floored at 0 after
 every step, so overselling is forgotten and a later receipt starts from 0.
-The state per (item, batch) is its level and the order key of the last
-movement applied. Movements must arrive in time order across
-micro-batches; inside one micro-batch they are sorted.
+Movements may arrive late: the state of a batch is a short sum for each month, and
+only months that a new movement falls in are worked out again.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kirana.functions.text import strip_ws
-from kirana.operators.folds import floored_final_level, ship_with_tasks
+from kirana.operators.folds import chunk_summaries, floored_final_level
 from kirana.sources.tables import ShopTables
-from kirana.streaming.common import latest_per_key, run_available
+from kirana.streaming.common import latest_per_key
 
 MOVEMENT = T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("batch_no", T.StringType()),
     T.StructField("at", T.TimestampNTZType()), T.StructField("kind", T.IntegerType()),
     T.StructField("line_id", T.LongType()), T.StructField("qty", T.DecimalType(18, 3))])
-RESULT = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("batch_no", T.StringType()),
-                       T.StructField("qty", T.DecimalType(18, 3))])
-_STATE = "level string"
+MONTH, ORDER = ["item_id", "batch_no", "month"], ["at", "kind", "line_id"]
+STORED = T.StructType([*MOVEMENT.fields, T.StructField("month", T.StringType()), T.StructField("epoch", T.LongType())])
+SUMS = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("batch_no", T.StringType()),
+                     T.StructField("month", T.StringType()), T.StructField("a", T.DecimalType(18, 3)),
+                     T.StructField("b", T.DecimalType(18, 3))])
 
 
 def stock_movements(t: ShopTables) -> DataFrame:
@@ -59,33 +55,37 @@ def stock_levels_batch(movements: DataFrame) -> DataFrame:
     return final.select("item_id", "batch_no", F.col("level").alias("qty"))
 
 
-def _step(key, pdfs, state):
-    # Quantities arrive as integer thousandths, so the fold is exact in int64.
-    level = int(state.get[0]) if state.exists else 0
-    parts = list(pdfs)
-    batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    order = np.lexsort((batch["line_id"].to_numpy(), batch["kind"].to_numpy(), batch["at"].to_numpy()))
-    steps = batch["milli"].to_numpy()[order]
-    # Floored at 0 after every step: final = L0 + P_n - min(0, L0 + min_k P_k).
-    prefix = np.cumsum(steps)
-    level = int(level + prefix[-1] - min(0, level + int(prefix.min())))
-    state.update((str(level),))
-    yield pd.DataFrame({"item_id": [key[0]], "batch_no": [key[1]],
-                        "qty": [Decimal(level).scaleb(-3)]}, dtype=object)
+def keep_movements(sink: str):
+    """A foreachBatch function that stores movements by month and sums up anew the months of batches that they fall in.
 
+    A sum tells what a month does to any level before it, so a late movement changes its own month's sum only. All
+    that a micro-batch writes goes to folders of its own epoch, replaced if it runs again.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        new = batch.withColumn("month", F.date_format("at", "yyyy-MM"))
+        new.repartition("month").write.mode("overwrite").partitionBy("month").parquet(f"{sink}/movements/epoch={epoch}")
+        touched = spark.read.schema(STORED).parquet(f"{sink}/movements/epoch={epoch}").select(*MONTH).distinct()
+        stored = spark.read.option("basePath", f"{sink}/movements").schema(STORED).parquet(f"{sink}/movements") \
+            .where((F.col("epoch") <= epoch) & F.col("month").isin([r["month"] for r in touched.select("month").distinct().collect()]))
+        named = touched.select(*[F.col(c).alias(f"_{c}") for c in MONTH])
+        same = F.col("item_id").eqNullSafe(F.col("_item_id")) & (F.col("batch_no") == F.col("_batch_no")) & (F.col("month") == F.col("_month"))
+        chunk_summaries(stored.join(named, same, "left_semi"), MONTH, ORDER).write.mode("overwrite") \
+            .parquet(f"{sink}/months/epoch={epoch}")
 
-def stock_levels_stream(movements_stream: DataFrame) -> DataFrame:
-    """Keyed state per (item, batch): the level after all movements seen so far."""
-    ship_with_tasks()
-    milli = movements_stream.select("item_id", "batch_no", "at", "kind", "line_id",
-                                    (F.col("qty") * 1000).cast("long").alias("milli"))
-    return milli.groupBy("item_id", "batch_no").applyInPandasWithState(
-        _step, RESULT, _STATE, "update", GroupStateTimeout.NoTimeout)
+    return write
 
 
 def run_stock_levels(movements_stream: DataFrame, sink: str, checkpoint: str) -> None:
-    run_available(stock_levels_stream(movements_stream), sink, checkpoint, "update")
+    """Take in all movements available now, in any order of time."""
+    query = (movements_stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+             .foreachBatch(keep_movements(sink.rstrip("/"))).start())
+    query.awaitTermination()
 
 
 def read_stock_levels(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(spark, sink, RESULT, ["item_id", "batch_no"]).orderBy("item_id", "batch_no")
+    """The current level of every batch: its months' latest sums, applied in order."""
+    months = latest_per_key(spark, f"{sink.rstrip('/')}/months", SUMS, MONTH)
+    applied = F.aggregate(F.array_sort(F.collect_list(F.struct("month", "a", "b"))), F.lit(0).cast("decimal(18,3)"),
+                          lambda level, m: F.greatest(level + m["a"], m["b"]).cast("decimal(18,3)"))
+    return months.groupBy("item_id", "batch_no").agg(applied.alias("qty")).orderBy("item_id", "batch_no")

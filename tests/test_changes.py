@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import json
 from decimal import Decimal as D
 
@@ -83,13 +85,12 @@ def test_whole_feed_counts_and_stock_never_negative(spark, data_root, scratch):
     location = str(data_root / "sf0.001")
     t = load_tables(spark, location)
     raw = read_feed(spark, location)
-    summary, changed, layout = feed_apply.apply_shop_feed(t, raw, f"{scratch}/stage")
-    counts = {r["kind"]: r for r in rows(summary)}
-    per_kind = {r["kind"]: r["count"] for r in rows(distinct_requests(raw).groupBy("kind").count())}
-    assert {k: v["requests"] for k, v in counts.items()} == per_kind
-    unreadable = {r["kind"]: r["count"] for r in rows(quarantined(raw).groupBy("kind").count())}
-    assert {k: v["unreadable"] for k, v in counts.items() if v["unreadable"]} == unreadable
+    report, refused, changed, layout = feed_apply.apply_shop_feed(t, raw, f"{scratch}/stage")
+    assert sorted(r["seq"] for r in rows(report)) == sorted(r["seq"] for r in rows(distinct_requests(raw)))
+    assert {r["seq"] for r in rows(refused.where("reason = 'invalid_json'"))} == {r["seq"] for r in rows(quarantined(raw))}
     stock = changed["stock_batches"]
+    units = [df.agg(F.sum("current_qty")).first()[0] for df in (t.stock_batches, stock)]
+    assert report.agg(F.sum("stock_change")).first()[0] == units[1] - units[0]
     assert stock.where(F.col("current_qty") < 0).count() == 0
     assert stock.count() == stock.select("item_id", "batch_no").distinct().count()
     # Sale lines only grew or were deleted from; the published version reads the same rows.
@@ -105,12 +106,13 @@ def test_requests_after_the_deletion_of_their_document(spark):
                      (3, "sale_payment", '{"invoiceId": 7}'), (4, "sale_edit", '{"id": 7}'),
                      (5, "purchase_edit", '{"purchaseId": 7}'), (6, "purchase_delete", '{"id": 7}'),
                      (7, "purchase_payment", '{"purchaseId": 7}'), (8, "purchase_payment", '{"distributorId": 1}')])
-    assert {r["seq"] for r in rows(feed_apply.sent_after_deletion(distinct_requests(f)))} == {3, 4, 7}
+    assert {r["seq"] for r in rows(feed_apply.sent_after_deletion(feed_apply.named_documents(distinct_requests(f))))} == {3, 4, 7}
 
 
 def test_published_feed_needs_no_other_folder(spark, data_root, scratch):
     location = str(data_root / "sf0.001")
-    version = jobs.apply_shop_feed(spark, location, f"{scratch}/shop").first()["version"]
+    jobs.apply_shop_feed(spark, location, f"{scratch}/shop")
+    version = os.listdir(f"{scratch}/shop/manifests")[0]
     files = [r["path"] for r in rows(spark.read.json(f"{scratch}/shop/manifests/{version}"))]
     assert all(path.startswith((f"{scratch}/shop/", location)) for path in files)
     assert open_version(spark, f"{scratch}/shop", version).loyalty_cards.where("id <= 0 OR created_at IS NULL").isEmpty()
