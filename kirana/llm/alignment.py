@@ -30,7 +30,7 @@ from kirana.operators.folds import ship_with_tasks
 from kirana.session import computed_once
 
 # Neither tokenizer joins what stands on both sides of such a place.
-CUTS = re.compile(r"(?<! )(?= \S)")
+CUTS = re.compile(r"(?<! )(?= \S)|(?<=[a-z])(?=[.,\n])")
 # Words and bytes of them that a worker remembers before it starts over.
 MOST_WORDS, MOST_BYTES = 300_000, 16_000_000
 
@@ -40,6 +40,8 @@ POSTINGS = """block long, slot int, n_a long, n_b long, n_groups long, n_links l
 
 def overlaps(first: list[int], second: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     """From tokens' lengths in bytes: pairs of tokens that share bytes, and where both sides end, as token counts."""
+    if len(first) == 1 or len(second) == 1:
+        return [(i, j) for i in range(len(first)) for j in range(len(second))], [(len(first), len(second))]
     links, ends = [], []
     i = j = 0
     end_i, end_j = first[0], second[0]
@@ -66,6 +68,8 @@ class Grown:
         self.rows, self.length = np.zeros((1024, width), np.int64), 0
 
     def add(self, new: list[tuple]) -> None:
+        if not new:
+            return
         while self.length + len(new) > len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
         self.rows[self.length:self.length + len(new)] = new
@@ -83,6 +87,9 @@ class Words:
         self.first_bytes = {i: bytes(written[ord(c)] for c in t) for t, i in tokenizer.get_vocab(with_added_tokens=False).items()}
         self.second_bytes = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()
                              for i, p in enumerate(map(pieces.id_to_piece, range(pieces.vocab_size())))]
+        self.first_sizes = {i: len(b) for i, b in self.first_bytes.items()}
+        self.second_sizes = [*map(len, self.second_bytes)]
+        self.names = [*map(str, range(max(len(self.first_bytes), len(self.second_bytes)) + 1))]
         self.forget()
 
     def forget(self) -> None:
@@ -108,22 +115,30 @@ class Words:
         if not new:
             return
         encoded = self.first.encode_batch_fast(new, add_special_tokens=False)
-        for word, one, two in zip(new, encoded, self.second.encode([w[1:] for w in new], num_threads=1)):
+        # The second side puts a space before each text. Where there is none, a letter stands in for what came before.
+        pieces = self.second.encode([w[1:] if w[0] == " " else "a" + w for w in new], num_threads=1)
+        names, one, two, sizes, pairs = self.names, self.first_bytes, self.second_bytes, [], []
+        one_size, two_size = self.first_sizes, self.second_sizes
+        for word, a, b in zip(new, [e.ids for e in encoded], pieces):
             self.number[word] = len(self.number)
-            self.held += len(word)
-            a, b, text = one.ids, two, word.encode()
-            a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-            if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
-                self.sizes.add([(0, 0, 0, 0, 0)])
+            self.held += len(word) + 8 * len(a)
+            if word[0] != " ":
+                b = b[1:]
+            if not (word.isascii() and word.isprintable()) and not (
+                    b"".join([one[i] for i in a]) == b"".join([two[i] for i in b]) == word.encode()):
+                sizes.append((0, 0, 0, 0, 0))
                 self.groups.append("")
                 continue
-            links, ends = overlaps([*map(len, a_bytes)], [*map(len, b_bytes)])
-            starts = [(0, 0), *ends]
-            self.groups.append(";".join(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}"
-                                        for (i, j), (k, m) in zip(starts, ends)))
-            self.sizes.add([(len(a), len(b), len(ends), len(links), self.pairs.length)])
-            self.pairs.add([(a[i] << 16 | b[j],) for i, j in links])
-            self.held += 8 * len(links)
+            links, ends = overlaps([one_size[i] for i in a], [two_size[i] for i in b])
+            sizes.append((len(a), len(b), len(ends), len(links), self.pairs.length + len(pairs)))
+            pairs += [(a[i] << 16 | b[j],) for i, j in links]
+            groups, i, j = [], 0, 0
+            for k, m in ends:
+                groups.append(",".join([names[x] for x in a[i:k]]) + "|" + ",".join([names[x] for x in b[j:m]]))
+                i, j = k, m
+            self.groups.append(";".join(groups))
+        self.sizes.add(sizes)
+        self.pairs.add(pairs)
 
 
 def bitmap(slots: np.ndarray, size: int) -> bytes:
@@ -238,7 +253,7 @@ def hand_out(bitmaps: pa.Table, counts: pa.Table) -> pa.Table:
 
 
 def align_tokens(docs: DataFrame, first_file: str | None = None, second_file: str | None = None,
-                 block_links: int = 4_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 block_links: int = 1_500_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256.
 
     A text, with a space before it, is encoded by a byte-level BPE (A) and by a
@@ -248,7 +263,7 @@ def align_tokens(docs: DataFrame, first_file: str | None = None, second_file: st
 
     Null and empty texts, and those that a vocabulary can't give back, have no tokens: zeros and an empty digest.
     Repeated rows count each; null ids and empty tables pass through. The files default to
-    ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in TOKENIZER_DIR. No piece of the latter may join the end of a word to a space.
+    ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in TOKENIZER_DIR. No piece of the latter may join the end of a word to a space, comma, full stop or line end.
     """
     folder = os.environ.get("TOKENIZER_DIR", "")
     index = computed_once(index_links(docs, first_file or os.path.join(folder, "byte_bpe_50k.json"),
