@@ -32,7 +32,7 @@ from kirana.session import computed_once
 # Neither tokenizer joins what stands on both sides of such a place.
 CUTS = re.compile(r"(?<! )(?= \S)|(?<=[a-z])(?=[.,\n])")
 # Words and bytes of them that a worker remembers before it starts over.
-MOST_WORDS, MOST_BYTES = 300_000, 16_000_000
+MOST_WORDS, MOST_BYTES = 700_000, 48_000_000
 
 POSTINGS = """block long, slot int, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string,
               pair long, digit int, n_docs long, n int, docs binary"""
