@@ -198,6 +198,7 @@ def index_links(docs: DataFrame, first_file: str, second_file: str, block_links:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         if "words" not in known:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core; threads only cost time here
             known["words"] = Words(Tokenizer.from_str(known["first"]), SentencePieceProcessor(model_proto=known["second"]))
         words = known["words"]
         block, names, sizes, digests, links, held = TaskContext.get().partitionId() << 32, [], [], [], [], 0
