@@ -2,13 +2,14 @@
 
 Texts are folded first: letters of other scripts that look like Latin ones, and
 digits or signs put in their place, become those letters. One automaton then finds
-all lexicon entries at the starts of words. An entry inside an exception phrase,
+all lexicon entries: whole words, and beginnings of longer ones. An entry inside an exception phrase,
 where its word is harmless, doesn't count. Weights add up, are set against the
 text's length, and a logistic regression turns both into a score.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 import ahocorasick
@@ -24,19 +25,25 @@ LOOKALIKES = "аеорсухіјѕһԁкмтвнԛԝ" "αεορυικντχ" "01
 LETTERS = "aeopcyxijshdkmtbhqw" "aeopuikvtx" "oieastbas"
 
 # Harmless phrases with words that are often insults.
-EXCEPTIONS = ("trash can", "trash bin", "trash bag", "trash collection", "clown fish", "clownfish", "circus clown",
-              "pond scum", "sore loser award", "idiot proof")
+EXCEPTIONS = ("trash can", "trash cans", "trash bin", "trash bins", "trash bag", "trash bags", "trash collection",
+              "clown fish", "clownfish", "circus clown", "circus clowns", "pond scum", "sore loser award", "idiot proof")
 
+# Letters in a beginning that stands for all words it starts. Whole words of any length are entries too.
 SHORTEST, LONGEST = 4, 10
 
 
 class Folding(dict):
-    """Translation table: lookalikes to letters, letters to lower case, all else to a space."""
+    """Translation table: lookalikes to letters, letters to lower case, all else to a space.
+
+    Vowel signs and accents stay in their word. Chinese characters and kana, written without spaces, are words of their own.
+    """
 
     def __missing__(self, code: int) -> str:
         char = chr(code)
-        low = char.lower()
-        self[code] = low if char.isalpha() and len(low) == 1 else " "
+        if 0x3041 <= code <= 0x9FFF and char.isalpha() or code >= 0x20000:
+            self[code] = f" {char} "
+        else:
+            self[code] = char.lower() if char.isalpha() or unicodedata.category(char)[0] == "M" else " "
         return self[code]
 
 
@@ -49,7 +56,7 @@ def folding() -> Folding:
 
 @dataclass
 class ToxicityModel:
-    """Weight by entry (a word's first letters), exception phrases, and the weights of the final regression."""
+    """Weight by entry (a word's first letters, or a whole word with a space after it), exception phrases, and the weights of the final regression."""
 
     lexicon: dict[str, float]
     exceptions: tuple[str, ...]
@@ -57,27 +64,37 @@ class ToxicityModel:
 
 
 def entry_finder(lexicon: dict[str, float], exceptions: tuple[str, ...]):
-    """A function from a text to (sum of entry weights, entries found, words)."""
+    """A function from a text to (sum of entry weights, entries found, words).
+
+    The heaviest entry of a word counts, unless the word begins inside an exception phrase, whose last word must be whole.
+    """
     table = folding()
     found = ahocorasick.Automaton()
     for entry, weight in lexicon.items():
-        found.add_word(" " + entry, (len(entry), weight))
-    for phrase in exceptions:
-        found.add_word(" " + phrase.translate(table), (len(phrase), None))
+        found.add_word(" " + entry, (len(entry), weight, False))
+    for phrase in {p.translate(table) + " " for p in exceptions}:
+        # A phrase may be an entry too.
+        found.add_word(" " + phrase, (len(phrase), lexicon.get(phrase, 0.0), True))
     found.make_automaton()
 
     def find(text: str) -> tuple[float, int, int]:
-        folded = " " + text.translate(table)
+        folded = f" {text.translate(table)} "
         best: dict[int, float] = {}  # word start: its heaviest entry
         harmless = []
-        for end, (length, weight) in (found.iter(folded) if len(found) else ()):
+        for end, (length, weight, excused) in (found.iter(folded) if len(found) else ()):
             start = end - length
-            if weight is None:
+            if excused:
                 harmless.append((start, end))
-            else:
+            if weight:
                 best[start] = max(best.get(start, 0.0), weight)
-        weights = [w for at, w in best.items() if not any(s <= at < e for s, e in harmless)]
-        return sum(weights), len(weights), folded.count(" ")
+        harmless.sort(reverse=True)
+        weights, harmless_to = [], 0
+        for start in sorted(best):
+            while harmless and harmless[-1][0] <= start:
+                harmless_to = max(harmless_to, harmless.pop()[1])
+            if start >= harmless_to:
+                weights.append(best[start])
+        return sum(weights), len(weights), folded.count(" ") - 1
     return find
 
 
@@ -87,18 +104,18 @@ def measures(weight: float, entries: int, words: int) -> list[float]:
 
 
 def learn_lexicon(sample: DataFrame, most_entries: int) -> dict[str, float]:
-    """Beginnings of words that toxic documents hold far more often than others, with their log odds.
+    """Words and beginnings of words that toxic documents hold far more often than others, with their log odds.
 
-    ``sample`` has text and label. A beginning is kept if its count among toxic
-    documents is too unlikely to be chance, given how many beginnings there are.
+    ``sample`` has text and label. An entry is kept if its count among toxic
+    documents is too unlikely to be chance, given how many there are, and if no shorter one says as much.
     """
     def start():
         table = folding()
 
-        def beginnings(text):
-            words = set((text or "").translate(table).split())
-            return ([*{w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}],)
-        return beginnings
+        def entries(text):
+            words = set((text or "").translate(table).split(" ")) - {""}
+            return ([*{w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}, *(w + " " for w in words)],)
+        return entries
 
     totals = sample.agg(F.count(F.lit(1)), F.sum("label")).first()
     toxic = totals[1] or 0
@@ -118,7 +135,7 @@ def learn_lexicon(sample: DataFrame, most_entries: int) -> dict[str, float]:
             .orderBy(F.desc("surprise"), "entry").limit(most_entries).collect())
     lexicon: dict[str, float] = {}
     for row in sorted(kept, key=lambda r: (len(r.entry), r.entry)):
-        shorter = max((lexicon.get(row.entry[:n], 0.0) for n in range(SHORTEST, len(row.entry))), default=0.0)
+        shorter = max((lexicon.get(row.entry[:n], 0.0) for n in range(SHORTEST, min(len(row.entry), LONGEST + 1))), default=0.0)
         if row.weight > shorter + 0.5:
             lexicon[row.entry] = row.weight
     return lexicon
@@ -149,7 +166,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", s
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, ``score`` (0 to 1) and ``entries`` found. Null and empty texts have none."""
+    """One row per document: id, ``score`` (0 to 1) and ``entries`` found.
+
+    Null and empty texts have no entries. Repeated rows are scored each; null ids and empty tables pass through.
+    """
     def start():
         find = entry_finder(model.lexicon, model.exceptions)
 
