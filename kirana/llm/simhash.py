@@ -207,7 +207,9 @@ def one_of_each(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS,
     _, rooted = fingerprint_groups(docs, shingle, most_bits, id_col, text_col)
     kept = rooted.groupBy("root").agg(F.min("least").alias("least")).where("least IS NOT NULL").select(
         F.col("least.id").alias("_kept"), F.col("least.text_hash").alias("_kept_hash"))
-    chosen = (docs.withColumn("_text_hash", F.xxhash64(text_col))
-              .join(kept, (F.col(id_col) == F.col("_kept")) & (F.col("_text_hash") == F.col("_kept_hash")), "left_semi")
-              .dropDuplicates([id_col, "_text_hash"]).drop("_text_hash"))
-    return chosen.unionByName(docs.where(F.col(id_col).isNull()))
+    # Packed into one column each, so that no name can clash with a column of the documents.
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[id_col].alias("id"),
+                       F.xxhash64(docs[text_col]).alias("text_hash"))
+    chosen = (rows.join(kept, (F.col("id") == F.col("_kept")) & (F.col("text_hash") == F.col("_kept_hash")), "left_semi")
+              .dropDuplicates(["id", "text_hash"]).select("row.*"))
+    return chosen.unionByName(docs.where(docs[id_col].isNull()))

@@ -75,3 +75,10 @@ def test_different_texts_of_one_id_all_stay(spark):
     texts = ["ra mo tel vin", "ra mo tel vin", "sto ka lor it qu", "Ben vin sto mo ra"]
     kept = one_of_each(table(spark, [(7, t) for t in texts] + [(8, texts[2])])).collect()
     assert sorted((r.doc_id, r.text) for r in kept) == sorted({(7, t) for t in texts})
+
+
+def test_columns_of_any_name(spark):
+    docs = table(spark, [(1, "ra mo tel vin"), (2, "ra mo tel vin")]).selectExpr(
+        "*", "1 AS _text_hash", "2 AS text_hash", "3 AS id", "4 AS _kept", "5 AS `a.b`")
+    kept = one_of_each(docs)
+    assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1]
