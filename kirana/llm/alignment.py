@@ -212,11 +212,12 @@ def index_links(docs: DataFrame, first_file: str, second_file: str, block_links:
                 yield rows(block=[block] * len(found["pair"]), **found)
 
         for batch in batches:
-            texts = [CUTS.split(" " + text) if text else [] for text in batch.column(1).to_pylist()]
-            texts = [t[1:] if t and not t[0] else t for t in texts]
-            for name, text in zip(batch.column(0).to_pylist(), texts):
-                words.learn(text)
-                number = np.fromiter(map(words.number.__getitem__, text), np.int64, len(text))
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                split = CUTS.split(" " + text) if text else []
+                if split and not split[0]:
+                    split = split[1:]
+                words.learn(split)
+                number = np.fromiter(map(words.number.__getitem__, split), np.int64, len(split))
                 names.append(name)
                 whole, pairs = words.of(number)
                 sizes.append(whole)
