@@ -20,7 +20,7 @@ from kirana.plans.changes import ChangeResult
 from kirana.session import scratch_location
 from kirana.sources import feed, requests, sinks
 from kirana.sources.schemas import FEED_SCHEMA, TABLE_SCHEMAS
-from kirana.sources.tables import load_tables, table_row_counts
+from kirana.sources.tables import current_paths, load_tables, table_row_counts
 from kirana.streaming import current_sales, feed_ingest, loyalty_cards, sales_totals, stock_levels
 from kirana.streaming.common import stream_folder, stream_table
 
@@ -381,17 +381,19 @@ def parse_purchase_requests(spark: SparkSession, location: str, out: str | None
                                "gst_mode", "grand_total", "rounded_grand_total", "n_lines")
 
 
-def validate_sales(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+def validate_sales(spark: SparkSession, location: str, out: str | None = None,
+                   feed_at: str | None = None) -> DataFrame:
     """First broken rule of every new-sale request; refused requests are written under ``out``."""
-    docs = requests.parse_sale_requests(feed.read_feed(spark, location))
+    docs = requests.parse_sale_requests(feed.read_feed(spark, feed_at or location))
     verdicts = intake.validate_sales(docs.headers)
     _stored(spark, "validate_sales", out, refused=verdicts.where(~F.col("accepted")))
     return verdicts.select("seq", "accepted", "reason")
 
 
-def validate_purchases(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+def validate_purchases(spark: SparkSession, location: str, out: str | None = None,
+                       feed_at: str | None = None) -> DataFrame:
     """First broken rule of every purchase request; refused requests are written under ``out``."""
-    docs = requests.parse_purchase_requests(feed.read_feed(spark, location))
+    docs = requests.parse_purchase_requests(feed.read_feed(spark, feed_at or location))
     verdicts = intake.validate_purchases(load_tables(spark, location), docs.headers, docs.lines)
     _stored(spark, "validate_purchases", out, refused=verdicts.where(~F.col("accepted")))
     return verdicts.select("seq", "accepted", "reason")
@@ -418,17 +420,22 @@ def login_audit(spark: SparkSession, location: str, start: dt.date = AUDIT_START
 
 # --- changes from the request feed -----------------------------------------
 # Each publishes one new version of the stored tables under ``publish_to``, with
-# the refused requests beside it, and returns the job's report.
+# the refused requests beside it, and returns the job's report. ``location`` may be a
+# published version (see sources.tables.version_location); the folder ``feed_at`` then holds the feed.
 
 def _published(spark: SparkSession, location: str, change: Callable[..., ChangeResult],
-               publish_to: str | None) -> DataFrame:
-    """Apply ``change`` to the feed and write all it produced; without a target, into a fresh scratch folder.
+               publish_to: str | None, feed_at: str | None = None) -> DataFrame:
+    """Apply ``change`` to the feed and publish what it produced."""
+    return _publish(spark, location, change(load_tables(spark, location), feed.read_feed(spark, feed_at or location)), publish_to)
+
+
+def _publish(spark: SparkSession, location: str, result: ChangeResult, publish_to: str | None) -> DataFrame:
+    """Write all that a change of the tables at ``location`` produced; without a target, into a fresh scratch folder.
 
     Tables that only grew keep their files and get the new rows as added ones.
     The refused requests are written to ``refused/<version>`` before the version is published.
     """
     root = publish_to or scratch_location(spark, "changes")
-    result = change(load_tables(spark, location), feed.read_feed(spark, location))
     version = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     layout: dict[str, list[str | None]] = {}
     for name, rows in (result.appended or {}).items():
@@ -436,7 +443,7 @@ def _published(spark: SparkSession, location: str, change: Callable[..., ChangeR
         rows.write.parquet(added)
         layout[name] = [None, added]
     result.refused.write.parquet(f"{root}/refused/{version}")
-    sinks.publish_version(spark, result.tables, root, sinks.current_paths(location), version, layout)
+    sinks.publish_version(spark, result.tables, root, current_paths(spark, location), version, layout)
     return result.summary
 
 
@@ -448,69 +455,82 @@ def _stored(spark: SparkSession, name: str, out: str | None, **parts: DataFrame
             rows.write.parquet(f"{root}/{part}")
 
 
-def post_sales(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def post_sales(spark: SparkSession, location: str, publish_to: str | None = None,
+               feed_at: str | None = None) -> DataFrame:
     """Post the feed's accepted new sales; one row per posted sale."""
-    return _published(spark, location, sale_changes.post_sales, publish_to)
+    return _published(spark, location, sale_changes.post_sales, publish_to, feed_at)
 
 
-def amend_sales(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def amend_sales(spark: SparkSession, location: str, publish_to: str | None = None,
+                feed_at: str | None = None) -> DataFrame:
     """Apply the feed's sale edits; one row per edited invoice."""
-    return _published(spark, location, sale_changes.amend_sales, publish_to)
+    return _published(spark, location, sale_changes.amend_sales, publish_to, feed_at)
 
 
-def apply_sale_payments(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def apply_sale_payments(spark: SparkSession, location: str, publish_to: str | None = None,
+                        feed_at: str | None = None) -> DataFrame:
     """Record the feed's later sale payments; one row per paid invoice."""
-    return _published(spark, location, sale_changes.apply_sale_payments, publish_to)
+    return _published(spark, location, sale_changes.apply_sale_payments, publish_to, feed_at)
 
 
-def delete_invoices(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def delete_invoices(spark: SparkSession, location: str, publish_to: str | None = None,
+                    feed_at: str | None = None) -> DataFrame:
     """Apply the feed's invoice deletions; one row per request."""
-    return _published(spark, location, sale_changes.delete_invoices, publish_to)
+    return _published(spark, location, sale_changes.delete_invoices, publish_to, feed_at)
 
 
-def post_purchases(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def post_purchases(spark: SparkSession, location: str, publish_to: str | None = None,
+                   feed_at: str | None = None) -> DataFrame:
     """Post the feed's accepted purchase bills; one row per posted bill."""
-    return _published(spark, location, purchase_changes.post_purchases, publish_to)
+    return _published(spark, location, purchase_changes.post_purchases, publish_to, feed_at)
 
 
-def amend_purchases(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def amend_purchases(spark: SparkSession, location: str, publish_to: str | None = None,
+                    feed_at: str | None = None) -> DataFrame:
     """Apply the feed's purchase-bill edits; one row per edited bill."""
-    return _published(spark, location, purchase_changes.amend_purchases, publish_to)
+    return _published(spark, location, purchase_changes.amend_purchases, publish_to, feed_at)
 
 
-def delete_purchases(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def delete_purchases(spark: SparkSession, location: str, publish_to: str | None = None,
+                     feed_at: str | None = None) -> DataFrame:
     """Apply the feed's purchase-bill deletions; one row per request."""
-    return _published(spark, location, purchase_changes.delete_purchases, publish_to)
+    return _published(spark, location, purchase_changes.delete_purchases, publish_to, feed_at)
 
 
-def post_supplier_payments(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def post_supplier_payments(spark: SparkSession, location: str, publish_to: str | None = None,
+                           feed_at: str | None = None) -> DataFrame:
     """Validate and record the feed's supplier payments; one row per request."""
-    return _published(spark, location, purchase_changes.post_supplier_payments, publish_to)
+    return _published(spark, location, purchase_changes.post_supplier_payments, publish_to, feed_at)
 
 
-def upsert_products(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def upsert_products(spark: SparkSession, location: str, publish_to: str | None = None,
+                    feed_at: str | None = None) -> DataFrame:
     """Apply the feed's product requests; the catalogue afterwards."""
-    return _published(spark, location, master_changes.upsert_products, publish_to)
+    return _published(spark, location, master_changes.upsert_products, publish_to, feed_at)
 
 
-def add_distributors(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def add_distributors(spark: SparkSession, location: str, publish_to: str | None = None,
+                     feed_at: str | None = None) -> DataFrame:
     """Apply the feed's new-distributor requests; one row per request."""
-    return _published(spark, location, master_changes.add_distributors, publish_to)
+    return _published(spark, location, master_changes.add_distributors, publish_to, feed_at)
 
 
-def add_manual_stock(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def add_manual_stock(spark: SparkSession, location: str, publish_to: str | None = None,
+                     feed_at: str | None = None) -> DataFrame:
     """Apply the feed's stock receipts without a bill; one row per changed batch."""
-    return _published(spark, location, master_changes.add_manual_stock, publish_to)
+    return _published(spark, location, master_changes.add_manual_stock, publish_to, feed_at)
 
 
-def adjust_batches(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def adjust_batches(spark: SparkSession, location: str, publish_to: str | None = None,
+                   feed_at: str | None = None) -> DataFrame:
     """Apply the feed's batch corrections; one row per request."""
-    return _published(spark, location, master_changes.adjust_batches, publish_to)
+    return _published(spark, location, master_changes.adjust_batches, publish_to, feed_at)
 
 
-def apply_loyalty_commands(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def apply_loyalty_commands(spark: SparkSession, location: str, publish_to: str | None = None,
+                           feed_at: str | None = None) -> DataFrame:
     """Apply the feed's card commands; one row per card afterwards."""
-    return _published(spark, location, loyalty_changes.apply_loyalty_commands, publish_to)
+    return _published(spark, location, loyalty_changes.apply_loyalty_commands, publish_to, feed_at)
 
 
 def allocate_first_expiry(spark: SparkSession, location: str) -> DataFrame:
@@ -524,7 +544,8 @@ def dashboard_snapshot(spark: SparkSession, location: str, as_of: dt.date = AS_O
     return dashboard.dashboard_snapshot(load_tables(spark, location), as_of, custom)
 
 
-def apply_shop_feed(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def apply_shop_feed(spark: SparkSession, location: str, publish_to: str | None = None,
+                    feed_at: str | None = None) -> DataFrame:
     """Apply the whole feed in the order of its requests and publish one new version of the tables.
 
     All files of the version are written under ``publish_to`` (by default a fresh
@@ -533,21 +554,22 @@ def apply_shop_feed(spark: SparkSession, location: str, publish_to: str | None =
     """
     root = publish_to or scratch_location(spark, "apply_shop_feed")
     version = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    requests_made = feed.read_feed(spark, location)
+    requests_made = feed.read_feed(spark, feed_at or location)
     report, refused, changed, layout = feed_apply.apply_shop_feed(load_tables(spark, location), requests_made,
                                                                   f"{root}/versions/{version}")
     refused.write.parquet(f"{root}/refused/{version}")
     audit.build_login_audit(requests_made).write.mode("append").parquet(f"{root}/login_audit")
-    sinks.publish_version(spark, changed, root, sinks.current_paths(location), version, layout)
+    sinks.publish_version(spark, changed, root, current_paths(spark, location), version, layout)
     return report
 
 
-def close_shop_days(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
+def close_shop_days(spark: SparkSession, location: str, publish_to: str | None = None,
+                    feed_at: str | None = None) -> DataFrame:
     """Close each day of the feed on top of the version of the day before; one row per day with the position it leaves.
 
     Versions are published under ``publish_to`` (by default a fresh scratch folder). Days closed there before stay as they are.
     """
-    return day_close.close_days(feed.read_feed(spark, location), location, publish_to or scratch_location(spark, "close_shop_days"))
+    return day_close.close_days(feed.read_feed(spark, feed_at or location), location, publish_to or scratch_location(spark, "close_shop_days"))
 
 
 # --- streams ---------------------------------------------------------------
@@ -676,7 +698,7 @@ def demand_forecast(spark: SparkSession, location: str, test_start: dt.date = FO
 
 def repair_sale_items(spark: SparkSession, location: str, publish_to: str | None = None) -> DataFrame:
     """Give sale lines without a product the one they belong to; one row per such line."""
-    return _published(spark, location, lambda t, _: line_repair.repair_sale_items(t), publish_to)
+    return _publish(spark, location, line_repair.repair_sale_items(load_tables(spark, location)), publish_to)
 
 
 def items_bought_together(spark: SparkSession, location: str, least_bills: int = 5) -> DataFrame:

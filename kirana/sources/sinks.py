@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kirana.sources.schemas import STORED_TABLES
-from kirana.sources.tables import ShopTables, read_path
+from kirana.sources.tables import ShopTables, load_tables, version_location
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "json", mode: str = "errorifexists") -> str:
@@ -51,29 +51,10 @@ def publish_version(spark: SparkSession, changed: dict[str, DataFrame], root: st
         paths[name] = [path]
     manifest = spark.createDataFrame([(n, p, version) for n in STORED_TABLES for p in paths[n]],
                                      "table string, path string, version string")
-    manifest.coalesce(1).write.mode("overwrite" if replace else "errorifexists").json(f"{root.rstrip('/')}/manifests/{version}")
+    manifest.coalesce(1).write.mode("overwrite" if replace else "errorifexists").json(version_location(root, version))
     return version
 
 
 def open_version(spark: SparkSession, root: str, version: str) -> ShopTables:
     """The stored tables as published in one version."""
-    frames = {}
-    for name, parts in version_files(spark, root, version).items():
-        df = read_path(spark, parts[0], name)
-        for extra in parts[1:]:
-            df = df.unionByName(read_path(spark, extra, name))
-        frames[name] = df
-    return ShopTables(spark, None, frames)
-
-
-def version_files(spark: SparkSession, root: str, version: str) -> dict[str, list[str]]:
-    """The files of every table of a published version."""
-    files: dict[str, list[str]] = {}
-    for r in spark.read.json(f"{root.rstrip('/')}/manifests/{version}").select("table", "path").collect():
-        files.setdefault(r["table"], []).append(r["path"])
-    return files
-
-
-def current_paths(location: str) -> dict[str, list[str]]:
-    """The paths of the stored tables at a plain location."""
-    return {n: [f"{location.rstrip('/')}/{n}.parquet"] for n in STORED_TABLES}
+    return load_tables(spark, version_location(root, version))

@@ -19,6 +19,9 @@ from kirana.sources.schemas import STORED_TABLES, TABLE_SCHEMAS
 # Tables that may be absent from an older installation; they read as empty.
 OPTIONAL_TABLES = ("stock_batches",)
 
+# The folder that holds one manifest for each published version: the files that make up its tables.
+MANIFESTS = "manifests"
+
 
 def conform_legacy(df: DataFrame, table: str) -> DataFrame:
     """Bring a table read under its schema into the one shape later jobs use.
@@ -98,9 +101,31 @@ class ShopTables:
         return [(n, self.table(n)) for n in STORED_TABLES]
 
 
+def version_location(root: str, version: str) -> str:
+    """The location of a version published under ``root``; every job accepts it in place of a folder of tables."""
+    return f"{root.rstrip('/')}/{MANIFESTS}/{version}"
+
+
+def current_paths(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    """The files of every stored table at a location: a folder of tables, or a published version."""
+    if location.rstrip("/").split("/")[-2:-1] != [MANIFESTS]:
+        return {n: [f"{location.rstrip('/')}/{n}.parquet"] for n in STORED_TABLES}
+    files: dict[str, list[str]] = {}
+    for r in spark.read.json(location).select("table", "path").collect():
+        files.setdefault(r["table"], []).append(r["path"])
+    return files
+
+
 def load_tables(spark: SparkSession, location: str) -> ShopTables:
-    """Open the stored shop tables at ``location``."""
-    return ShopTables(spark, location)
+    """Open the stored shop tables at ``location``: a folder of tables, or a published version."""
+    if location.rstrip("/").split("/")[-2:-1] != [MANIFESTS]:
+        return ShopTables(spark, location)
+    frames = {}
+    for name, parts in current_paths(spark, location).items():
+        frames[name] = read_path(spark, parts[0], name)
+        for added in parts[1:]:
+            frames[name] = frames[name].unionByName(read_path(spark, added, name))
+    return ShopTables(spark, None, frames)
 
 
 def table_row_counts(t: ShopTables) -> DataFrame:

@@ -13,8 +13,8 @@ from kirana import jobs
 from kirana.plans import feed_apply, intake, master_changes
 from kirana.sources.feed import distinct_requests, quarantined, read_feed, write_request_tables
 from kirana.sources.requests import parse_purchase_requests
-from kirana.sources.sinks import current_paths, open_version, publish_version
-from kirana.sources.tables import load_tables
+from kirana.sources.sinks import open_version, publish_version
+from kirana.sources.tables import current_paths, load_tables
 from tests.helpers import feed, rows, shop
 
 
@@ -61,7 +61,7 @@ def test_product_upserts(spark):
 def test_published_version_round_trip(spark, sf001, scratch):
     t = load_tables(spark, sf001)
     changed = {"invoices": t.invoices.where(F.col("id") % 2 == 0)}
-    version = publish_version(spark, changed, f"{scratch}/shop", current_paths(sf001), version="v1")
+    version = publish_version(spark, changed, f"{scratch}/shop", current_paths(spark, sf001), version="v1")
     opened = open_version(spark, f"{scratch}/shop", version)
     assert opened.invoices.count() == changed["invoices"].count()
     assert opened.invoices.exceptAll(changed["invoices"]).count() == 0
@@ -94,7 +94,7 @@ def test_whole_feed_counts_and_stock_never_negative(spark, data_root, scratch):
     assert stock.where(F.col("current_qty") < 0).count() == 0
     assert stock.count() == stock.select("item_id", "batch_no").distinct().count()
     # Sale lines only grew or were deleted from; the published version reads the same rows.
-    version = publish_version(spark, changed, f"{scratch}/shop", current_paths(location), layout=layout)
+    version = publish_version(spark, changed, f"{scratch}/shop", current_paths(spark, location), layout=layout)
     opened = open_version(spark, f"{scratch}/shop", version)
     for name in ("invoices", "invoice_lines", "purchase_lines", "stock_batches"):
         assert opened.table(name).exceptAll(changed[name]).count() == 0
