@@ -27,6 +27,15 @@ def ids(spark, job, kind, first, second, *names):
     return [[r.id for r in tables[name].select("id").collect()] for name in names]
 
 
+@pytest.mark.parametrize("job, kind, first, second, names", [
+    (sale_changes.amend_sales, "sale_edit", SALE | {"invoiceNo": "1", "invoiceId": 1}, SALE | {"invoiceNo": "2", "invoiceId": 2},
+     ["invoice_lines", "invoice_tenders"]),
+], ids=["amend_sales"])
+def test_lines_and_payments_get_their_own_ids(spark, job, kind, first, second, names):
+    for found in ids(spark, job, kind, first, second, *names):
+        assert len(set(found)) == 4 and min(found) > 0
+
+
 def test_stamps_get_their_own_ids(spark):
     found, = ids(spark, loyalty_changes.apply_loyalty_commands, "card_stamp", {"cardId": 1}, {"cardId": 2}, "card_stamps")
     assert len(set(found)) == 2 and min(found) > 0
