@@ -32,7 +32,9 @@ def ids(spark, job, kind, first, second, *names):
     (sale_changes.amend_sales, "sale_edit", SALE | {"invoiceNo": "1", "invoiceId": 1}, SALE | {"invoiceNo": "2", "invoiceId": 2},
      ["invoice_lines", "invoice_tenders"]),
     (purchase_changes.post_purchases, "purchase", BILL | {"billNo": "8"}, BILL | {"billNo": "9"}, ["purchase_lines"]),
-], ids=["post_sales", "amend_sales", "post_purchases"])
+    (purchase_changes.amend_purchases, "purchase_edit", BILL | {"billNo": "1", "purchaseId": 1}, BILL | {"billNo": "2", "purchaseId": 2},
+     ["purchase_lines", "supplier_payments"]),
+], ids=["post_sales", "amend_sales", "post_purchases", "amend_purchases"])
 def test_lines_and_payments_get_their_own_ids(spark, job, kind, first, second, names):
     for found in ids(spark, job, kind, first, second, *names):
         assert len(set(found)) == 4 and min(found) > 0
