@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kirana.plans import loyalty_changes, purchase_changes, sale_changes
+from kirana.plans.feed_apply import apply_shop_feed
 from tests.helpers import feed, shop
 
 FIRST, SECOND = 3, 4_000_000_000_000_000
@@ -43,3 +44,15 @@ def test_lines_and_payments_get_their_own_ids(spark, job, kind, first, second, n
 def test_stamps_get_their_own_ids(spark):
     found, = ids(spark, loyalty_changes.apply_loyalty_commands, "card_stamp", {"cardId": 1}, {"cardId": 2}, "card_stamps")
     assert len(set(found)) == 2 and min(found) > 0
+
+
+def test_whole_feed_gives_every_new_row_an_id(spark, scratch):
+    t = shop(spark, products=[{"id": 5, "code": "C", "name": "A"}], distributors=[{"id": 4, "name": "D"}])
+    receipt = {"itemId": 5, "batchNo": "M", "qty": 3, "userId": 1}
+    requests = feed(spark, [(1, "purchase", json.dumps(BILL | {"billNo": "8"})), (2, "stock_receipt", json.dumps(receipt)),
+                            (3, "sale", json.dumps(SALE | {"invoiceNo": "8"}))])
+    report, _, tables, _ = apply_shop_feed(t, requests.withColumn("seq", F.col("seq") * SECOND), scratch)
+    assert report.where("applied").count() == 3
+    for name, n in {"purchase_lines": 2, "stock_batches": 2, "invoice_lines": 2, "invoice_tenders": 2}.items():
+        found = {r.id for r in tables[name].select("id").collect()}
+        assert len(found) == n and None not in found
