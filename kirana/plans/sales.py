@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from kirana.functions.dates import in_period, period_rows, shop_week
 from kirana.functions.text import contains_pattern, strip_ws
-from kirana.plans.common import (attach_scalar, mean_2dp, money_sum, period_labels, qty_sum,
-                                 sale_lines_in_period, searches_met, trimmed_name_groups)
+from kirana.plans.common import (attach_scalar, money_sum, period_labels, qty_sum,
+                                 sale_lines_in_period, searches_met, summed_by_bill, trimmed_name_groups)
 from kirana.sources.tables import ShopTables
 
 TOTAL = "rounded_final_total"
@@ -22,11 +22,14 @@ TOTAL = "rounded_final_total"
 
 def _item_groups(t: ShopTables, start, end, with_price: bool) -> DataFrame:
     lines = trimmed_name_groups(sale_lines_in_period(t, start, end, ()))
-    aggs = [qty_sum("qty", "qty"), money_sum("amount", "revenue"),
-            F.count_distinct("invoice_id").alias("invoices")]
+    sums = [F.sum("qty").alias("qty"), F.sum("amount").alias("amount")]
+    aggs = [qty_sum("qty", "qty"), money_sum("amount", "revenue"), F.count("invoice_id").alias("invoices")]
     if with_price:
-        aggs.append(mean_2dp("price").alias("avg_price"))
-    return lines.groupBy("item_code", "item_name").agg(*aggs)
+        sums += [F.sum("price").alias("price"), F.count("price").alias("prices")]
+        mean = F.sum("price").cast("decimal(24,2)") / F.sum("prices")
+        aggs.append(F.round(mean, 2).cast("decimal(18,2)").alias("avg_price"))
+    keys = ["item_code", "item_name"]
+    return summed_by_bill(t, lines, keys, *sums).groupBy(*keys).agg(*aggs)
 
 
 def sales_top_items(t: ShopTables, start: dt.date | None = None, end: dt.date | None = None,
