@@ -16,3 +16,12 @@ def test_bills_are_counted_once_in_as_many_tasks_as_the_table_is_large(spark, mo
     assert summed.rdd.getNumPartitions() >= 40
     assert rows(sales.sales_top_items(t)) == [{"item_code": "C", "item_name": "A", "qty": D(40), "revenue": D(400), "invoices": 20,
                                                "avg_price": D(10)}]
+
+
+def test_lines_meet_their_bills_in_as_many_tasks_as_the_table_is_large(spark, monkeypatch):
+    t = shop(spark, invoices=[{"id": n, "invoice_date": "2026-12-01"} for n in range(20)],
+             invoice_lines=[{"id": n, "invoice_id": n % 25} for n in range(50)])
+    monkeypatch.setattr(common, "LINES_PER_TASK", 1)
+    met = common.sale_lines_in_period(t, None, None)
+    assert met.rdd.getNumPartitions() >= 50
+    assert sorted(r.id for r in met.collect()) == [n for n in range(50) if n % 25 < 20]
