@@ -29,7 +29,15 @@ def fingerprints(hashes: np.ndarray, window: int) -> np.ndarray:
     if len(hashes) < window:
         return np.zeros(0, np.int64)
     rows = np.lib.stride_tricks.sliding_window_view(hashes, window)
-    return np.unique(np.arange(len(rows)) + window - 1 - rows[:, ::-1].argmin(axis=1))
+    chosen = np.arange(len(rows)) + window - 1 - rows[:, ::-1].argmin(axis=1)
+    return chosen[np.append(True, chosen[1:] != chosen[:-1])]  # never falls from one window to the next
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
 class LeakIndex:
@@ -64,11 +72,14 @@ class LeakIndex:
         """Where windows of a document begin that hold a fingerprint which it shares with an item."""
         grams = shingle_hashes(coded, self.k)
         shared = np.flatnonzero(self.maybe[grams & np.uint64(len(self.maybe) - 1)])
-        shared = shared[np.isin(grams[shared], self.prints)]
-        if len(shared):  # most documents share none, and needn't choose fingerprints
-            shared = np.intersect1d(shared, fingerprints(grams, self.span - self.k + 1))
-        near = np.unique(shared[:, None] - np.arange(self.span - self.k + 1))
-        return near[(near >= 0) & (near <= len(coded) - self.span)]
+        shared = shared[among(grams[shared], self.prints)]
+        if not len(shared):  # most documents share none, and needn't choose fingerprints
+            return shared
+        shared = shared[among(shared, fingerprints(grams, self.span - self.k + 1))]
+        near = (shared[:, None] - np.arange(self.span - self.k + 1)).ravel()
+        begins = np.zeros(len(coded) - self.span + 1, bool)
+        begins[near[(near >= 0) & (near < len(begins))]] = True
+        return np.flatnonzero(begins)
 
     def hits(self, words: list[bytes], coded: np.ndarray) -> tuple[np.ndarray, set[int]]:
         """Which words of a document lie in a shared window, and the numbers of the items it shares them with.
@@ -81,7 +92,7 @@ class LeakIndex:
                 continue
             starts = self.starts(coded) if length == self.span else np.arange(len(words) - length + 1)
             hashes = shingle_hashes(coded, length)[starts] if len(starts) else np.zeros(0, np.uint64)
-            held = np.isin(hashes, known)
+            held = among(hashes, known)
             starts, hashes = starts[held], hashes[held]
             distinct, first = np.unique(hashes, return_index=True)
             true = []
@@ -92,7 +103,7 @@ class LeakIndex:
                 found |= same
                 if same:
                     true.append(window)
-            starts = starts[np.isin(hashes, np.array(true, np.uint64))]
+            starts = starts[among(hashes, np.array(true, np.uint64))]
             edges[starts] += 1
             np.subtract.at(edges, starts + length, 1)
         return np.cumsum(edges[:-1]) > 0, found
