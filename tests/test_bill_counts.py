@@ -25,3 +25,12 @@ def test_lines_meet_their_bills_in_as_many_tasks_as_the_table_is_large(spark, mo
     met = common.sale_lines_in_period(t, None, None)
     assert met.rdd.getNumPartitions() >= 50
     assert sorted(r.id for r in met.collect()) == [n for n in range(50) if n % 25 < 20]
+
+
+def test_monthly_sales_deal_lines_and_bills_alike(spark, monkeypatch):
+    t = shop(spark, invoices=[{"id": n, "invoice_date": "2026-12-01", "rounded_final_total": 2} for n in range(20)],
+             invoice_lines=[{"id": n, "invoice_id": n % 25, "qty": 1} for n in range(50)])
+    monkeypatch.setattr(common, "LINES_PER_TASK", 1)
+    monthly = sales.sales_monthly(t)
+    assert monthly._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") >= 3
+    assert rows(monthly) == [{"month": "2026-12", "bills": 20, "total": D(40), "units": D(40)}]
