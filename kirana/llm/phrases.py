@@ -82,8 +82,8 @@ class Phrases:
 
 
 def added_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, where each stands first, and the sum of its weights."""
-    order = np.argsort(keys, kind="stable")
+    """Distinct keys, a place where each stands, and the sum of its weights."""
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     return keys[first], order[first], np.add.reduceat(weights[order], first) if len(first) else weights[:0]
