@@ -69,7 +69,8 @@ class Phrases:
         self.begins = self.inside.copy()
         for back in range(1, OVERLAP + 1):
             self.begins[last - back] = False
-        self.hashes = [mixed(word ^ hashes.of([n.encode() for n in languages])[self.chunk])]  # by size, then place
+        # By size, then place. A language is mixed first, or "en" among German words would count as "de" among English ones.
+        self.hashes = [mixed(word ^ mixed(hashes.of([n.encode() for n in languages]))[self.chunk])]
         for size in range(2, OVERLAP + 2):
             self.hashes.append(mixed(self.hashes[-1][:-1] * STEP + word[size - 1:]))
 

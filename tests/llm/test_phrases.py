@@ -54,5 +54,12 @@ def test_phrases_equal_a_direct_count(spark, rows):
         assert sorted(map(tuple, mine_phrases(docs, least, most=most, bits=16).collect())) == mined(rows, least, most)
 
 
+def test_words_named_like_a_language(spark):
+    rows = [("en en de la", "de")] * 3 + [("de de de la en", "en")] * 4
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    found = {(r.lang, r.phrase): r.n for r in count_phrases(docs, 3, 16).collect()}
+    assert found == {(lang, p): n for lang, f in counted(rows).items() for p, n in f.items()}
+
+
 def test_no_documents(spark):
     assert mine_phrases(spark.createDataFrame([], "text string, lang string"), bits=16).count() == 0
