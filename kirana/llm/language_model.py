@@ -30,6 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from kirana.llm.chains import Chains
 from kirana.llm.text import LONGEST_REMEMBERED, REMEMBERED_WORDS, saved, spaced_words
 from kirana.operators.folds import ship_with_tasks
+from kirana.session import computed_once
 
 ENDING_BITS = 12
 ENDINGS = 1 << ENDING_BITS
@@ -179,55 +180,82 @@ def expectations(model: Model, classes: np.ndarray, lengths: np.ndarray) -> tupl
     return state[:len(lengths)].sum(axis=0), moves, emitted
 
 
-def coded_blocks(batches: Iterator[pa.RecordBatch], codes: WordCodes, column: int, tokens: int):
-    """(words' codes by document, rows, words of each) in blocks of about ``tokens`` tokens."""
-    held, rows, size = [], [], 0
+def coded_documents(docs: DataFrame, learn: Column, vocabulary: Vocabulary, block_tokens: int, id_col: str, text_col: str) -> DataFrame:
+    """``row, id, learnt, codes, rare`` of every document: codes of its words and the end, and the keys of those not listed.
+
+    ``row`` tells documents apart, ``codes`` are 32-bit integers. The texts are split and looked up once here;
+    each pass of the training and the scoring read the codes.
+    """
+    ship_with_tasks()
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.__dict__)
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                         F.coalesce(learn, F.lit(False)).alias("learnt"), F.col(text_col).alias("text"))
+    schema = T.StructType(source.schema.fields[:3] + T._parse_datatype_string("codes binary, rare array<long>").fields)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, made = WordCodes(Vocabulary(**shared.value)), to_arrow_schema(schema)
+        listed = len(codes.ranks)
+        for batch in batches:
+            held, rare, size, start = [], [], 0, 0
+            for i, text in enumerate(batch.column(3), 1):
+                words = spaced_words(text.as_py() or "")
+                found = codes.of(words)
+                rare.append([word_key(words[k]) if k < len(words) else END for k in np.flatnonzero(found >= listed).tolist()])
+                held.append(found.tobytes())
+                size += len(found)
+                if size >= block_tokens or i == batch.num_rows:
+                    kept = [batch.column(c).slice(start, i - start).cast(made.field(c).type) for c in range(3)]
+                    yield pa.RecordBatch.from_arrays([*kept, pa.array(held, made.field(3).type), pa.array(rare, made.field(4).type)],
+                                                     schema=made)
+                    held, rare, size, start = [], [], 0, i
+
+    return computed_once(source.mapInArrow(code, schema), "coded_documents")
+
+
+def code_blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
+    """(codes, tokens of each document, their rows) in blocks of about ``tokens`` tokens; the last column has the codes."""
     for batch in batches:
-        for row in zip(*batch.columns):
-            words = spaced_words(row[column].as_py() or "")
-            held.append(codes.of(words))
-            rows.append((row, [words[i] for i in np.flatnonzero(held[-1][:-1] >= len(codes.ranks)).tolist()]))
-            size += len(held[-1])
-            if size >= tokens:
-                yield held, rows
-                held, rows, size = [], [], 0
-    if held:
-        yield held, rows
-
-
-def neighbour_counts(texts: DataFrame, vocabulary: Vocabulary, groups: np.ndarray, block_tokens: int) -> np.ndarray:
-    """How often a class of one group is followed by one of another in all of ``texts``; ``groups`` has each class's group."""
+        texts = batch.column(batch.num_columns - 1).to_pylist()
+        lengths = np.array([len(t) // 4 for t in texts], np.int64)
+        block = (np.cumsum(lengths) - lengths) // tokens
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield np.frombuffer(b"".join(texts[start:end]), np.int32), lengths[start:end], batch.slice(start, end - start)
+
+
+def neighbour_counts(coded: DataFrame, vocabulary: Vocabulary, groups: np.ndarray, block_tokens: int) -> np.ndarray:
+    """How often a class of one group is followed by one of another in all documents; ``groups`` has each class's group."""
     size = int(groups.max()) + 1
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary.__dict__, groups))
+    shared = coded.sparkSession.sparkContext.broadcast(groups[class_of_code(vocabulary)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Vocabulary(**shared.value[0])
-        of, pairs = shared.value[1][class_of_code(words)], np.zeros(size * size, np.int64)
-        for held, _ in coded_blocks(batches, WordCodes(words), 0, block_tokens):
-            group = of[np.concatenate(held)]
+        of, pairs = shared.value, np.zeros(size * size, np.int64)
+        for codes, lengths, _ in code_blocks(batches, block_tokens):
+            group = of[codes]
             follows = np.ones(len(group), bool)
-            follows[np.cumsum([0] + [len(h) for h in held[:-1]])] = False
+            follows[np.cumsum(lengths) - lengths] = False
             after = np.flatnonzero(follows)
             pairs += np.bincount(group[after - 1] * size + group[after], minlength=size * size)
         met = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(pairs[met])], ["pair", "n"])
 
-    found = texts.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = coded.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(size * size)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     shared.unpersist()
     return pairs.reshape(size, size)
 
 
-def first_model(texts: DataFrame, vocabulary: Vocabulary, usual: np.ndarray, states: int, frequent: int, rounds: int,
+def first_model(coded: DataFrame, vocabulary: Vocabulary, usual: np.ndarray, states: int, frequent: int, rounds: int,
                 block_tokens: int) -> Model:
-    """A starting point that sets the states apart: Baum-Welch over all pairs of neighbours in ``texts``.
+    """A starting point that sets the states apart: Baum-Welch over all pairs of neighbours in the documents.
 
     The ``frequent`` most frequent classes are told apart, all others count as one.
     """
     groups = np.full(len(usual), frequent)
     groups[np.argsort(-usual, kind="stable")[:frequent]] = np.arange(min(frequent, len(usual)))
-    pairs = neighbour_counts(texts, vocabulary, groups, block_tokens)
+    pairs = neighbour_counts(coded, vocabulary, groups, block_tokens)
     share = np.bincount(groups, usual, len(pairs))
     near = np.full((states, states), 0.2 / states) + 0.8 * np.eye(states)
     emitted = share[:, None] * np.random.default_rng(7).gamma(2.0, 0.5, (len(share), states)) + 1e-12
@@ -242,11 +270,11 @@ def first_model(texts: DataFrame, vocabulary: Vocabulary, usual: np.ndarray, sta
     return Model(model.first, model.moves, (model.classes[groups] * of_group[:, None]).astype(np.float32))
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int = 2, start_classes: int = 1000,
+def train(coded: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int = 2, start_classes: int = 1000,
           start_rounds: int = 100, block_tokens: int = 500_000) -> Model | None:
-    """Baum-Welch over the one text column of ``texts``; None without any text.
+    """Baum-Welch over documents, whose codes are the one column of ``coded``; None without any document.
 
-    Each pass reads all texts. A task adds up the expectations of its documents
+    Each pass reads all of them. A task adds up the expectations of its documents
     and hands on one row for each class it has met, so the sums don't grow with the corpus.
     """
     if not vocabulary.tokens:
@@ -255,16 +283,16 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int
     usual = np.r_[vocabulary.counts[:vocabulary.own], vocabulary.ending_tokens + SMOOTHING * (vocabulary.ending_words + 1)]
     usual = usual / usual.sum()
     endings = np.r_[vocabulary.keys[:vocabulary.own] & (ENDINGS - 1), np.arange(ENDINGS)]
-    model = first_model(texts, vocabulary, usual, states, start_classes, start_rounds, block_tokens)
-    spark = texts.sparkSession
+    model = first_model(coded, vocabulary, usual, states, start_classes, start_rounds, block_tokens)
+    spark = coded.sparkSession
     for _ in range(passes):
-        shared = spark.sparkContext.broadcast((vocabulary.__dict__, model.__dict__))
+        shared = spark.sparkContext.broadcast((of, model.__dict__))
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            words, weights = Vocabulary(**shared.value[0]), Model(**shared.value[1])
+            of, weights = shared.value[0], Model(**shared.value[1])
             first, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((classes, states))
-            for held, _ in coded_blocks(batches, WordCodes(words), 0, block_tokens):
-                found = expectations(weights, of[np.concatenate(held)], np.array([len(h) for h in held]))
+            for codes, lengths, _ in code_blocks(batches, block_tokens):
+                found = expectations(weights, of[codes], lengths)
                 first, moves, emitted = first + found[0], moves + found[1], emitted + found[2]
             met = np.flatnonzero(emitted.sum(axis=1))
             keys = np.r_[met, -1 - np.arange(states + 1)]  # classes, then moves out of each state, then first states
@@ -272,7 +300,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *map(pa.array, sums.T.copy())],
                                              ["key", *(f"s{k}" for k in range(states))])
 
-        sums = texts.mapInArrow(expect, "key long, " + ", ".join(f"s{k} double" for k in range(states)))
+        sums = coded.mapInArrow(expect, "key long, " + ", ".join(f"s{k} double" for k in range(states)))
         rows = np.array([tuple(r) for r in sums.groupBy("key").agg(*[F.sum(f"s{k}") for k in range(states)]).collect()])
         keys, values = rows[:, 0].astype(np.int64), rows[:, 1:]
         emitted, others = np.zeros((classes, states)), np.zeros((states + 1, states))
@@ -294,15 +322,14 @@ def score_documents(docs: DataFrame, learn: Column, states: int = 8, passes: int
     Null and empty texts are the end token alone; repeated rows and null ids pass
     through. If nothing is learnt from, both scores treat every token as unknown.
     """
-    texts = docs.where(F.coalesce(learn, F.lit(False))).select(text_col)
-    counts = saved(count_words(texts))
+    counts = saved(count_words(docs.where(F.coalesce(learn, F.lit(False))).select(text_col)))
     vocabulary = build_vocabulary(counts, listed, own)
-    model = train(texts, vocabulary, states, passes, block_tokens=block_tokens)
-    ship_with_tasks()
+    coded = coded_documents(docs, learn, vocabulary, block_tokens, id_col, text_col)
+    model = train(coded.where("learnt").select("codes"), vocabulary, states, passes, block_tokens=block_tokens)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.__dict__, model and model.__dict__))
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = T.StructType([source.schema["id"]] + T._parse_datatype_string(
-        "n_tokens long, n_listed long, counted double, modelled double, rare array<long>").fields)
+    source = coded.select("row", "id", "codes")
+    schema = T.StructType(source.schema.fields[:2] + T._parse_datatype_string(
+        "n_tokens long, n_listed long, counted double, modelled double").fields)
     every = np.log10(vocabulary.tokens + SMOOTHING * (vocabulary.words + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,23 +341,20 @@ def score_documents(docs: DataFrame, learn: Column, states: int = 8, passes: int
         class_log = np.log10(words.ending_tokens + SMOOTHING * (words.ending_words + 1))
         within = count_log - np.r_[np.zeros(words.own), class_log][of]
         within[:words.own] = 0
-        for held, rows in coded_blocks(batches, WordCodes(words), 1, block_tokens):
-            lengths, codes = np.array([len(h) for h in held]), np.concatenate(held)
+        for codes, lengths, rows in code_blocks(batches, block_tokens):
             chains = Chains(lengths)
             if weights:
                 _, scale = chains.forward(weights.first, weights.moves, weights.classes[chains.by_step(of[codes])])
                 modelled = np.add.reduceat(np.log10(chains.by_sequence(scale).astype(float)) + within[codes], chains.starts)
             else:
                 modelled = np.full(len(lengths), 0.0) - lengths * every
-            rare = [[*map(word_key, unlisted)] + ([END] if codes[-1] >= known else []) for _, unlisted in rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0].as_py() for r, _ in rows], made.field(0).type), pa.array(lengths),
+                [*(rows.column(c).cast(made.field(c).type) for c in range(2)), pa.array(lengths),
                  pa.array(np.add.reduceat((codes < known).astype(np.int64), chains.starts)),
-                 pa.array(np.add.reduceat(count_log[codes], chains.starts)), pa.array(modelled),
-                 pa.array(rare, pa.list_(pa.int64()))], schema=made)
+                 pa.array(np.add.reduceat(count_log[codes], chains.starts)), pa.array(modelled)], schema=made)
 
-    scored = saved(source.mapInArrow(score, schema)).withColumn("row", F.monotonically_increasing_id())
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
+    scored = source.mapInArrow(score, schema)
+    rare = coded.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
     looked_up = (rare.join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_counted"),
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known")))

@@ -89,3 +89,12 @@ def test_nothing_to_learn_from(spark):
     assert language_model.score_documents(table(spark, []), F.lit(True)).count() == 0
     row = language_model.score_documents(table(spark, [(1, "a b")]), F.lit(False)).first()
     assert row.n_known == 0 and math.isclose(row.score, row.base_score) and row.base_score == pytest.approx(0)
+
+
+def test_training_reads_codes_and_no_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_model, "train", lambda coded, *a, **k: seen.append(coded))
+    language_model.score_documents(table(spark, [(1, "b a b"), (2, None), (3, "c")]), F.col("doc_id") < 3, listed=3)
+    assert seen[0].columns == ["codes"]
+    # The end and "b" occur twice, "a" once.
+    assert sorted(len(r.codes) // 4 for r in seen[0].collect()) == [1, 4]
